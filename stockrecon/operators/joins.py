@@ -1,0 +1,57 @@
+"""Join strategies that stay safe at any data volume.
+
+Lookups are broadcast only after their row count is proven small (``Tables.lookup``); a
+larger lookup falls back to a shuffle join that Spark plans and re-plans adaptively.
+``left_join_salting_hot_key`` spreads the hot keys of the right side of a left join over
+many tasks: every row of such a key would otherwise land in a single task.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def left_join_salting_hot_key(
+    left: DataFrame,
+    right: DataFrame,
+    on: list[str],
+    right_hot: Column,
+    buckets: int | None = None,
+    max_hot_keys: int = 100_000,
+) -> DataFrame:
+    """``left.join(right, on, 'left')`` with the hot keys of the right side salted.
+
+    ``right_hot`` marks right rows whose key is hot; it must depend on the join keys only.
+    A left outer join cannot split a skewed right partition, so the hot right rows are
+    spread over ``buckets`` salts by a hash of the whole row (stable across task retries),
+    and the left rows of those keys, which are expected to be few, are repeated once per
+    salt. Copies that find nothing in their salt are dropped again, so the result equals the
+    plain left join. The hot keys themselves are collected, after proving there are at most
+    ``max_hot_keys`` of them; beyond that the plain join is used.
+    """
+    spark = left.sparkSession
+    hot_keys = right.where(right_hot).select(*on).distinct().limit(max_hot_keys + 1).collect()
+    if not hot_keys or len(hot_keys) > max_hot_keys:
+        return left.join(right, on, "left")
+    if buckets is None:
+        buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 8)
+    key_schema = right.select(*on).schema
+    hot = spark.createDataFrame(hot_keys, key_schema).withColumn("_hot", F.lit(True))
+    salts = F.sequence(F.lit(0), F.lit(buckets - 1))
+    salted_left = left.join(F.broadcast(hot), on, "left").withColumn(
+        "_salt", F.explode(F.when(F.col("_hot"), salts).otherwise(F.array(F.lit(0))))
+    )
+    salted_right = right.withColumn("_matched", F.lit(True)).withColumn(
+        "_salt",
+        F.when(right_hot, F.pmod(F.xxhash64(*right.columns), F.lit(buckets))).otherwise(
+            F.lit(0)
+        ).cast("int"),
+    )
+    joined = salted_left.join(salted_right, [*on, "_salt"], "left")
+    keep = ~(F.coalesce(F.col("_hot"), F.lit(False)) & F.col("_matched").isNull())
+    return joined.where(keep).drop("_hot", "_salt", "_matched")
