@@ -101,6 +101,8 @@ def _direction_items(
         header = header.where(F.col("stock_date") >= F.lit(start))
     if end is not None:
         header = header.where(F.col("stock_date") <= F.lit(end))
+    if start is None and end is None:
+        header = header.where(F.col("stock_date").isNotNull())
     header = header.select(
         "doc_key", "move_type", "stock_date", rtrim("branch").alias("source_branch")
     )
