@@ -274,9 +274,18 @@ def classify_items(items: DataFrame, tables: Tables) -> DataFrame:
         F.lit(True).alias("has_group"),
     )
     joined = joined.withColumn("doc_ci", ci_key("doc_key"))
-    # Postings unrelated to any document share the blank document key.
+    # Postings unrelated to any document share the blank document key; its item numbers
+    # are read straight from the ledger rows, without grouping them first.
+    ledger = tables.ledger
+    blank_keys = ledger.where(item_scope(ledger) & (ci_key("doc_key") == F.lit(""))).select(
+        F.lit("").alias("doc_ci"), item_number(rtrim("item_text")).alias("item_no")
+    )
     joined = left_join_salting_hot_key(
-        joined, groups, ["doc_ci", "item_no"], right_hot=F.col("doc_ci") == F.lit("")
+        joined,
+        groups,
+        ["doc_ci", "item_no"],
+        right_hot=F.col("doc_ci") == F.lit(""),
+        hot_keys=blank_keys,
     )
 
     dup = F.count(F.lit(1)).over(

@@ -21,6 +21,7 @@ def left_join_salting_hot_key(
     right: DataFrame,
     on: list[str],
     right_hot: Column,
+    hot_keys: DataFrame | None = None,
     buckets: int | None = None,
     max_hot_keys: int = 100_000,
 ) -> DataFrame:
@@ -32,10 +33,12 @@ def left_join_salting_hot_key(
     and the left rows of those keys, which are expected to be few, are repeated once per
     salt. Copies that find nothing in their salt are dropped again, so the result equals the
     plain left join. The hot keys themselves are collected, after proving there are at most
-    ``max_hot_keys`` of them; beyond that the plain join is used.
+    ``max_hot_keys`` of them; beyond that the plain join is used. ``hot_keys`` may give a
+    cheaper source of those keys (the ``on`` columns) than ``right`` itself.
     """
     spark = left.sparkSession
-    hot_keys = right.where(right_hot).select(*on).distinct().limit(max_hot_keys + 1).collect()
+    source = hot_keys if hot_keys is not None else right.where(right_hot).select(*on)
+    hot_keys = source.distinct().limit(max_hot_keys + 1).collect()
     if not hot_keys or len(hot_keys) > max_hot_keys:
         return left.join(right, on, "left")
     if buckets is None:

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from stockrecon.sources.schemas import TABLE_SCHEMAS
 
+# Size checks of lookup tables already made in this process, by table path.
+_SMALL_BY_PATH: dict[tuple[str, int], bool] = {}
+
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one table's Parquet data with its declared schema."""
@@ -66,7 +69,13 @@ class Tables:
         """
         if name not in self._small:
             limit = self.max_broadcast_rows
-            self._small[name] = self.table(name).limit(limit + 1).count() <= limit
+            key = (self.path(name), limit) if name not in self.overrides else None
+            if key is not None and key in _SMALL_BY_PATH:
+                self._small[name] = _SMALL_BY_PATH[key]
+            else:
+                self._small[name] = self.table(name).limit(limit + 1).count() <= limit
+                if key is not None:
+                    _SMALL_BY_PATH[key] = self._small[name]
         return self._small[name]
 
     def lookup(self, name: str, df: DataFrame | None = None) -> DataFrame:
