@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 from stockrecon import config
 from stockrecon.functions import ci_key, is_filled, item_number, rtrim, ymd_date
 from stockrecon.operators.crosswalk import live_xref
-from stockrecon.operators.items import item_scope, ledger_item_totals, movement_items
+from stockrecon.operators.items import (
+    item_scope,
+    ledger_item_totals,
+    movement_items,
+    source_has_blank_doc_keys,
+)
 from stockrecon.operators.slaughter import slaughter_scope
 from stockrecon.sources.tables import Tables
 
@@ -134,8 +139,9 @@ def ledger_posting_delay(tables: Tables) -> DataFrame:
     """Days from stock date to ledger issue date of production items, per branch.
 
     Ledger groups are first reduced to their matching key and date, so the join carries a
-    group count instead of repeated groups; the join is an inner join, whose crowded keys
-    (blank document keys) adaptive execution can split.
+    group count instead of repeated groups. Blank document keys are dropped first when no
+    source item has one; otherwise the inner join's crowded key is left to adaptive
+    execution, which can split either side of an inner join.
     """
     items = movement_items(tables, all_branches=True, with_branch=True).select(
         "branch", ci_key("doc_key").alias("doc_ci"), "item_no", "stock_date"
@@ -148,7 +154,11 @@ def ledger_posting_delay(tables: Tables) -> DataFrame:
             ymd_date("issue_date").alias("issue_day"),
         )
         .where(F.col("issue_day").isNotNull())
-        .groupBy("doc_ci", "item_no", "issue_day")
+    )
+    if not source_has_blank_doc_keys(tables):
+        groups = groups.where(F.col("doc_ci") != F.lit(""))
+    groups = (
+        groups.groupBy("doc_ci", "item_no", "issue_day")
         .agg(F.count(F.lit(1)).alias("group_count"))
     )
     return (

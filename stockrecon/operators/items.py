@@ -10,7 +10,8 @@ event (several joined rows share document, product and item), 8 ok.
 Plan shape: headers and items join on the document key, the fixed lookups are broadcast
 once proven small, and the ledger is aggregated (map-side partial aggregation first) before
 it meets the items on (document key, item number). Blank ledger document keys, which belong
-to postings unrelated to any document, are salted so that they do not all land in one task.
+to postings unrelated to any document, are dropped before that shuffle when no source item
+has a blank key, and salted across tasks when one does.
 """
 
 from __future__ import annotations
@@ -253,6 +254,19 @@ def _message(status: Column) -> Column:
     return out
 
 
+def source_has_blank_doc_keys(tables: Tables) -> bool:
+    """Whether any source item row has a blank document key.
+
+    A blank key sorts below ``'!'``; that bound reaches the Parquet scan, whose row-group
+    statistics skip every group of ordinary keys, so the check reads almost nothing.
+    """
+    for name in ("inbound_item", "outbound_item"):
+        rows = tables.table(name).where(F.col("doc_key") < F.lit("!"))
+        if rows.where(ci_key("doc_key") == F.lit("")).limit(1).count() > 0:
+            return True
+    return False
+
+
 def classify_items(items: DataFrame, tables: Tables) -> DataFrame:
     """Join movement items to products, live target products and ledger groups; classify.
 
@@ -274,19 +288,23 @@ def classify_items(items: DataFrame, tables: Tables) -> DataFrame:
         F.lit(True).alias("has_group"),
     )
     joined = joined.withColumn("doc_ci", ci_key("doc_key"))
-    # Postings unrelated to any document share the blank document key; its item numbers
-    # are read straight from the ledger rows, without grouping them first.
-    ledger = tables.ledger
-    blank_keys = ledger.where(item_scope(ledger) & (ci_key("doc_key") == F.lit(""))).select(
-        F.lit("").alias("doc_ci"), item_number(rtrim("item_text")).alias("item_no")
-    )
-    joined = left_join_salting_hot_key(
-        joined,
-        groups,
-        ["doc_ci", "item_no"],
-        right_hot=F.col("doc_ci") == F.lit(""),
-        hot_keys=blank_keys,
-    )
+    # Postings unrelated to any document share the blank document key. Unless some source
+    # item has a blank key too, those groups can match nothing and are dropped before the
+    # shuffle; otherwise the crowded key is salted across tasks.
+    if source_has_blank_doc_keys(tables):
+        ledger = tables.ledger
+        blank_keys = ledger.where(item_scope(ledger) & (ci_key("doc_key") == F.lit(""))).select(
+            F.lit("").alias("doc_ci"), item_number(rtrim("item_text")).alias("item_no")
+        )
+        joined = left_join_salting_hot_key(
+            joined,
+            groups,
+            ["doc_ci", "item_no"],
+            right_hot=F.col("doc_ci") == F.lit(""),
+            hot_keys=blank_keys,
+        )
+    else:
+        joined = joined.join(groups.where(F.col("doc_ci") != F.lit("")), ["doc_ci", "item_no"], "left")
 
     dup = F.count(F.lit(1)).over(
         Window.partitionBy("direction", "doc_key", "product", "item_no")

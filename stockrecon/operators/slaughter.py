@@ -15,7 +15,7 @@ Divergent documents are then turned into integration events to resend.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockrecon import config
@@ -166,8 +166,9 @@ def reconcile_slaughter(
     """The slaughter report: each leg of one branch and period with its ledger match and verdict.
 
     The order count behind ``OP M.P <> OP P.A`` is taken per branch over the whole report,
-    as each single-branch run does. It is computed by aggregation (partial aggregation keeps
-    a crowded order cheap) and joined back only to matched rows; unmatched rows never use it.
+    as each single-branch run does, with one window over the joined rows. Ledger orders are
+    never null, so only unmatched rows lack an order; their count is never used, and they
+    are partitioned by link key rather than piled into one null-order task.
     ``cap`` keeps the first rows in report order, as the original report did; by default the
     report is whole and unordered.
     """
@@ -195,27 +196,13 @@ def reconcile_slaughter(
         "link_ci", "branch_ci", "leg_ci"
     )
 
-    counts = joined.groupBy("branch", "order_no").agg(
-        F.count(F.lit(1)).alias("order_rows")
-    ).select(
-        F.col("branch").alias("_count_branch"),
-        F.col("order_no").alias("_count_order"),
+    # Rows per (branch, order) over the whole report. Unmatched rows carry no order and never
+    # use the count, so they are spread by their link key instead of crowding one task.
+    spread = F.when(F.col("has_group").isNull(), F.col("link_key"))
+    rows = joined.withColumn(
         "order_rows",
+        F.count(F.lit(1)).over(Window.partitionBy("branch", "order_no", spread)),
     )
-    matched = (
-        joined.where(F.col("has_group").isNotNull())
-        .join(
-            counts,
-            F.col("branch").eqNullSafe(F.col("_count_branch"))
-            & F.col("order_no").eqNullSafe(F.col("_count_order")),
-            "left",
-        )
-        .drop("_count_branch", "_count_order")
-    )
-    unmatched = joined.where(F.col("has_group").isNull()).withColumn(
-        "order_rows", F.lit(None).cast("long")
-    )
-    rows = matched.unionByName(unmatched)
 
     source_total = round4("qty")
     ledger_total = round4(F.coalesce(F.col("ledger_qty"), F.lit(0.0)))

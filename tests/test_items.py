@@ -176,3 +176,16 @@ def test_item_totals_label_and_parse_item_text(spark):
     assert rows[" 7"]["item_no"] == 7 and rows[" 7"]["label"] == "Requisição"
     assert rows[""]["item_no"] == 0 and rows[""]["label"] == "003"
     assert rows["x1"]["item_no"] is None and rows["x1"]["label"] == "Apontamento"
+
+
+def test_blank_document_keys_still_match_each_other(spark):
+    blank_doc = [{"doc_key": ""}]
+    t = item_case(
+        spark,
+        header=blank_doc,
+        item=blank_doc,
+        ledger=[{"record_no": 1, "doc_key": "    "}, {"record_no": 2, "doc_key": "", "item_text": "9"}],
+    )
+    assert items.source_has_blank_doc_keys(t)
+    assert statuses(t) == ["8"]
+    assert not items.source_has_blank_doc_keys(item_case(spark))
