@@ -306,8 +306,10 @@ def classify_items(items: DataFrame, tables: Tables) -> DataFrame:
     else:
         joined = joined.join(groups.where(F.col("doc_ci") != F.lit("")), ["doc_ci", "item_no"], "left")
 
+    # doc_ci depends on doc_key alone, so it leaves the groups unchanged; naming it lets the
+    # window reuse the join's partitioning on (doc_ci, item_no) instead of shuffling again.
     dup = F.count(F.lit(1)).over(
-        Window.partitionBy("direction", "doc_key", "product", "item_no")
+        Window.partitionBy("direction", "doc_key", "product", "item_no", "doc_ci")
     )
     status = _status(
         [

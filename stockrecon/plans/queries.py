@@ -173,7 +173,7 @@ def item_reconciliation_job(
     params = dict(branch=branch, start=start, end=end, action=action, direction=direction,
                   product=product, command=command, errors_only=errors_only)
     run_id = run_id or run_id_for("item_reconciliation_job", tables_dir, **params)
-    tables = Tables.from_dir(spark, tables_dir)
+    tables = Tables.from_dir(spark, tables_dir, trim_codes=True)
     return jobs.item_reconciliation_job(tables, run_id, **params)
 
 
@@ -311,7 +311,8 @@ def slaughter_resend_job(
     params = dict(branch=branch, start=start, end=end, user=user, operation=operation,
                   mode=mode, event_time=event_time)
     run_id = run_id or run_id_for("slaughter_resend_job", tables_dir, **params)
-    return jobs.slaughter_resend_job(_tables(spark, tables_dir), run_id, **params)
+    tables = Tables.from_dir(spark, tables_dir, trim_codes=True)
+    return jobs.slaughter_resend_job(tables, run_id, **params)
 
 
 # Queue ---------------------------------------------------------------------------------

@@ -125,3 +125,21 @@ TABLE_SCHEMAS: dict[str, StructType] = {
 
 # Fixed lookups: their size does not grow with the document volume.
 LOOKUP_TABLES = ("move_type", "product", "product_ref", "product_xref")
+
+# Code columns of each table: fixed-width codes whose trailing blanks carry no meaning.
+CODE_COLUMNS: dict[str, tuple[str, ...]] = {
+    "inbound_header": ("doc_key", "move_type", "branch"),
+    "outbound_header": ("doc_key", "move_type", "branch"),
+    "inbound_item": ("doc_key", "product"),
+    "outbound_item": ("doc_key", "product"),
+    "move_type": ("move_type", "profile", "integrates"),
+    "product": ("product",),
+    "product_ref": ("product", "sex"),
+    "product_xref": ("target_product", "legacy_product", "deleted"),
+    "ledger": (
+        "branch", "target_product", "posting_type", "leg", "order_no", "link_key", "doc_key",
+        "unit", "reversed", "deleted",
+    ),
+    "production_order": ("order_no", "branch", "doc_key", "target_product", "deleted"),
+    "integration_queue": ("status", "origin", "interface", "branch", "deleted"),
+}

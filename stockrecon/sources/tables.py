@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockrecon.sources.schemas import TABLE_SCHEMAS
+from stockrecon.sources.schemas import CODE_COLUMNS, TABLE_SCHEMAS
 
 # Size checks of lookup tables already made in this process, by table path.
 _SMALL_BY_PATH: dict[tuple[str, int], bool] = {}
@@ -24,18 +24,21 @@ class Tables:
 
     ``root`` holds one ``<name>.parquet`` file or folder per table. ``overrides`` replaces a
     table by an already built DataFrame, which is how tests and repaired snapshots are fed in.
+    With ``trim_codes`` the code columns (``CODE_COLUMNS``) lose their trailing blanks as
+    they are read; every operator compares codes without trailing blanks either way.
     """
 
     spark: SparkSession
     root: str | None = None
     overrides: dict[str, DataFrame] = field(default_factory=dict)
     max_broadcast_rows: int = 1_000_000
+    trim_codes: bool = False
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
     _small: dict[str, bool] = field(default_factory=dict, repr=False)
 
     @classmethod
-    def from_dir(cls, spark: SparkSession, root: str) -> Tables:
-        return cls(spark=spark, root=root.rstrip("/"))
+    def from_dir(cls, spark: SparkSession, root: str, trim_codes: bool = False) -> Tables:
+        return cls(spark=spark, root=root.rstrip("/"), trim_codes=trim_codes)
 
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> Tables:
@@ -50,7 +53,10 @@ class Tables:
         if name in self.overrides:
             return self.overrides[name]
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.path(name), name)
+            df = read_table(self.spark, self.path(name), name)
+            if self.trim_codes:
+                df = df.withColumns({c: F.rtrim(c) for c in CODE_COLUMNS.get(name, ())})
+            self._cache[name] = df
         return self._cache[name]
 
     def with_table(self, name: str, df: DataFrame) -> Tables:
@@ -60,6 +66,7 @@ class Tables:
             root=self.root,
             overrides={**self.overrides, name: df},
             max_broadcast_rows=self.max_broadcast_rows,
+            trim_codes=self.trim_codes,
         )
 
     def is_small(self, name: str) -> bool:
