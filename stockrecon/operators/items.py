@@ -93,33 +93,33 @@ def _direction_items(
     doc_key: str | None,
     item_no: str | None,
 ) -> DataFrame:
-    header = tables.table(header_name)
+    branch_test = rtrim("branch").isin(codes)
     if len(codes) == 1:
         # The prefix test reaches the Parquet scan; the exact test follows it.
-        header = header.where(F.col("branch").startswith(codes[0]))
-    header = header.where(rtrim("branch").isin(codes))
+        branch_test = F.col("branch").startswith(codes[0]) & branch_test
+    date_test = F.lit(True)
     if start is not None:
-        header = header.where(F.col("stock_date") >= F.lit(start))
+        date_test = date_test & (F.col("stock_date") >= F.lit(start))
     if end is not None:
-        header = header.where(F.col("stock_date") <= F.lit(end))
+        date_test = date_test & (F.col("stock_date") <= F.lit(end))
     if start is None and end is None:
-        header = header.where(F.col("stock_date").isNotNull())
-    header = header.select(
+        date_test = F.col("stock_date").isNotNull()
+    header = tables.table(header_name).where(branch_test & date_test).select(
         "doc_key", "move_type", "stock_date", rtrim("branch").alias("source_branch")
     )
 
-    items = tables.table(item_name).where(F.col("subitem_no") == 0)
-    nonzero = F.col("qty") != 0
+    item_test = (F.col("subitem_no") == 0) & (F.col("qty") != 0)
     if include_aux_only:
-        nonzero = nonzero | (F.col("aux_qty") != 0)
-    items = items.where(nonzero)
+        item_test = (F.col("subitem_no") == 0) & ((F.col("qty") != 0) | (F.col("aux_qty") != 0))
     if not _unset(product):
-        items = items.where(F.col("product") == F.lit(product))
+        item_test = item_test & (F.col("product") == F.lit(product))
     if not _unset(doc_key):
-        items = items.where(F.col("doc_key") == F.lit(doc_key))
+        item_test = item_test & (F.col("doc_key") == F.lit(doc_key))
     if not _unset(item_no):
-        items = items.where(F.col("item_no").cast("string") == F.lit(str(item_no)))
-    items = items.select("doc_key", "item_no", "product", "qty", "aux_qty")
+        item_test = item_test & (F.col("item_no").cast("string") == F.lit(str(item_no)))
+    items = tables.table(item_name).where(item_test).select(
+        "doc_key", "item_no", "product", "qty", "aux_qty"
+    )
 
     move_types = tables.lookup(
         "move_type",
@@ -260,11 +260,11 @@ def source_has_blank_doc_keys(tables: Tables) -> bool:
     A blank key sorts below ``'!'``; that bound reaches the Parquet scan, whose row-group
     statistics skip every group of ordinary keys, so the check reads almost nothing.
     """
-    for name in ("inbound_item", "outbound_item"):
-        rows = tables.table(name).where(F.col("doc_key") < F.lit("!"))
-        if rows.where(ci_key("doc_key") == F.lit("")).limit(1).count() > 0:
-            return True
-    return False
+    return any(tables.has_rows(name, _BLANK_DOC_KEY) for name in ("inbound_item", "outbound_item"))
+
+
+# A blank document key: below '!' (a bound Parquet statistics can use), and empty once trimmed.
+_BLANK_DOC_KEY = (F.col("doc_key") < F.lit("!")) & (ci_key("doc_key") == F.lit(""))
 
 
 def classify_items(items: DataFrame, tables: Tables) -> DataFrame:

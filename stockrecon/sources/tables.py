@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from stockrecon.sources.schemas import CODE_COLUMNS, TABLE_SCHEMAS
 
-# Size checks of lookup tables already made in this process, by table path.
+# Checks already made in this process on stored snapshots, by table path. Snapshots are
+# written once and never changed in place, so a check holds for the life of the process.
 _SMALL_BY_PATH: dict[tuple[str, int], bool] = {}
+_ROWS_BY_PATH: dict[tuple[str, str], bool] = {}
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -85,6 +87,16 @@ class Tables:
                     _SMALL_BY_PATH[key] = self._small[name]
         return self._small[name]
 
+    def has_rows(self, name: str, condition) -> bool:
+        """Whether any row of a table meets ``condition``; stops at the first one found."""
+        key = (self.path(name), str(condition)) if name not in self.overrides else None
+        if key is not None and key in _ROWS_BY_PATH:
+            return _ROWS_BY_PATH[key]
+        found = self.table(name).where(condition).limit(1).count() > 0
+        if key is not None:
+            _ROWS_BY_PATH[key] = found
+        return found
+
     def lookup(self, name: str, df: DataFrame | None = None) -> DataFrame:
         """``df`` (default: the table itself), marked for broadcast if the table is small."""
         df = self.table(name) if df is None else df
