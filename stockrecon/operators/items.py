@@ -260,11 +260,9 @@ def source_has_blank_doc_keys(tables: Tables) -> bool:
     A blank key sorts below ``'!'``; that bound reaches the Parquet scan, whose row-group
     statistics skip every group of ordinary keys, so the check reads almost nothing.
     """
-    return any(tables.has_rows(name, _BLANK_DOC_KEY) for name in ("inbound_item", "outbound_item"))
-
-
-# A blank document key: below '!' (a bound Parquet statistics can use), and empty once trimmed.
-_BLANK_DOC_KEY = (F.col("doc_key") < F.lit("!")) & (ci_key("doc_key") == F.lit(""))
+    # A blank key is below '!' (a bound Parquet statistics can use) and empty once trimmed.
+    blank = (F.col("doc_key") < F.lit("!")) & (ci_key("doc_key") == F.lit(""))
+    return any(tables.has_rows(name, blank) for name in ("inbound_item", "outbound_item"))
 
 
 def classify_items(items: DataFrame, tables: Tables) -> DataFrame:
