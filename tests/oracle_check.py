@@ -28,7 +28,8 @@ def duckdb_rows(tables_dir: Path, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for name in TABLES:
         path = tables_dir / f"{name}.parquet"
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        source = f"{path}/*.parquet" if path.is_dir() else str(path)
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source}')")
     rel = con.sql(sql)
     return list(rel.columns), rel.fetchall()
 
