@@ -92,6 +92,7 @@ def _direction_items(
     product: str | None,
     doc_key: str | None,
     item_no: str | None,
+    collapse: bool = False,
 ) -> DataFrame:
     branch_test = rtrim("branch").isin(codes)
     if len(codes) == 1:
@@ -117,9 +118,12 @@ def _direction_items(
         item_test = item_test & (F.col("doc_key") == F.lit(doc_key))
     if not _unset(item_no):
         item_test = item_test & (F.col("item_no").cast("string") == F.lit(str(item_no)))
-    items = tables.table(item_name).where(item_test).select(
-        "doc_key", "item_no", "product", "qty", "aux_qty"
-    )
+    item_columns = ["doc_key", "item_no", "product", "qty", "aux_qty"]
+    items = tables.table(item_name).where(item_test).select(*item_columns)
+    if collapse:
+        # Identical item rows become one row with a count, map-side before any shuffle, so a
+        # document line repeated a great many times costs no more than any other line.
+        items = items.groupBy(*item_columns).agg(F.count(F.lit(1)).alias("copies"))
 
     move_types = tables.lookup(
         "move_type",
@@ -150,6 +154,7 @@ def movement_items(
     doc_key: str | None = None,
     item_no: str | None = None,
     with_branch: bool = False,
+    collapse: bool = False,
 ) -> DataFrame:
     """In-scope production items of one branch and period, inbound and outbound.
 
@@ -161,11 +166,14 @@ def movement_items(
     ``direction`` ``'ENTRADA'`` or ``'SAIDA'`` keeps one side when ``strict_direction`` is
     set; without it, as in the original maintenance script, ``'SAIDA'`` selects nothing and
     every other value keeps both sides. ``product``, ``doc_key`` and ``item_no`` narrow the
-    source rows before anything is joined.
+    source rows before anything is joined. With ``collapse`` identical rows come once, with
+    their number in ``copies``.
     """
     codes = _branch_codes(branch, all_branches)
     start, end = _as_date(start), _as_date(end)
-    columns = MOVEMENT_COLUMNS + (["branch"] if with_branch else [])
+    columns = (
+        MOVEMENT_COLUMNS + (["branch"] if with_branch else []) + (["copies"] if collapse else [])
+    )
     sides = []
     for header_name, item_name, label in (
         ("outbound_header", "outbound_item", config.OUTBOUND),
@@ -187,6 +195,7 @@ def movement_items(
             product,
             doc_key,
             item_no,
+            collapse,
         ).select(*columns)
         # An unselected side is still planned, so the result keeps its schema; Spark prunes
         # the always-false filter before reading anything.
@@ -306,7 +315,8 @@ def classify_items(items: DataFrame, tables: Tables) -> DataFrame:
 
     # doc_ci depends on doc_key alone, so it leaves the groups unchanged; naming it lets the
     # window reuse the join's partitioning on (doc_ci, item_no) instead of shuffling again.
-    dup = F.count(F.lit(1)).over(
+    rows = F.col("copies") if "copies" in items.columns else F.lit(1)
+    dup = F.sum(rows).over(
         Window.partitionBy("direction", "doc_key", "product", "item_no", "doc_ci")
     )
     status = _status(
@@ -320,7 +330,13 @@ def classify_items(items: DataFrame, tables: Tables) -> DataFrame:
             (dup > 1, "7"),
         ]
     )
-    return joined.withColumn("status", status).withColumn("message", _message(F.col("status")))
+    out = joined.withColumn("status", status).withColumn("message", _message(F.col("status")))
+    if "copies" in items.columns:
+        # Give each collapsed row back its copies, in the task that holds it.
+        out = out.withColumn(
+            "copies", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))
+        ).drop("copies")
+    return out
 
 
 def reconcile_items(
@@ -355,6 +371,7 @@ def reconcile_items(
         doc_key=doc_key,
         item_no=item_no,
         with_branch=True,
+        collapse=True,
     )
     out = classify_items(items, tables)
     columns = (["branch", "stock_date"] if all_branches else []) + RECONCILE_COLUMNS

@@ -189,3 +189,8 @@ def test_blank_document_keys_still_match_each_other(spark):
     assert items.source_has_blank_doc_keys(t)
     assert statuses(t) == ["8"]
     assert not items.source_has_blank_doc_keys(item_case(spark))
+
+
+def test_many_copies_of_one_line_stay_whole_and_duplicate(spark):
+    t = item_case(spark, item=[{}] * 50)
+    assert statuses(t) == ["7"] * 50
