@@ -39,8 +39,13 @@ def is_filled(c: ColumnOrName) -> Column:
 
 
 def text_eq(c: ColumnOrName, value: str) -> Column:
-    """Equality that ignores the column's trailing blanks; case and accents matter."""
-    return F.rtrim(col(c)) == F.lit(value)
+    """Equality that ignores the column's trailing blanks; case and accents matter.
+
+    The implied prefix test comes first: on a stored column it reaches the Parquet scan,
+    where row-group statistics can skip data before the exact test runs.
+    """
+    c = col(c)
+    return c.startswith(value) & (F.rtrim(c) == F.lit(value))
 
 
 def ci_key(c: ColumnOrName) -> Column:

@@ -11,8 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockrecon import config
-from stockrecon.functions import ci_key, is_filled, item_number, rtrim, ymd_date
-from stockrecon.operators.crosswalk import live_xref
+from stockrecon.functions import (
+    ci_key,
+    is_filled,
+    item_number,
+    json_text_field,
+    latin1_text,
+    rtrim,
+    text_eq,
+    ymd_date,
+)
+from stockrecon.operators.crosswalk import branch_expr, live_xref
 from stockrecon.operators.items import (
     item_scope,
     ledger_item_totals,
@@ -230,3 +239,40 @@ def divergent_documents_approx_count(
         .groupBy("branch", "month")
         .agg(F.approx_count_distinct("doc_key", rsd).cast("double").alias("documents"))
     )
+
+
+def documents_without_queue_message(tables: Tables) -> DataFrame:
+    """Source documents of the four branches whose movement type integrates, that no
+    integration queue message names.
+
+    A message names a document through the first ``"chave"`` field of its payload. These
+    documents never reached the target ERP's queue at all, so no reconciliation of postings
+    can explain them. The named keys are reduced to distinct values (map-side first) before
+    the anti join, so a document named by very many messages costs one row.
+    """
+    codes = [pair[0] for pair in config.BRANCH_PAIRS]
+    named = (
+        tables.integration_queue.select(
+            json_text_field(latin1_text("payload"), "chave").alias("doc_key")
+        )
+        .where(F.col("doc_key").isNotNull())
+        .distinct()
+    )
+    move_types = tables.lookup(
+        "move_type",
+        tables.move_type.where(text_eq("integrates", config.FLAG_YES)).select("move_type", "profile"),
+    )
+    sides = []
+    for name, label in (("inbound_header", config.INBOUND), ("outbound_header", config.OUTBOUND)):
+        headers = tables.table(name).where(rtrim("branch").isin(codes)).select(
+            F.lit(label).alias("direction"),
+            "doc_key",
+            branch_expr(rtrim("branch"), "target").alias("branch"),
+            "stock_date",
+            "move_type",
+        )
+        sides.append(headers.join(move_types, "move_type"))
+    documents = sides[0].unionByName(sides[1])
+    return documents.join(named, "doc_key", "left_anti").select(
+        "direction", "doc_key", "branch", "stock_date", "move_type", "profile"
+    )

@@ -625,3 +625,7 @@ def divergent_documents_approx_count(spark: SparkSession, tables_dir: str) -> Da
         item_ops.reconcile_items(tables, all_branches=True),
         slaughter.reconcile_slaughter(tables, all_branches=True),
     )
+
+
+def documents_without_queue_message(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.documents_without_queue_message(_tables(spark, tables_dir))
