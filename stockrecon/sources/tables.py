@@ -11,7 +11,7 @@ from stockrecon.sources.schemas import CODE_COLUMNS, TABLE_SCHEMAS
 
 # Checks already made in this process on stored snapshots, by table path. Snapshots are
 # written once and never changed in place, so a check holds for the life of the process.
-_SMALL_BY_PATH: dict[tuple[str, int], bool] = {}
+_SMALL_BY_PATH: dict[tuple[str, int, int], bool] = {}
 _ROWS_BY_PATH: dict[tuple[str, str], bool] = {}
 
 
@@ -34,6 +34,7 @@ class Tables:
     root: str | None = None
     overrides: dict[str, DataFrame] = field(default_factory=dict)
     max_broadcast_rows: int = 1_000_000
+    max_broadcast_bytes: int = 256 * 1024 * 1024
     trim_codes: bool = False
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
     _small: dict[str, bool] = field(default_factory=dict, repr=False)
@@ -68,25 +69,41 @@ class Tables:
             root=self.root,
             overrides={**self.overrides, name: df},
             max_broadcast_rows=self.max_broadcast_rows,
+            max_broadcast_bytes=self.max_broadcast_bytes,
             trim_codes=self.trim_codes,
         )
 
     def is_small(self, name: str) -> bool:
-        """Whether a table has at most ``max_broadcast_rows`` rows, checked once per table.
+        """Whether a table is small enough to broadcast, checked once per table.
 
+        Small means at most ``max_broadcast_rows`` rows (read no further than one past the
+        bound) and at most ``max_broadcast_bytes`` of column data, summed over the rows.
         Only lookups proven small are broadcast; anything larger is joined by shuffle.
         """
         if name not in self._small:
-            limit = self.max_broadcast_rows
-            key = (self.path(name), limit) if name not in self.overrides else None
+            bounds = (self.max_broadcast_rows, self.max_broadcast_bytes)
+            key = (self.path(name), *bounds) if name not in self.overrides else None
             if key is not None and key in _SMALL_BY_PATH:
                 self._small[name] = _SMALL_BY_PATH[key]
             else:
-                self._small[name] = self.table(name).limit(limit + 1).count() <= limit
+                self._small[name] = self._measure_small(self.table(name))
                 if key is not None:
                     _SMALL_BY_PATH[key] = self._small[name]
         return self._small[name]
 
+    def _measure_small(self, df: DataFrame) -> bool:
+        limit = self.max_broadcast_rows
+        if df.limit(limit + 1).count() > limit:
+            return False
+        widths = [
+            F.coalesce(F.octet_length(f.name), F.lit(0))
+            if f.dataType.typeName() in ("string", "binary")
+            else F.lit(8)
+            for f in df.schema.fields
+        ]
+        total = df.select(sum(widths[1:], widths[0]).alias("w")).agg(F.sum("w")).first()[0]
+        return (total or 0) <= self.max_broadcast_bytes
+
     def has_rows(self, name: str, condition) -> bool:
         """Whether any row of a table meets ``condition``; stops at the first one found."""
         key = (self.path(name), str(condition)) if name not in self.overrides else None
