@@ -3,7 +3,6 @@
 from stockrecon.functions.expressions import (
     ci_key,
     concat_text,
-    date_ymd,
     is_blank,
     is_filled,
     item_number,
@@ -20,7 +19,6 @@ from stockrecon.functions.expressions import (
 __all__ = [
     "ci_key",
     "concat_text",
-    "date_ymd",
     "is_blank",
     "is_filled",
     "item_number",

@@ -7,8 +7,6 @@ flags where NULL differs from blank; its key comparisons ignore case and trailin
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -70,11 +68,6 @@ def ymd_date_or_blank(c: ColumnOrName) -> Column:
     return F.when(c.isNotNull(), F.coalesce(ymd_date(c), F.lit(config.BLANK_DATE).cast("date")))
 
 
-def date_ymd(c: ColumnOrName) -> Column:
-    """Date to ``yyyyMMdd`` text."""
-    return F.date_format(col(c), "yyyyMMdd")
-
-
 def item_number(c: ColumnOrName) -> Column:
     """Integer written in item text: surrounding blanks ignored, empty is 0, non-integer NULL."""
     t = F.trim(col(c))
@@ -103,7 +96,3 @@ def json_text_field(text: ColumnOrName, field: str) -> Column:
     pattern = '"' + field + '":"([^"]*)"'
     t = col(text)
     return F.when(t.rlike(pattern), F.regexp_extract(t, pattern, 1))
-
-
-def one_of(c: ColumnOrName, values: Iterable[str]) -> Column:
-    return col(c).isin(list(values))

@@ -337,11 +337,3 @@ def queue_snapshot_load(tables: Tables, run_id: str, out_dir: str | None = None)
     root = job_dir(tables.spark, "queue_snapshot", run_id, out_dir)
     snapshot = queue.queue_snapshot(tables.integration_queue)
     return write_once(snapshot, f"{root}/snapshot", partition_by=["import_day"])
-
-
-def repaired_snapshot(
-    tables: Tables, name: str, repaired: DataFrame, job: str, run_id: str, out_dir: str | None = None
-) -> DataFrame:
-    """Write a repaired copy of one table to a new location and read it back."""
-    root = job_dir(tables.spark, job, run_id, out_dir)
-    return write_once(repaired, f"{root}/{name}")

@@ -123,9 +123,6 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "integration_queue": INTEGRATION_QUEUE,
 }
 
-# Fixed lookups: their size does not grow with the document volume.
-LOOKUP_TABLES = ("move_type", "product", "product_ref", "product_xref")
-
 # Code columns of each table: fixed-width codes whose trailing blanks carry no meaning.
 CODE_COLUMNS: dict[str, tuple[str, ...]] = {
     "inbound_header": ("doc_key", "move_type", "branch"),

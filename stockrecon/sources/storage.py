@@ -9,7 +9,6 @@ Outputs are written once per run id: a folder that already holds a committed wri
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,10 +46,6 @@ def job_dir(spark: SparkSession, job: str, run_id: str, out_dir: str | None = No
     return f"{root}/{job}/run={run_id}"
 
 
-def new_run_id() -> str:
-    return uuid.uuid4().hex
-
-
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
