@@ -81,6 +81,11 @@ def write_once(
     """
     spark = df.sparkSession
     if not is_committed(spark, path):
+        if partition_by:
+            # Rebalance on the partition columns: each task then writes few partition folders
+            # (few files), and adaptive execution splits a crowded folder's rows over several
+            # tasks and merges small ones, so no single day or branch lands in one task.
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

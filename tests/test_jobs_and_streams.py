@@ -158,3 +158,49 @@ def test_named_queries_run_on_the_smallest_tables(spark, data_root):
     tables_dir = str(data_root / "sf0.001")
     for name in ["reconcile_items", "reconcile_slaughter", "queue_monitor", "preflight_report"]:
         assert getattr(queries, name)(spark, tables_dir).count() >= 0
+
+
+def test_source_load_sets_aside_items_without_one_header_or_item_number(spark):
+    from tests.builders import tables as build
+
+    t = build(
+        spark,
+        inbound_header=[{"doc_key": "D1"}, {"doc_key": "D2"}, {"doc_key": "D2", "branch": "210"}],
+        inbound_item=[
+            {"doc_key": "D1"},
+            {"doc_key": "D1"},
+            {"doc_key": "D1", "item_no": None},
+            {"doc_key": "D2"},
+            {"doc_key": "D9"},
+        ],
+        move_type=[{}],
+    )
+    out = tempfile.mkdtemp(prefix="source-load-")
+    snapshot = jobs.source_snapshot_load(t, "s", out_dir=out)
+    assert snapshot.count() == 2 and snapshot.select("doc_key").distinct().count() == 1
+    held = spark.read.parquet(f"{out}/source_snapshot/run=s/quarantine")
+    reasons = sorted((r["doc_key"], r["reason"]) for r in held.collect())
+    assert reasons == [("D1", "no item number"), ("D2", "several headers"), ("D9", "no header")]
+    assert snapshot.first()["profile"] == "ABT0104"
+
+
+def test_ledger_load_lists_malformed_rows_and_scopes_each_posting(spark):
+    from tests.builders import tables as build
+
+    t = build(
+        spark,
+        ledger=[
+            {"record_no": 1, "item_text": " 2 "},
+            {"record_no": 2, "item_text": "x"},
+            {"record_no": 3, "issue_date": "2025-03"},
+            {"record_no": 4, "link_key": "D-1", "deleted": "*"},
+            {"record_no": 5, "link_key": "D-1"},
+        ],
+    )
+    out = tempfile.mkdtemp(prefix="ledger-load-")
+    snapshot = {r["record_no"]: r for r in jobs.ledger_snapshot_load(t, "l", out_dir=out).collect()}
+    assert snapshot[1]["item_no"] == 2 and snapshot[1]["scope"] == "item"
+    assert snapshot[4]["scope"] == "none" and snapshot[4]["live"] is False
+    assert snapshot[5]["scope"] == "slaughter"
+    malformed = spark.read.parquet(f"{out}/ledger_snapshot/run=l/malformed")
+    assert sorted(r["record_no"] for r in malformed.collect()) == [2, 3]
