@@ -111,7 +111,7 @@ QUEUE_TEXT_ENCODING = "ISO-8859-1"
 # Date that the target ERP's blank or malformed yyyyMMdd text reads as.
 BLANK_DATE = "1900-01-01"
 
-# Row cap of the original ordered slaughter report.
+# Row cap of the ordered slaughter report when a cap is asked for.
 SLAUGHTER_REPORT_CAP = 1_000_000
 
 

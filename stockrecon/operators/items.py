@@ -164,7 +164,7 @@ def movement_items(
     ``include_aux_only``, a non-zero second quantity). Repeated input rows stay repeated.
 
     ``direction`` ``'ENTRADA'`` or ``'SAIDA'`` keeps one side when ``strict_direction`` is
-    set; without it, as in the original maintenance script, ``'SAIDA'`` selects nothing and
+    set; without it, the maintenance filter's own rule applies: ``'SAIDA'`` selects nothing and
     every other value keeps both sides. ``product``, ``doc_key`` and ``item_no`` narrow the
     source rows before anything is joined. With ``collapse`` identical rows come once, with
     their number in ``copies``.

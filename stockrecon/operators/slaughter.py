@@ -169,7 +169,7 @@ def reconcile_slaughter(
     as each single-branch run does, with one window over the joined rows. Ledger orders are
     never null, so only unmatched rows lack an order; their count is never used, and they
     are partitioned by link key rather than piled into one null-order task.
-    ``cap`` keeps the first rows in report order, as the original report did; by default the
+    ``cap`` keeps the first rows in report order, as the capped report does; by default the
     report is whole and unordered.
     """
     source = slaughter_source_totals(tables, branch, start, end, all_branches=all_branches)

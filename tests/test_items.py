@@ -125,7 +125,7 @@ def test_zero_quantity_or_sub_item_is_out_of_scope(spark, item):
     assert statuses(item_case(spark, item=[item])) == []
 
 
-def test_outbound_only_direction_selects_nothing_as_the_original_did(spark):
+def test_outbound_only_direction_selects_nothing_unless_strict(spark):
     assert statuses(item_case(spark), direction="SAIDA") == []
     assert statuses(item_case(spark), direction="SAIDA", strict_direction=True) == []
     assert statuses(item_case(spark), direction="ENTRADA", strict_direction=True) == ["8"]
