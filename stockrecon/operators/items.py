@@ -332,13 +332,30 @@ def classify_items(items: DataFrame, tables: Tables) -> DataFrame:
     )
     out = joined.withColumn("status", status).withColumn("message", _message(F.col("status")))
     if "copies" in items.columns:
-        # Give each collapsed row back its copies, in the task that holds it.
-        out = out.withColumn(
-            "copies", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))
-        ).drop("copies")
+        out = expand_copies(out, "copies")
     return out
 
 
+# Largest number of copies a single array holds while collapsed rows are expanded again.
+COPY_BLOCK = 4096
+
+
+def expand_copies(df: DataFrame, copies: str) -> DataFrame:
+    """Repeat each row ``copies`` times, in the task that holds it.
+
+    Rows are first cut into blocks of at most ``COPY_BLOCK`` copies, then each block is
+    expanded, so no array grows with the number of copies of one row.
+    """
+    n = F.col(copies)
+    blocks = F.sequence(F.lit(0), F.floor((n - 1) / COPY_BLOCK).cast("long"))
+    size = F.least(n - F.col("_block") * COPY_BLOCK, F.lit(COPY_BLOCK)).cast("int")
+    return (
+        df.withColumn("_block", F.explode(blocks))
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), size)))
+        .drop("_block", "_copy", copies)
+    )
+
+
 def reconcile_items(
     tables: Tables,
     branch: str | None = None,

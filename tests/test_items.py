@@ -194,3 +194,10 @@ def test_blank_document_keys_still_match_each_other(spark):
 def test_many_copies_of_one_line_stay_whole_and_duplicate(spark):
     t = item_case(spark, item=[{}] * 50)
     assert statuses(t) == ["7"] * 50
+
+
+def test_expanding_copies_repeats_rows_in_bounded_blocks(spark):
+    df = spark.createDataFrame([("a", 1), ("b", items.COPY_BLOCK * 2 + 3), ("c", items.COPY_BLOCK)],
+                               "k string, copies long")
+    counts = {r["k"]: r["count"] for r in items.expand_copies(df, "copies").groupBy("k").count().collect()}
+    assert counts == {"a": 1, "b": items.COPY_BLOCK * 2 + 3, "c": items.COPY_BLOCK}
