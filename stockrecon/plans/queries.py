@@ -15,6 +15,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+import stockrecon
 from stockrecon import config
 from stockrecon.operators import analytics, crosswalk, outbox, preflight, queue, slaughter
 from stockrecon.operators import items as item_ops
@@ -56,8 +57,10 @@ def _tables(spark: SparkSession, tables_dir: str) -> Tables:
 
 
 def run_id_for(name: str, tables_dir: str, **params: object) -> str:
-    """Deterministic run id: the same input folder and parameters give the same run."""
-    text = repr((name, tables_dir.rstrip("/"), sorted((k, str(v)) for k, v in params.items())))
+    """Deterministic run id: the same input folder, parameters and library version give the
+    same run, so a rerun re-reads its committed outputs and a new version writes anew."""
+    key = (name, tables_dir.rstrip("/"), sorted((k, str(v)) for k, v in params.items()))
+    text = repr((stockrecon.__version__, *key))
     return hashlib.sha256(text.encode()).hexdigest()[:16]
 
 
