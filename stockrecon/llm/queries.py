@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockrecon.llm.exact_duplicates import exact_duplicates
+from stockrecon.llm.mixture import mixture
 from stockrecon.llm.near_duplicates import near_duplicates
 
 
@@ -14,3 +16,15 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents that share at least 80 % of their two-word shingles."""
     return near_duplicates(_table(spark, tables_dir, "documents"), shingle=2, percent=80)
+
+
+def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents with equal texts and name the one that stays."""
+    return exact_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mix the sources of the documents to the default weights."""
+    return mixture(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken", "copies", "source"
+    )
