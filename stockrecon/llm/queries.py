@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockrecon.llm.decontamination import contamination
 from stockrecon.llm.exact_duplicates import exact_duplicates
 from stockrecon.llm.mixture import mixture
 from stockrecon.llm.near_duplicates import near_duplicates
@@ -28,3 +29,10 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixture(_table(spark, tables_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken", "copies", "source"
     )
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the benchmark's passages in the documents."""
+    return contamination(
+        _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
+    )

@@ -1,6 +1,6 @@
 """Word and phrase fingerprints of whole Arrow text columns.
 
-Works on the UTF-8 bytes of a column with numpy, a few megabytes at a time, so no Python
+Works on the UTF-8 bytes of a column with numpy, some kilobytes at a time, so no Python
 string is made per word and memory stays bounded for texts of any length. Words are runs of
 characters other than blanks (space, tab, line feed, vertical tab, form feed, carriage
 return). Fingerprints are 64-bit polynomial hashes, the same in every task and run.
@@ -15,14 +15,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 18
+SLICE_BYTES = 1 << 16
 
-BLANKS = b" \t\n\x0b\x0c\r"
-IS_WORD_BYTE = np.ones(256, dtype=bool)
-IS_WORD_BYTE[list(BLANKS)] = False
+def is_blank(data: np.ndarray) -> np.ndarray:
+    """Which bytes are a space, tab, line feed, vertical tab, form feed or carriage return."""
+    return (data == 32) | (data - np.uint8(9) < 5)
+
+
+def lower_ascii(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z as a-z."""
+    return data + (data - np.uint8(65) < 26) * np.uint8(32)
 
-LOWER_ASCII = np.arange(256, dtype=np.uint8)
-LOWER_ASCII[ord("A") : ord("Z") + 1] += 32
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -119,8 +122,8 @@ def words(column: pa.Array, lower: bool) -> Iterator[Words]:
         text = data[offsets[first] : offsets[last]]
         rows = offsets[first : last + 1] - offsets[first]
         if lower:
-            text = LOWER_ASCII[text]
-        inside = IS_WORD_BYTE[text]
+            text = lower_ascii(text)
+        inside = ~is_blank(text)
         before, after = np.zeros(len(text) + 1, dtype=bool), np.zeros(len(text) + 1, dtype=bool)
         before[1:] = inside
         before[rows] = False
