@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockrecon.llm.chat import render_conversations
 from stockrecon.llm.decontamination import contamination
 from stockrecon.llm.exact_duplicates import exact_duplicates
 from stockrecon.llm.mixture import mixture
 from stockrecon.llm.near_duplicates import near_duplicates
+from stockrecon.llm.secrets import find_secrets
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -36,3 +38,13 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return contamination(
         _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
     )
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Locate secrets in the documents, also in encoded ones."""
+    return find_secrets(_table(spark, tables_dir, "documents"))
+
+
+def chat_training_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Render the conversations that are not the beginning of a longer one."""
+    return render_conversations(_table(spark, tables_dir, "conversations"))
