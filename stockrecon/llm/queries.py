@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockrecon.llm.chat import render_conversations
 from stockrecon.llm.decontamination import contamination
 from stockrecon.llm.exact_duplicates import exact_duplicates
+from stockrecon.llm.languages import identify_languages, learn_languages
 from stockrecon.llm.mixture import mixture
 from stockrecon.llm.near_duplicates import near_duplicates
 from stockrecon.llm.secrets import find_secrets
+from stockrecon.llm.toxicity import learn_lexicon, toxicity, training_sample
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def _held_out(folds: int, held: int) -> Column:
+    """Whether a document belongs to the fold that nothing is learned from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == held
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents that share at least 80 % of their two-word shingles."""
     return near_duplicates(_table(spark, tables_dir, "documents"), shingle=2, percent=80)
@@ -48,3 +56,26 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chat_training_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Render the conversations that are not the beginning of a longer one."""
     return render_conversations(_table(spark, tables_dir, "conversations"))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the toxicity of the documents, learning from two thirds of the labelled ones."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    held_out = _held_out(3, 1)
+    lexicon = learn_lexicon(training_sample(docs, labels.where(~held_out)))
+    return toxicity(docs, lexicon).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"),
+        "weight",
+    )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identify the language of the documents, learning from four fifths of them."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = _held_out(5, 0)
+    return identify_languages(docs, learn_languages(docs.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score"
+    )
