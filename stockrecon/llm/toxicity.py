@@ -3,12 +3,13 @@
 Texts are folded first: case, look-alike letters of other scripts, and digits or signs that
 stand for letters. The lexicon is learned from labelled texts: words that occur in far more
 toxic than clean texts, weighted by the logarithm of that ratio. One Aho-Corasick automaton
-finds all of them; words inside an exception phrase don't count. A logistic curve over the
-weights found and the length of the text gives the score.
+finds all of them; words inside an exception phrase don't count. The weights found,
+as a whole and in proportion to the length of the text, give the score by a logistic curve.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 from collections.abc import Callable, Iterator
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 TRAINING_ROWS = 24_000
 MIN_TOXIC_TEXTS = 3
 MIN_WEIGHT = 1.5
+PRIOR_TEXTS = 5
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "not stupid", "no idiot")
 
 # Cyrillic and Greek letters that look like Latin ones.
@@ -69,49 +71,49 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Weights of folded words, exception phrases, and the curve: constant, weight, length."""
+    """Weights of folded words, exception phrases, and the curve: constant, whole weight, density."""
 
     name: str
     weights: dict[str, float]
     exceptions: tuple[str, ...]
-    curve: tuple[float, float, float] = (0.0, 1.0, 0.0)
+    curve: tuple[float, float, float] = (-4.0, 1.0, 1.0)
 
     def automaton(self) -> ahocorasick.Automaton:
         if self.name not in _automata:
             automaton = ahocorasick.Automaton()
             for word, weight in self.weights.items():
-                automaton.add_word(f" {word} ", (word, len(word) + 2, weight))
+                automaton.add_word(f" {word} ", (len(word) + 2, weight))
             for phrase in self.exceptions:
                 padded = _padded(folded_words(phrase))
-                automaton.add_word(padded, (None, len(padded), 0.0))
+                automaton.add_word(padded, (len(padded), 0.0))
             automaton.make_automaton()
             _automata[self.name] = automaton
         return _automata[self.name]
 
     def measure(self, text: str) -> tuple[float, float]:
-        """Sum of the weights of the lexicon's words in a text, and the log of its length."""
+        """The weight of the lexicon's words in a text, whole and per 100 words, as logarithms."""
         words = folded_words(text)
-        found: list[tuple[int, int, str, float]] = []
+        found: list[tuple[int, int, float]] = []
         excused: list[tuple[int, int]] = []
         automaton = self.automaton()
         if words and len(automaton):
-            for last, (word, size, weight) in automaton.iter(_padded(words)):
-                if word is None:
+            for last, (size, weight) in automaton.iter(_padded(words)):
+                if not weight:
                     excused.append((last - size, last))
                 else:
-                    found.append((last - size, last, word, weight))
-        counted = {
-            word: weight
-            for start, end, word, weight in found
+                    found.append((last - size, last, weight))
+        total = sum(
+            weight
+            for start, end, weight in found
             if not any(a <= start and end <= b for a, b in excused)
-        }
-        return sum(counted.values()), float(np.log1p(len(words)))
+        )
+        return math.log1p(total), math.log1p(100 * total / max(1, len(words)))
 
 
-def _fit_curve(weight: np.ndarray, length: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
+def _fit_curve(whole: np.ndarray, dense: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
     """Logistic regression by Newton's method, with a little shrinkage towards 0."""
-    x = np.column_stack([np.ones_like(weight), weight, length])
-    beta, shrink = np.zeros(3), np.diag([0.01, 0.01, 0.1])
+    x = np.column_stack([np.ones_like(whole), whole, dense])
+    beta, shrink = np.zeros(3), np.diag([0.01, 0.01, 0.01])
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
         step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + shrink, x.T @ (toxic - p) - shrink @ beta)
@@ -137,7 +139,11 @@ def learn_lexicon(labelled: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS)
     try:
         totals = dict(labelled.where("for_words").groupBy("toxic").count().collect())
         toxic, clean = totals.get(1, 0), totals.get(0, 0)
-        weight = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("texts") - F.col("toxic") + 0.5) / (clean + 1))
+        # PRIOR_TEXTS imagined texts of the usual mix pull the ratio of rare words towards 1.
+        base = toxic / max(1, toxic + clean)
+        in_toxic = (F.col("toxic") + PRIOR_TEXTS * base) / (toxic + 1)
+        in_clean = (F.col("texts") - F.col("toxic") + PRIOR_TEXTS * (1 - base)) / (clean + 1)
+        weight = F.log(in_toxic) - F.log(in_clean)
         words = (
             labelled.where("for_words")
             .select("text", "toxic")
@@ -159,7 +165,7 @@ def learn_lexicon(labelled: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS)
     finally:
         labelled.unpersist()
     if not len(rows) or not rows[:, 2].any():
-        return Lexicon(lexicon.name, weights, exceptions, (-4.0, 1.0, 0.0))
+        return Lexicon(lexicon.name, weights, exceptions, (-4.0, 1.0, 1.0))
     return Lexicon(lexicon.name, weights, exceptions, _fit_curve(*rows.T))
 
 
@@ -178,17 +184,17 @@ def training_sample(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROW
 
 
 def _scores(lexicon: Lexicon) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    constant, per_weight, per_length = lexicon.curve
+    constant, per_whole, per_density = lexicon.curve
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             measured = np.array(
                 [lexicon.measure(text.as_py() or "") for text in batch.column("text")], dtype=float
             ).reshape(-1, 2)
-            logit = constant + per_weight * measured[:, 0] + per_length * measured[:, 1]
+            logit = constant + per_whole * measured[:, 0] + per_density * measured[:, 1]
             score = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.int64()), pa.array(score), pa.array(measured[:, 0])],
+                [batch.column("doc_id").cast(pa.int64()), pa.array(score), pa.array(np.expm1(measured[:, 0]))],
                 ["doc_id", "score", "weight"],
             )
 
