@@ -11,6 +11,7 @@ from stockrecon.llm.exact_duplicates import exact_duplicates
 from stockrecon.llm.languages import identify_languages, learn_languages
 from stockrecon.llm.mixture import mixture
 from stockrecon.llm.near_duplicates import near_duplicates
+from stockrecon.llm.repeated_passages import repeated_passages
 from stockrecon.llm.secrets import find_secrets
 from stockrecon.llm.toxicity import learn_lexicon, toxicity, training_sample
 
@@ -79,3 +80,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identify_languages(docs, learn_languages(docs.where(~held_out))).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score"
     )
+
+
+def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the passages of 50 or more words that an earlier document has already."""
+    return repeated_passages(_table(spark, tables_dir, "documents"))

@@ -92,7 +92,11 @@ class Words:
             return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
         row = self.row_of_word()
         at = np.flatnonzero(row[:n] == row[size - 1 :])
-        return at, _segment_hashes(self.hashes, at, at + size)
+        return at, self.passages(at, at + size)
+
+    def passages(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Hashes of the passages from word ``first`` to word ``last`` (exclusive)."""
+        return _segment_hashes(self.hashes, first, last)
 
 
 def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
