@@ -187,8 +187,21 @@ def mixture(docs: DataFrame, seed: int = 1, weights: tuple[int, ...] = WEIGHTS)
 
 
 def take(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The mixed corpus: each document of ``docs`` repeated as often as ``plan`` says."""
-    copies = plan.where("copies > 0").select(
-        F.col("doc_id").alias("planned_id"), F.explode(F.sequence(F.lit(1), "copies")).alias("copy")
+    """The mixed corpus: each document of ``docs`` repeated as often as ``plan`` says.
+
+    Rows that repeat a doc_id all follow the highest number of copies planned for it; rows
+    without a doc_id can't be looked up and are taken once.
+    """
+    copies = (
+        plan.where("doc_id is not null")
+        .groupBy(F.col("doc_id").alias("planned_id"))
+        .agg(F.max("copies").alias("planned_copies"))
+        .where("planned_copies > 0")
     )
-    return docs.join(copies, docs["doc_id"] == F.col("planned_id")).drop("planned_id")
+    known = docs.join(copies, docs["doc_id"] == F.col("planned_id"))
+    # Numbers 1 to copies are only there to repeat the row.
+    repeated = known.select(
+        *[known[name] for name in docs.columns],
+        F.explode(F.sequence(F.lit(1), "planned_copies")).alias("planned_copy"),
+    ).drop("planned_copy")
+    return repeated.union(docs.where(docs["doc_id"].isNull()))

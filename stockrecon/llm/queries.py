@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stockrecon.llm.chat import render_conversations
 from stockrecon.llm.decontamination import contamination
 from stockrecon.llm.exact_duplicates import exact_duplicates
+from stockrecon.llm.language_model import score_texts, train
 from stockrecon.llm.languages import identify_languages, learn_languages
 from stockrecon.llm.mixture import mixture
 from stockrecon.llm.near_duplicates import near_duplicates
@@ -85,3 +86,18 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find the passages of 50 or more words that an earlier document has already."""
     return repeated_passages(_table(spark, tables_dir, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the documents by a language model learned from four fifths of them."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = _held_out(5, 1)
+    return score_texts(docs, train(docs.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+    )

@@ -183,18 +183,20 @@ def training_sample(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROW
     ).select("text", "toxic")
 
 
-def _scores(lexicon: Lexicon) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _score_column(lexicon: Lexicon, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Score and lexicon weight of each text."""
     constant, per_whole, per_density = lexicon.curve
+    measured = np.array([lexicon.measure(text.as_py() or "") for text in texts], dtype=float).reshape(-1, 2)
+    logit = constant + per_whole * measured[:, 0] + per_density * measured[:, 1]
+    return 1 / (1 + np.exp(-np.clip(logit, -30, 30))), np.expm1(measured[:, 0])
+
 
+def _scores(lexicon: Lexicon) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            measured = np.array(
-                [lexicon.measure(text.as_py() or "") for text in batch.column("text")], dtype=float
-            ).reshape(-1, 2)
-            logit = constant + per_whole * measured[:, 0] + per_density * measured[:, 1]
-            score = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
+            score, weight = _score_column(lexicon, batch.column("text"))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.int64()), pa.array(score), pa.array(np.expm1(measured[:, 0]))],
+                [batch.column("doc_id").cast(pa.int64()), pa.array(score), pa.array(weight)],
                 ["doc_id", "score", "weight"],
             )
 
@@ -209,3 +211,14 @@ def toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(
         _scores(lexicon), "doc_id long, score double, weight double"
     )
+
+
+def without_toxic(docs: DataFrame, lexicon: Lexicon, limit: float = 0.7) -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, whose score stays below ``limit``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            score, _ = _score_column(lexicon, batch.column("text"))
+            yield batch.filter(pa.array(score < limit))
+
+    return docs.mapInArrow(run, docs.schema)
