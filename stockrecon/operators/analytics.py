@@ -26,7 +26,6 @@ from stockrecon.operators.items import (
     item_scope,
     ledger_item_totals,
     movement_items,
-    source_has_blank_doc_keys,
 )
 from stockrecon.operators.slaughter import slaughter_scope
 from stockrecon.sources.tables import Tables
@@ -148,9 +147,8 @@ def ledger_posting_delay(tables: Tables) -> DataFrame:
     """Days from stock date to ledger issue date of production items, per branch.
 
     Ledger groups are first reduced to their matching key and date, so the join carries a
-    group count instead of repeated groups. Blank document keys are dropped first when no
-    source item has one; otherwise the inner join's crowded key is left to adaptive
-    execution, which can split either side of an inner join.
+    group count instead of repeated groups; postings with a blank document key shrink to one
+    row per item number and day that way.
     """
     items = movement_items(tables, all_branches=True, with_branch=True).select(
         "branch", ci_key("doc_key").alias("doc_ci"), "item_no", "stock_date"
@@ -164,8 +162,6 @@ def ledger_posting_delay(tables: Tables) -> DataFrame:
         )
         .where(F.col("issue_day").isNotNull())
     )
-    if not source_has_blank_doc_keys(tables):
-        groups = groups.where(F.col("doc_ci") != F.lit(""))
     groups = (
         groups.groupBy("doc_ci", "item_no", "issue_day")
         .agg(F.count(F.lit(1)).alias("group_count"))

@@ -32,7 +32,6 @@ from stockrecon.functions import (
     ymd_date_or_blank,
 )
 from stockrecon.operators.crosswalk import add_target_product, branch_expr
-from stockrecon.operators.joins import left_join_salting_hot_key
 from stockrecon.sources.tables import Tables
 
 DateLike = dt.date | str | None
@@ -263,17 +262,6 @@ def _message(status: Column) -> Column:
     return out
 
 
-def source_has_blank_doc_keys(tables: Tables) -> bool:
-    """Whether any source item row has a blank document key.
-
-    A blank key sorts below ``'!'``; that bound reaches the Parquet scan, whose row-group
-    statistics skip every group of ordinary keys, so the check reads almost nothing.
-    """
-    # A blank key is below '!' (a bound Parquet statistics can use) and empty once trimmed.
-    blank = (F.col("doc_key") < F.lit("!")) & (ci_key("doc_key") == F.lit(""))
-    return any(tables.has_rows(name, blank) for name in ("inbound_item", "outbound_item"))
-
-
 def classify_items(items: DataFrame, tables: Tables) -> DataFrame:
     """Join movement items to products, live target products and ledger groups; classify.
 
@@ -295,23 +283,19 @@ def classify_items(items: DataFrame, tables: Tables) -> DataFrame:
         F.lit(True).alias("has_group"),
     )
     joined = joined.withColumn("doc_ci", ci_key("doc_key"))
-    # Postings unrelated to any document share the blank document key. Unless some source
-    # item has a blank key too, those groups can match nothing and are dropped before the
-    # shuffle; otherwise the crowded key is salted across tasks.
-    if source_has_blank_doc_keys(tables):
-        ledger = tables.ledger
-        blank_keys = ledger.where(item_scope(ledger) & (ci_key("doc_key") == F.lit(""))).select(
-            F.lit("").alias("doc_ci"), item_number(rtrim("item_text")).alias("item_no")
-        )
-        joined = left_join_salting_hot_key(
-            joined,
-            groups,
-            ["doc_ci", "item_no"],
-            right_hot=F.col("doc_ci") == F.lit(""),
-            hot_keys=blank_keys,
-        )
-    else:
-        joined = joined.join(groups.where(F.col("doc_ci") != F.lit("")), ["doc_ci", "item_no"], "left")
+    # Postings unrelated to any document share the blank document key. Of these groups only
+    # those go on that some item with a blank key can match; '!' is above every blank key, and
+    # with this bound the scan for such items skips nearly all row groups.
+    is_blank_key = F.col("doc_ci") == F.lit("")
+    blank_items = [
+        tables.table(name).where((F.col("doc_key") < F.lit("!")) & (ci_key("doc_key") == F.lit("")))
+        for name in ("inbound_item", "outbound_item")
+    ]
+    wanted = blank_items[0].select("item_no").union(blank_items[1].select("item_no")).distinct()
+    groups = groups.where(~is_blank_key).unionByName(
+        groups.where(is_blank_key).join(wanted, "item_no", "left_semi").select(*groups.columns)
+    )
+    joined = joined.join(groups, ["doc_ci", "item_no"], "left")
 
     # doc_ci depends on doc_key alone, so it leaves the groups unchanged; naming it lets the
     # window reuse the join's partitioning on (doc_ci, item_no) instead of shuffling again.

@@ -63,9 +63,9 @@ def item_reconciliation_job(
 def slaughter_resend_job(
     tables: Tables,
     run_id: str,
-    branch: str,
-    start: dt.date,
-    end: dt.date,
+    branch: str | None,
+    start: dt.date | None,
+    end: dt.date | None,
     user: str,
     operation: str = config.OPERATION_INTEGRATE,
     mode: str = VIEW_MODE,
@@ -74,19 +74,18 @@ def slaughter_resend_job(
 ) -> DataFrame:
     """Reconcile slaughter documents, then preview or register events for the divergent ones.
 
-    The report and the worklist are written first; the worklist is frozen before any event
-    exists. In preview mode (``VISUALIZAR``) the worklist is returned and no event is
-    written. In execute mode (``EXECUTAR``) one event and one audit line per worklist row go
+    The report is written first. In preview mode (``VISUALIZAR``) the worklist is returned and
+    nothing else is written. In execute mode it is frozen before any event exists. Without a
+    branch the run covers all branches, and without dates the whole history. In execute mode (``EXECUTAR``) one event and one audit line per worklist row go
     to the run's outbox, all with the run's single ``event_time``.
     """
     root = job_dir(tables.spark, "slaughter_resend", run_id, out_dir)
     report = write_once(
-        slaughter.reconcile_slaughter(tables, branch, start, end), f"{root}/report"
+        slaughter.reconcile_slaughter(tables, branch, start, end, all_branches=branch is None),
+        f"{root}/report",
     )
     documents = slaughter.divergent_documents(report)
-    worklist = write_once(
-        slaughter.resend_worklist(tables, documents, user), f"{root}/worklist"
-    )
+    worklist = slaughter.resend_worklist(tables, documents, user)
     if mode != EXECUTE_MODE:
         return worklist.select(
             *slaughter.WORKLIST_COLUMNS,
@@ -94,6 +93,7 @@ def slaughter_resend_job(
             F.lit(None).cast("timestamp_ntz").alias("event_time"),
             F.lit(None).cast("string").alias("operation"),
         )
+    worklist = write_once(worklist, f"{root}/worklist")
     if event_time is None:
         event_time = dt.datetime.now().replace(microsecond=0)
     events = write_once(
@@ -329,7 +329,10 @@ def ledger_snapshot_load(tables: Tables, run_id: str, out_dir: str | None = None
         .alias("reason"),
     )
     write_once(malformed, f"{root}/malformed")
-    return write_once(snapshot, f"{root}/snapshot", partition_by=["branch"])
+    # A partition folder can't tell an empty branch from none, so the folders go by a copy.
+    by_branch = snapshot.withColumn("branch_folder", F.col("branch"))
+    written = write_once(by_branch, f"{root}/snapshot", partition_by=["branch_folder"])
+    return written.drop("branch_folder")
 
 
 def queue_snapshot_load(tables: Tables, run_id: str, out_dir: str | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from stockrecon import config
 from stockrecon.operators import analytics, crosswalk, outbox, preflight, queue, slaughter
 from stockrecon.operators import items as item_ops
 from stockrecon.plans import jobs
-from stockrecon.sources.storage import job_dir, shared_dir
+from stockrecon.sources.storage import data_version, job_dir, shared_dir
 from stockrecon.sources.tables import Tables
 from stockrecon.streaming import queue_stream
 
@@ -56,10 +56,16 @@ def _tables(spark: SparkSession, tables_dir: str) -> Tables:
     return Tables.from_dir(spark, tables_dir)
 
 
-def run_id_for(name: str, tables_dir: str, **params: object) -> str:
-    """Deterministic run id: the same input folder, parameters and library version give the
-    same run, so a rerun re-reads its committed outputs and a new version writes anew."""
-    key = (name, tables_dir.rstrip("/"), sorted((k, str(v)) for k, v in params.items()))
+def run_id_for(
+    name: str, tables_dir: str, spark: SparkSession | None = None, **params: object
+) -> str:
+    """Deterministic run id: the same data, parameters and library version give the same run,
+    so a rerun re-reads its committed outputs, while changed tables or a new version write anew.
+
+    Streams pass no session: they go on where they stopped when their folder gets new files.
+    """
+    version = data_version(spark, tables_dir) if spark is not None else None
+    key = (name, version, tables_dir.rstrip("/"), sorted((k, str(v)) for k, v in params.items()))
     text = repr((stockrecon.__version__, *key))
     return hashlib.sha256(text.encode()).hexdigest()[:16]
 
@@ -175,7 +181,7 @@ def item_reconciliation_job(
 ) -> DataFrame:
     params = dict(branch=branch, start=start, end=end, action=action, direction=direction,
                   product=product, command=command, errors_only=errors_only)
-    run_id = run_id or run_id_for("item_reconciliation_job", tables_dir, **params)
+    run_id = run_id or run_id_for("item_reconciliation_job", tables_dir, spark, **params)
     tables = Tables.from_dir(spark, tables_dir, trim_codes=True)
     return jobs.item_reconciliation_job(tables, run_id, **params)
 
@@ -313,11 +319,33 @@ def slaughter_resend_job(
 ) -> DataFrame:
     params = dict(branch=branch, start=start, end=end, user=user, operation=operation,
                   mode=mode, event_time=event_time)
-    run_id = run_id or run_id_for("slaughter_resend_job", tables_dir, **params)
+    run_id = run_id or run_id_for("slaughter_resend_job", tables_dir, spark, **params)
     tables = Tables.from_dir(spark, tables_dir, trim_codes=True)
     return jobs.slaughter_resend_job(tables, run_id, **params)
 
 
+def slaughter_resend_job_execute(
+    spark: SparkSession,
+    tables_dir: str,
+    user=D["user"],
+    operation=config.OPERATION_INTEGRATE,
+    event_time=D["event_time"],
+    branch: str | None = None,
+    start=None,
+    end=None,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Register the events of all divergent slaughter documents, of all branches by default."""
+    return slaughter_resend_job(
+        spark, tables_dir, branch, start, end, user, operation, jobs.EXECUTE_MODE, event_time, run_id
+    )
+
+
+def maintenance_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The answers of earlier maintenance calls, in order of their line numbers."""
+    return outbox.maintenance_results(_tables(spark, tables_dir).table("maintenance_response"))
+
+
 # Queue ---------------------------------------------------------------------------------
 
 
@@ -367,7 +395,7 @@ def cancel_queue_events(
 ) -> DataFrame:
     """The queue snapshot with the day's cancel candidates cancelled, written anew."""
     params = dict(day=day, from_time=from_time, keep_token=keep_token, origin=origin)
-    run_id = run_id_for("cancel_queue_events", tables_dir, **params)
+    run_id = run_id_for("cancel_queue_events", tables_dir, spark, **params)
     tables = _tables(spark, tables_dir)
     jobs.queue_cancel_job(tables, run_id, dry_run=False, **params)
     root = job_dir(spark, "queue_cancel", run_id)
@@ -385,7 +413,7 @@ def queue_cancel_job(
     run_id: str | None = None,
 ) -> DataFrame:
     params = dict(day=day, from_time=from_time, keep_token=keep_token, origin=origin)
-    run_id = run_id or run_id_for("queue_cancel_job", tables_dir, dry_run=dry_run, **params)
+    run_id = run_id or run_id_for("queue_cancel_job", tables_dir, spark, dry_run=dry_run, **params)
     return jobs.queue_cancel_job(_tables(spark, tables_dir), run_id, dry_run=dry_run, **params)
 
 
@@ -416,7 +444,7 @@ def queue_document_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def queue_snapshot_load(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
-    run_id = run_id or run_id_for("queue_snapshot_load", tables_dir)
+    run_id = run_id or run_id_for("queue_snapshot_load", tables_dir, spark)
     return jobs.queue_snapshot_load(_tables(spark, tables_dir), run_id)
 
 
@@ -469,7 +497,7 @@ def soft_delete_movements(
 ) -> DataFrame:
     """The ledger snapshot with the blocking postings soft-deleted, written anew."""
     params = dict(branch=branch, start=start, end=end, marker=marker)
-    run_id = run_id_for("soft_delete_movements", tables_dir, **params)
+    run_id = run_id_for("soft_delete_movements", tables_dir, spark, **params)
     tables = _tables(spark, tables_dir)
     jobs.ledger_soft_delete_job(tables, run_id, dry_run=False, **params)
     root = job_dir(spark, "ledger_soft_delete", run_id)
@@ -487,7 +515,7 @@ def ledger_soft_delete_job(
     run_id: str | None = None,
 ) -> DataFrame:
     params = dict(branch=branch, start=start, end=end, marker=marker)
-    run_id = run_id or run_id_for("ledger_soft_delete_job", tables_dir, dry_run=dry_run, **params)
+    run_id = run_id or run_id_for("ledger_soft_delete_job", tables_dir, spark, dry_run=dry_run, **params)
     return jobs.ledger_soft_delete_job(_tables(spark, tables_dir), run_id, dry_run=dry_run, **params)
 
 
@@ -513,7 +541,7 @@ def reopen_production_orders(
 ) -> DataFrame:
     """The production order snapshot with the closed orders reopened, written anew."""
     params = dict(branch=branch, start=start, end=end, doc_prefix=doc_prefix)
-    run_id = run_id_for("reopen_production_orders", tables_dir, **params)
+    run_id = run_id_for("reopen_production_orders", tables_dir, spark, **params)
     tables = _tables(spark, tables_dir)
     jobs.production_order_reopen_job(tables, run_id, dry_run=False, **params)
     root = job_dir(spark, "production_order_reopen", run_id)
@@ -531,7 +559,7 @@ def production_order_reopen_job(
     run_id: str | None = None,
 ) -> DataFrame:
     params = dict(branch=branch, start=start, end=end, doc_prefix=doc_prefix)
-    run_id = run_id or run_id_for("production_order_reopen_job", tables_dir, dry_run=dry_run, **params)
+    run_id = run_id or run_id_for("production_order_reopen_job", tables_dir, spark, dry_run=dry_run, **params)
     return jobs.production_order_reopen_job(
         _tables(spark, tables_dir), run_id, dry_run=dry_run, **params
     )
@@ -561,7 +589,7 @@ def preflight_check_job(
     run_id: str | None = None,
 ) -> DataFrame:
     params = dict(branch=branch, start=start, end=end, marker=marker)
-    run_id = run_id or run_id_for("preflight_check_job", tables_dir, **params)
+    run_id = run_id or run_id_for("preflight_check_job", tables_dir, spark, **params)
     return jobs.preflight_check_job(_tables(spark, tables_dir), run_id, **params)
 
 
@@ -569,12 +597,12 @@ def preflight_check_job(
 
 
 def source_snapshot_load(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
-    run_id = run_id or run_id_for("source_snapshot_load", tables_dir)
+    run_id = run_id or run_id_for("source_snapshot_load", tables_dir, spark)
     return jobs.source_snapshot_load(_tables(spark, tables_dir), run_id)
 
 
 def ledger_snapshot_load(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
-    run_id = run_id or run_id_for("ledger_snapshot_load", tables_dir)
+    run_id = run_id or run_id_for("ledger_snapshot_load", tables_dir, spark)
     return jobs.ledger_snapshot_load(_tables(spark, tables_dir), run_id)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
 )
 
 
@@ -109,6 +110,22 @@ INTEGRATION_QUEUE = _schema(
     ("deleted", StringType()),
 )
 
+MAINTENANCE_RESPONSE = _schema(
+    ("record_no", LongType()),
+    ("seq", IntegerType()),
+    ("message", StringType()),
+    ("command", StringType()),
+    ("action", StringType()),
+    ("branch", StringType()),
+    ("start_date", TimestampNTZType()),
+    ("end_date", TimestampNTZType()),
+    ("direction", StringType()),
+    ("product", StringType()),
+    ("doc_key", StringType()),
+    ("item_no", IntegerType()),
+    ("qty", DoubleType()),
+)
+
 TABLE_SCHEMAS: dict[str, StructType] = {
     "inbound_header": HEADER,
     "outbound_header": HEADER,
@@ -121,6 +138,7 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "ledger": LEDGER,
     "production_order": PRODUCTION_ORDER,
     "integration_queue": INTEGRATION_QUEUE,
+    "maintenance_response": MAINTENANCE_RESPONSE,
 }
 
 # Code columns of each table: fixed-width codes whose trailing blanks carry no meaning.

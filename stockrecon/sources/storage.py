@@ -8,9 +8,12 @@ Outputs are written once per run id: a folder that already holds a committed wri
 
 from __future__ import annotations
 
+import itertools
 import tempfile
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_DIR_CONF = "spark.checkpoint.dir"
 
@@ -68,6 +71,49 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def _attempts(path: str) -> Iterator[str]:
+    """The folders that one output may have: its own, then one for each repeated attempt."""
+    path = path.rstrip("/")
+    yield path
+    for n in itertools.count(1):
+        yield f"{path}-retry-{n}"
+
+
+def committed_path(spark: SparkSession, path: str) -> str | None:
+    """Where the output meant for ``path`` was committed, if it was."""
+    for attempt in _attempts(path):
+        if is_committed(spark, attempt):
+            return attempt
+        if not path_exists(spark, attempt):
+            return None
+    return None
+
+
+def committed_folders(spark: SparkSession, parent: str) -> list[str]:
+    """Names of the folders in ``parent`` that hold a finished write."""
+    fs, pattern = _fs_path(spark, f"{parent}/*/_SUCCESS")
+    return [status.getPath().getParent().getName() for status in fs.globStatus(pattern) or []]
+
+
+def free_path(spark: SparkSession, path: str) -> str:
+    """The first folder for ``path`` that no earlier attempt has begun."""
+    return next(attempt for attempt in _attempts(path) if not path_exists(spark, attempt))
+
+
+def data_version(spark: SparkSession, tables_dir: str) -> str:
+    """A fingerprint of the names, sizes and modification times of all files in a folder.
+
+    It changes when a table is replaced or grows. The files themselves are not read.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(tables_dir)
+        .select(F.xxhash64("path", "length", "modificationTime").alias("file"))
+    )
+    return str(files.agg(F.count("*"), F.bit_xor("file")).first())
+
+
 def write_once(
     df: DataFrame,
     path: str,
@@ -75,12 +121,14 @@ def write_once(
 ) -> DataFrame:
     """Write ``df`` to ``path`` unless a committed write is already there; return the re-read.
 
-    The write fails rather than mixing with a partial folder left by an aborted run, and
-    nothing is ever deleted. Re-reading the written files also cuts the lineage, so later
-    steps never recompute the inputs.
+    A folder that an aborted run left unfinished stays as it is: the next run writes beside it
+    (see ``committed_path``), and nothing is ever deleted. Re-reading the written files also
+    cuts the lineage, so later steps never recompute the inputs.
     """
     spark = df.sparkSession
-    if not is_committed(spark, path):
+    written = committed_path(spark, path)
+    if written is None:
+        path = written = free_path(spark, path)
         if partition_by:
             # Rebalance on the partition columns: each task then writes few partition folders
             # (few files), and adaptive execution splits a crowded folder's rows over several
@@ -90,4 +138,4 @@ def write_once(
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    return spark.read.schema(df.schema).parquet(written).select(*df.columns)

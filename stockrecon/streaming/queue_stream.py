@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stockrecon.functions import rtrim
 from stockrecon.operators import queue
 from stockrecon.sources.schemas import INTEGRATION_QUEUE
-from stockrecon.sources.storage import is_committed, path_is_file
+from stockrecon.sources.storage import committed_folders, committed_path, free_path, path_is_file
 
 MAX_FILES_PER_TRIGGER = 100
 
@@ -86,8 +86,8 @@ def queue_arrivals_stream_counts(spark: SparkSession, queue_path: str, out_dir:
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         path = f"{target}/batch_id={batch_id}"
-        if not is_committed(spark, path):
-            batch.write.mode("errorifexists").parquet(path)
+        if committed_path(spark, path) is None:
+            batch.write.mode("errorifexists").parquet(free_path(spark, path))
 
     query = (
         counts.writeStream.outputMode("complete")
@@ -101,7 +101,7 @@ def queue_arrivals_stream_counts(spark: SparkSession, queue_path: str, out_dir:
 
 
 def latest_counts(spark: SparkSession, target: str) -> DataFrame:
-    """The result table written by the latest micro-batch."""
-    written = spark.read.parquet(target)
-    last = written.agg(F.max("batch_id")).first()[0]
-    return written.where(F.col("batch_id") == last).select(*COUNT_KEYS, "messages")
+    """The result table written by the latest micro-batch whose write was finished."""
+    names = committed_folders(spark, target)
+    last = max(names, key=lambda name: int(name.removeprefix("batch_id=").split("-")[0]))
+    return spark.read.parquet(f"{target}/{last}").select(*COUNT_KEYS, "messages")

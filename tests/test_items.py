@@ -186,9 +186,8 @@ def test_blank_document_keys_still_match_each_other(spark):
         item=blank_doc,
         ledger=[{"record_no": 1, "doc_key": "    "}, {"record_no": 2, "doc_key": "", "item_text": "9"}],
     )
-    assert items.source_has_blank_doc_keys(t)
     assert statuses(t) == ["8"]
-    assert not items.source_has_blank_doc_keys(item_case(spark))
+    assert statuses(item_case(spark, ledger=[{"record_no": 1, "doc_key": "    "}])) == ["4"]
 
 
 def test_many_copies_of_one_line_stay_whole_and_duplicate(spark):

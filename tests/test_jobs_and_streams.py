@@ -1,5 +1,5 @@
-"""Jobs write once per run id, streams equal their batch queries across restarts, and the
-skew-safe joins and estimates keep their promises."""
+"""Jobs write once per run id, streams equal their batch queries across restarts, and
+estimates keep their promises."""
 
 from __future__ import annotations
 
@@ -10,9 +10,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from stockrecon.operators import analytics, items, joins, queue, slaughter
+from stockrecon.operators import analytics, items, queue, slaughter
 from stockrecon.plans import jobs, queries
-from stockrecon.sources.storage import write_once
+from stockrecon.sources.schemas import TABLE_SCHEMAS
+from stockrecon.sources.storage import shared_dir, write_once
 from stockrecon.sources.tables import Tables
 from stockrecon.streaming import queue_stream
 from tests.oracle_check import normalised
@@ -112,21 +113,6 @@ def test_arrival_counts_equal_batch_counts_across_a_restart(spark, sf):
     assert normalised(again.collect()) == normalised(expected.collect())
 
 
-def test_salted_left_join_equals_the_plain_left_join(spark):
-    # Made-up keys: "" is the crowded key, held by many right rows and two left rows.
-    left = spark.createDataFrame(
-        [("", 0, "l1"), ("", 0, "l2"), ("", 5, "l3"), ("a", 0, "l4"), (None, 0, "l5"), ("b", 1, "l6")],
-        "k string, n int, tag string",
-    )
-    right = spark.createDataFrame(
-        [("", 0, float(i)) for i in range(40)] + [("a", 0, 1.0), ("a", 0, 2.0), ("", 3, 9.0)],
-        "k string, n int, v double",
-    )
-    salted = joins.left_join_salting_hot_key(left, right, ["k", "n"], F.col("k") == "", buckets=7)
-    plain = left.join(right, ["k", "n"], "left")
-    assert normalised(salted.select(*plain.columns).collect()) == normalised(plain.collect())
-
-
 def test_approximate_document_counts_stay_within_five_percent(spark, sf):
     tables = Tables.from_dir(spark, sf)
     rec = items.reconcile_items(tables, all_branches=True)
@@ -204,3 +190,53 @@ def test_ledger_load_lists_malformed_rows_and_scopes_each_posting(spark):
     assert snapshot[5]["scope"] == "slaughter"
     malformed = spark.read.parquet(f"{out}/ledger_snapshot/run=l/malformed")
     assert sorted(r["record_no"] for r in malformed.collect()) == [2, 3]
+
+
+def test_an_unfinished_output_does_not_stop_later_runs(spark, tmp_path):
+    out = str(tmp_path / "out")
+    (tmp_path / "out").mkdir()
+    (tmp_path / "out" / "part-00000.parquet").write_text("cut off by a crash, made up for this test")
+    assert write_once(spark.range(5), out).count() == 5
+    assert write_once(spark.range(9), out).count() == 5
+
+
+def test_count_stream_goes_on_after_a_crash_during_its_write(spark, tmp_path):
+    rows = [(i, "1", "20250101", "0102") for i in range(4)]
+    source, out = str(tmp_path / "queue"), str(tmp_path / "out")
+    frame = queue_case(spark, rows)
+    frame.write.parquet(source)
+    (tmp_path / "out" / "counts" / "batch_id=0").mkdir(parents=True)
+    counts = queue_stream.queue_arrivals_stream_counts(spark, source, out)
+    assert counts.agg(F.sum("messages")).first()[0] == 4
+
+
+def queue_case(spark, rows):
+    """Queue rows of (record_no, status, import_date, branch); the other columns are null."""
+    schema = TABLE_SCHEMAS["integration_queue"]
+    names = ["record_no", "status", "import_date", "branch"]
+    full = [[dict(zip(names, row, strict=True)).get(f.name) for f in schema.fields] for row in rows]
+    return spark.createDataFrame(full, schema)
+
+
+def test_jobs_and_reports_follow_a_table_that_is_replaced_in_place(spark, tmp_path):
+    path = str(tmp_path / "integration_queue.parquet")
+    queue_case(spark, [(i, "1", "20250101", "0102") for i in range(3)]).write.parquet(path)
+    assert queries.queue_snapshot_load(spark, str(tmp_path)).count() == 3
+    assert queries.queue_snapshot_load(spark, str(tmp_path)).count() == 3
+    queue_case(spark, [(i, "1", "20250102", "0102") for i in range(5)]).write.mode("overwrite").parquet(path)
+    assert queries.queue_snapshot_load(spark, str(tmp_path)).count() == 5
+
+
+def test_executed_resend_of_all_branches_writes_one_audit_line_for_each_event(spark, sf):
+    events = queries.slaughter_resend_job_execute(spark, sf, run_id="all-branches")
+    again = queries.slaughter_resend_job_execute(spark, sf, run_id="all-branches")
+    audit = spark.read.parquet(
+        f"{shared_dir(spark)}/slaughter_resend/run=all-branches/outbox/audit"
+    )
+    assert events.count() == again.count() == audit.count() > 0
+
+
+def test_maintenance_results_keep_every_answer_in_order(spark, sf):
+    found = [row.seq for row in queries.maintenance_results(spark, sf).collect()]
+    assert len(found) == spark.read.parquet(f"{sf}/maintenance_response.parquet").count()
+    assert found == sorted(found, key=lambda seq: (seq is not None, seq))
