@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockrecon.llm.components import connected_components
+from stockrecon.llm.prefilter import likely_in
 from stockrecon.llm.staging import staged
 from stockrecon.llm.wordhash import Words, mix, words
 
@@ -212,7 +213,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         ).alias("blocks"),
     )
     links = (
-        docs.join(tasks, "doc_id")
+        likely_in(docs, tasks)
+        .join(tasks, "doc_id")
         .groupBy("pivot", "blocks")
         .applyInArrow(_group_links(shingle, percent), "a long, b long")
     )
