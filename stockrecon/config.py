@@ -36,6 +36,7 @@ ITEM_STATUS = {
     "7": "Duplicate event",
     "8": "Ok",
 }
+STATUS_NOT_INTEGRATED = "4"
 STATUS_OK = "8"
 
 # Ledger posting types excluded from item reconciliation.

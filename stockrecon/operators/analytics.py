@@ -17,12 +17,14 @@ from stockrecon.functions import (
     item_number,
     json_text_field,
     latin1_text,
+    round3,
     rtrim,
     text_eq,
     ymd_date,
 )
 from stockrecon.operators.crosswalk import branch_expr, live_xref
 from stockrecon.operators.items import (
+    item_error_worklist,
     item_scope,
     ledger_item_totals,
     movement_items,
@@ -32,9 +34,12 @@ from stockrecon.sources.tables import Tables
 
 
 def item_status_summary(reconciled_all: DataFrame) -> DataFrame:
-    """Report rows and distinct document items per branch, direction and status."""
+    """Report rows and distinct document items per branch, direction and status.
+
+    ``reconciled_all`` has its equal lines collapsed, with their number in ``copies``.
+    """
     return reconciled_all.groupBy("branch", "direction", "status", "message").agg(
-        F.count(F.lit(1)).alias("rows"),
+        F.sum("copies").alias("rows"),
         F.countDistinct("doc_key", "item_no").alias("items"),
     )
 
@@ -177,11 +182,11 @@ def integration_health_daily(
     reconciled_all: DataFrame, report_all: DataFrame, queue: DataFrame
 ) -> DataFrame:
     """One line per target branch and day with item errors, slaughter divergences and the
-    waiting and failed queue messages."""
+    waiting and failed queue messages. Equal items come once, with their number in ``copies``."""
     item_errors = (
         reconciled_all.where(F.col("status") != config.STATUS_OK)
         .groupBy("branch", F.col("stock_date").alias("day"))
-        .agg(F.count(F.lit(1)).alias("item_errors"))
+        .agg(F.sum("copies").alias("item_errors"))
     )
     label_to_code = F.substring(F.col("branch_label"), 1, 4)
     slaughter = (
@@ -272,3 +277,109 @@ def documents_without_queue_message(tables: Tables) -> DataFrame:
     return documents.join(named, "doc_key", "left_anti").select(
         "direction", "doc_key", "branch", "stock_date", "move_type", "profile"
     )
+
+
+def done_without_posting(
+    reconciled_all: DataFrame, report_all: DataFrame, queue: DataFrame
+) -> DataFrame:
+    """Documents that the queue reports as done while the ledger lacks some of their postings.
+
+    These are the failures that nobody sees in the queue: a message ended well, yet an item or
+    a slaughter leg was never posted. Missing items and legs are made distinct first and then
+    counted per document.
+    """
+    item = F.struct("direction", "item_no")
+    leg = F.struct("link_key", "leg_label")
+    items = reconciled_all.where(F.col("status") == config.STATUS_NOT_INTEGRATED).select(
+        "doc_key", item.alias("item")
+    ).distinct()
+    legs = report_all.where(F.col("verdict") == config.VERDICT_PENDING).select(
+        "doc_key", leg.alias("leg")
+    ).distinct()
+    missing = (
+        items.unionByName(legs, allowMissingColumns=True)
+        .groupBy("doc_key")
+        .agg(F.count("item").alias("missing_items"), F.count("leg").alias("missing_legs"))
+    )
+    done = (
+        queue.where(rtrim("status") == config.QUEUE_DONE)
+        .select(
+            ci_key(json_text_field(latin1_text("payload"), "chave")).alias("doc_ci"), "import_date"
+        )
+        .where(F.col("doc_ci").isNotNull())
+        .groupBy("doc_ci")
+        .agg(
+            F.count(F.lit(1)).alias("done_messages"), F.max("import_date").alias("last_done_date")
+        )
+    )
+    return missing.join(done, ci_key("doc_key") == F.col("doc_ci")).drop("doc_ci")
+
+
+def maintenance_followup(reconciled_all: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each production item still in error with what earlier maintenance calls answered.
+
+    Items without an answer were never tried; items with several are not cured by replaying.
+    """
+    answers = (
+        responses.where(F.col("item_no").isNotNull())
+        .groupBy(ci_key("doc_key").alias("doc_ci"), F.col("item_no").alias("answered_item"))
+        .agg(
+            F.count(F.when(F.col("command") == config.COMMAND_PREVIEW, 1)).alias("previews"),
+            F.count(F.when(F.col("command") == config.COMMAND_EXECUTE, 1)).alias("executions"),
+            F.max_by(F.struct("command", "action", "message"), "record_no").alias("last"),
+        )
+    )
+    pairs = item_error_worklist(reconciled_all)
+    same_item = (ci_key(pairs["doc_key"]) == F.col("doc_ci")) & (
+        pairs["item_no"] == F.col("answered_item")
+    )
+    return pairs.join(answers, same_item, "left").select(
+        "doc_key",
+        "item_no",
+        F.coalesce("previews", F.lit(0)).alias("previews"),
+        F.coalesce("executions", F.lit(0)).alias("executions"),
+        F.col("last.command").alias("last_command"),
+        F.col("last.action").alias("last_action"),
+        F.col("last.message").alias("last_message"),
+    )
+
+
+def monthly_volume_balance(tables: Tables) -> DataFrame:
+    """Source and ledger production volume per target branch, month and target product.
+
+    A product with several live targets counts under the smallest, so no item counts twice.
+    Both sides are summed on their own before they are put together, null keys included.
+    """
+    targets = live_xref(tables).groupBy("product_ci").agg(
+        F.min("target_product").alias("target_product")
+    )
+    source = (
+        movement_items(tables, all_branches=True, with_branch=True)
+        .groupBy("branch", F.trunc("stock_date", "month").alias("month"), ci_key("product").alias("product_ci"))
+        .agg(F.sum("qty").alias("source_qty"))
+        .join(targets, "product_ci", "left")
+        .drop("product_ci")
+    )
+    ledger = tables.ledger
+    posted = (
+        ledger.where(item_scope(ledger) & is_filled("doc_key"))
+        .groupBy(
+            rtrim("branch").alias("branch"),
+            F.trunc(ymd_date("issue_date"), "month").alias("month"),
+            rtrim("target_product").alias("target_product"),
+        )
+        .agg(F.sum(round3("qty")).alias("ledger_qty"))
+    )
+    keys = ["branch", "month", "target_product"]
+    totals = (
+        source.unionByName(posted, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(
+            *[
+                F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,3)").alias(c)
+                for c in ("source_qty", "ledger_qty")
+            ]
+        )
+    )
+    difference = (F.col("source_qty") - F.col("ledger_qty")).cast("decimal(38,3)")
+    return totals.select(*keys, "source_qty", "ledger_qty", difference.alias("difference"))

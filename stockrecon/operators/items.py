@@ -9,9 +9,9 @@ event (several joined rows share document, product and item), 8 ok.
 
 Plan shape: headers and items join on the document key, the fixed lookups are broadcast
 once proven small, and the ledger is aggregated (map-side partial aggregation first) before
-it meets the items on (document key, item number). Blank ledger document keys, which belong
-to postings unrelated to any document, are dropped before that shuffle when no source item
-has a blank key, and salted across tasks when one does.
+it meets the items on (document key, item number). When the documents of the chosen period
+are few enough to broadcast their keys, items and postings of other documents are left out
+before anything is shuffled, so a daily run costs two scans rather than two full shuffles.
 """
 
 from __future__ import annotations
@@ -79,20 +79,14 @@ def _unset(value: object) -> bool:
     return value is None or str(value) == config.ALL
 
 
-def _direction_items(
+def _headers(
     tables: Tables,
     header_name: str,
-    item_name: str,
-    label: str,
     codes: list[str],
     start: dt.date | None,
     end: dt.date | None,
-    include_aux_only: bool,
-    product: str | None,
-    doc_key: str | None,
-    item_no: str | None,
-    collapse: bool = False,
 ) -> DataFrame:
+    """Production documents of the branches and period, with their movement profile."""
     branch_test = rtrim("branch").isin(codes)
     if len(codes) == 1:
         # The prefix test reaches the Parquet scan; the exact test follows it.
@@ -107,7 +101,51 @@ def _direction_items(
     header = tables.table(header_name).where(branch_test & date_test).select(
         "doc_key", "move_type", "stock_date", rtrim("branch").alias("source_branch")
     )
+    move_types = tables.lookup(
+        "move_type",
+        tables.move_type.where(F.col("profile").isin(list(config.PRODUCTION_PROFILES))).select(
+            "move_type", "profile"
+        ),
+    )
+    return header.join(move_types, "move_type")
+
+
+def few_documents(
+    tables: Tables, branch: str | None, start: DateLike, end: DateLike
+) -> DataFrame | None:
+    """Keys of one branch and period's production documents, marked for broadcast, or None if
+    they are too many for that. A run without any period takes nearly all documents, so it
+    is not measured."""
+    start, end = _as_date(start), _as_date(end)
+    if start is None and end is None:
+        return None
+    codes = _branch_codes(branch, all_branches=False)
+    keys = reduce(
+        DataFrame.union,
+        [
+            _headers(tables, name, codes, start, end).select("doc_key")
+            for name in ("outbound_header", "inbound_header")
+        ],
+    )
+    return F.broadcast(keys) if tables.fits_broadcast(keys) else None
 
+
+def _direction_items(
+    tables: Tables,
+    header_name: str,
+    item_name: str,
+    label: str,
+    codes: list[str],
+    start: dt.date | None,
+    end: dt.date | None,
+    include_aux_only: bool,
+    product: str | None,
+    doc_key: str | None,
+    item_no: str | None,
+    collapse: bool = False,
+    documents: DataFrame | None = None,
+) -> DataFrame:
+    header = _headers(tables, header_name, codes, start, end)
     item_test = (F.col("subitem_no") == 0) & (F.col("qty") != 0)
     if include_aux_only:
         item_test = (F.col("subitem_no") == 0) & ((F.col("qty") != 0) | (F.col("aux_qty") != 0))
@@ -119,20 +157,14 @@ def _direction_items(
         item_test = item_test & (F.col("item_no").cast("string") == F.lit(str(item_no)))
     item_columns = ["doc_key", "item_no", "product", "qty", "aux_qty"]
     items = tables.table(item_name).where(item_test).select(*item_columns)
+    if documents is not None:
+        items = items.join(documents, "doc_key", "left_semi")
     if collapse:
         # Identical item rows become one row with a count, map-side before any shuffle, so a
         # document line repeated a great many times costs no more than any other line.
         items = items.groupBy(*item_columns).agg(F.count(F.lit(1)).alias("copies"))
-
-    move_types = tables.lookup(
-        "move_type",
-        tables.move_type.where(F.col("profile").isin(list(config.PRODUCTION_PROFILES))).select(
-            "move_type", "profile"
-        ),
-    )
     return (
         header.join(items, "doc_key")
-        .join(move_types, "move_type")
         .withColumn("direction", F.lit(label))
         .withColumn("branch", branch_expr(F.col("source_branch"), "target"))
         .drop("source_branch")
@@ -154,6 +186,7 @@ def movement_items(
     item_no: str | None = None,
     with_branch: bool = False,
     collapse: bool = False,
+    documents: DataFrame | None = None,
 ) -> DataFrame:
     """In-scope production items of one branch and period, inbound and outbound.
 
@@ -166,7 +199,8 @@ def movement_items(
     set; without it, the maintenance filter's own rule applies: ``'SAIDA'`` selects nothing and
     every other value keeps both sides. ``product``, ``doc_key`` and ``item_no`` narrow the
     source rows before anything is joined. With ``collapse`` identical rows come once, with
-    their number in ``copies``.
+    their number in ``copies``. ``documents`` (see ``few_documents``) spares the items of
+    other documents a shuffle.
     """
     codes = _branch_codes(branch, all_branches)
     start, end = _as_date(start), _as_date(end)
@@ -195,6 +229,7 @@ def movement_items(
             doc_key,
             item_no,
             collapse,
+            documents,
         ).select(*columns)
         # An unselected side is still planned, so the result keeps its schema; Spark prunes
         # the always-false filter before reading anything.
@@ -212,14 +247,21 @@ def item_scope(ledger: DataFrame) -> Column:
     )
 
 
-def ledger_item_totals(tables: Tables) -> DataFrame:
-    """Totals of live item-scope postings per posting group.
+def ledger_item_totals(tables: Tables, documents: DataFrame | None = None) -> DataFrame:
+    """Totals of live item-scope postings per posting group, of ``documents`` only if given.
 
     Groups are branch, target product, posting type, order, link key, document key, issue
     date and item text, each with trailing blanks removed. Each row's quantities are rounded
     to three decimals before summing. ``item_no`` is the group's item text read as an integer.
     """
     ledger = tables.ledger
+    ledger = ledger.where(item_scope(ledger))
+    if documents is not None:
+        # The document key is a grouping key, so leaving whole documents out changes no total.
+        wanted = documents.select(ci_key("doc_key").alias("wanted_ci"))
+        ledger = ledger.join(
+            F.broadcast(wanted), ci_key("doc_key") == F.col("wanted_ci"), "left_semi"
+        )
     keys = [
         "branch",
         "target_product",
@@ -231,8 +273,7 @@ def ledger_item_totals(tables: Tables) -> DataFrame:
         "item_text",
     ]
     totals = (
-        ledger.where(item_scope(ledger))
-        .select(*[rtrim(k).alias(k) for k in keys], round3("qty").alias("qty"), round3("aux_qty").alias("aux_qty"))
+        ledger.select(*[rtrim(k).alias(k) for k in keys], round3("qty").alias("qty"), round3("aux_qty").alias("aux_qty"))
         .groupBy(*keys)
         .agg(F.sum("qty").alias("qty"), F.sum("aux_qty").alias("aux_qty"))
     )
@@ -262,10 +303,30 @@ def _message(status: Column) -> Column:
     return out
 
 
-def classify_items(items: DataFrame, tables: Tables) -> DataFrame:
+def _matchable_groups(groups: DataFrame, tables: Tables) -> DataFrame:
+    """``groups`` without those under a blank document key that no source item can match.
+
+    Postings unrelated to any document share the blank key. '!' is above every blank key, and
+    with this bound the scan for items with a blank key skips nearly all row groups.
+    """
+    is_blank_key = F.col("doc_ci") == F.lit("")
+    blank_items = [
+        tables.table(name).where((F.col("doc_key") < F.lit("!")) & (ci_key("doc_key") == F.lit("")))
+        for name in ("inbound_item", "outbound_item")
+    ]
+    wanted = blank_items[0].select("item_no").union(blank_items[1].select("item_no")).distinct()
+    return groups.where(~is_blank_key).unionByName(
+        groups.where(is_blank_key).join(wanted, "item_no", "left_semi").select(*groups.columns)
+    )
+
+
+def classify_items(
+    items: DataFrame, tables: Tables, documents: DataFrame | None = None
+) -> DataFrame:
     """Join movement items to products, live target products and ledger groups; classify.
 
-    ``items`` has the ``movement_items`` columns (plus any pass-through columns).
+    ``items`` has the ``movement_items`` columns (plus any pass-through columns). With a
+    ``copies`` column each row stands for that many equal ones, and so does its result row.
     """
     products = tables.lookup(
         "product", tables.product.select("product").where(F.col("product").isNotNull())
@@ -273,7 +334,7 @@ def classify_items(items: DataFrame, tables: Tables) -> DataFrame:
     joined = items.join(products, "product", "left")
     joined = add_target_product(joined, tables, "product")
 
-    groups = ledger_item_totals(tables).select(
+    groups = ledger_item_totals(tables, documents).select(
         ci_key("doc_key").alias("doc_ci"),
         "item_no",
         F.col("target_product").alias("ledger_product"),
@@ -283,18 +344,8 @@ def classify_items(items: DataFrame, tables: Tables) -> DataFrame:
         F.lit(True).alias("has_group"),
     )
     joined = joined.withColumn("doc_ci", ci_key("doc_key"))
-    # Postings unrelated to any document share the blank document key. Of these groups only
-    # those go on that some item with a blank key can match; '!' is above every blank key, and
-    # with this bound the scan for such items skips nearly all row groups.
-    is_blank_key = F.col("doc_ci") == F.lit("")
-    blank_items = [
-        tables.table(name).where((F.col("doc_key") < F.lit("!")) & (ci_key("doc_key") == F.lit("")))
-        for name in ("inbound_item", "outbound_item")
-    ]
-    wanted = blank_items[0].select("item_no").union(blank_items[1].select("item_no")).distinct()
-    groups = groups.where(~is_blank_key).unionByName(
-        groups.where(is_blank_key).join(wanted, "item_no", "left_semi").select(*groups.columns)
-    )
+    if documents is None:
+        groups = _matchable_groups(groups, tables)
     joined = joined.join(groups, ["doc_ci", "item_no"], "left")
 
     # doc_ci depends on doc_key alone, so it leaves the groups unchanged; naming it lets the
@@ -314,10 +365,7 @@ def classify_items(items: DataFrame, tables: Tables) -> DataFrame:
             (dup > 1, "7"),
         ]
     )
-    out = joined.withColumn("status", status).withColumn("message", _message(F.col("status")))
-    if "copies" in items.columns:
-        out = expand_copies(out, "copies")
-    return out
+    return joined.withColumn("status", status).withColumn("message", _message(F.col("status")))
 
 
 # Largest number of copies a single array holds while collapsed rows are expanded again.
@@ -353,12 +401,16 @@ def reconcile_items(
     product: str | None = None,
     doc_key: str | None = None,
     item_no: str | None = None,
+    collapsed: bool = False,
 ) -> DataFrame:
     """Classify each in-scope production item of one branch and period (status 1 to 8).
 
     With ``all_branches`` every production item of the four branches is classified, with no
     date limit unless one is given, and ``branch`` and ``stock_date`` columns come first.
+    With ``collapsed`` equal source lines come once, with their number in ``copies``: reports
+    that only count or list distinct items need no more.
     """
+    documents = None if all_branches else few_documents(tables, branch, start, end)
     items = movement_items(
         tables,
         branch,
@@ -373,10 +425,11 @@ def reconcile_items(
         item_no=item_no,
         with_branch=True,
         collapse=True,
+        documents=documents,
     )
-    out = classify_items(items, tables)
     columns = (["branch", "stock_date"] if all_branches else []) + RECONCILE_COLUMNS
-    return out.select(*columns)
+    out = classify_items(items, tables, documents).select(*columns, "copies")
+    return out if collapsed else expand_copies(out, "copies")
 
 
 def item_error_worklist(reconciled: DataFrame) -> DataFrame:

@@ -27,18 +27,25 @@ def _branch_is(branch: str) -> Column:
     return F.col("branch").startswith(target) & text_eq("branch", target)
 
 
-def blocking_predicate(branch: str, start: str, end: str, marker: str = config.BLOCKING_MARKER) -> Column:
-    """Live, unreversed postings of one branch and issue period whose note is the marker."""
+def carries_blocking_marker(marker: str = config.BLOCKING_MARKER) -> Column:
+    """Live, unreversed postings of any branch and date whose note is the marker."""
     return (
         is_blank("reversed")
         & is_blank("deleted")
-        & _branch_is(branch)
-        & F.col("issue_date").between(F.lit(start), F.lit(end))
         & ~F.col("posting_type").contains(config.BLOCKING_EXEMPT_TYPE)
         & text_eq("note", marker)
     )
 
 
+def blocking_predicate(branch: str, start: str, end: str, marker: str = config.BLOCKING_MARKER) -> Column:
+    """Live, unreversed postings of one branch and issue period whose note is the marker."""
+    return (
+        _branch_is(branch)
+        & F.col("issue_date").between(F.lit(start), F.lit(end))
+        & carries_blocking_marker(marker)
+    )
+
+
 def blocking_movements(
     ledger: DataFrame, branch: str, start: str, end: str, marker: str = config.BLOCKING_MARKER
 ) -> DataFrame:
@@ -61,14 +68,21 @@ def soft_delete_movements(
     ).select(*ledger.columns)
 
 
+def is_closed_order() -> Column:
+    """Live non-maintenance orders of any branch and date that carry a close date."""
+    return (
+        (rtrim("target_product") != F.lit(config.MAINTENANCE_PRODUCT))
+        & is_filled("close_date")
+        & is_blank("deleted")
+    )
+
+
 def closed_order_predicate(branch: str, start: str, end: str, doc_prefix: str | None = None) -> Column:
     """Live non-maintenance orders of one branch and issue period that carry a close date."""
     pred = (
         _branch_is(branch)
-        & (rtrim("target_product") != F.lit(config.MAINTENANCE_PRODUCT))
         & F.col("issue_date").between(F.lit(start), F.lit(end))
-        & is_filled("close_date")
-        & is_blank("deleted")
+        & is_closed_order()
     )
     if doc_prefix:
         pred = pred & F.col("doc_key").startswith(doc_prefix)

@@ -167,10 +167,17 @@ def queue_daily_throughput(queue: DataFrame) -> DataFrame:
 
 
 def queue_resent_duplicates(queue: DataFrame) -> DataFrame:
-    """Payloads queued more than once, compared byte for byte, with their waiting copies."""
+    """Payloads queued more than once, with their waiting copies.
+
+    Payloads are equal when their SHA-256 digests and lengths are, which only equal bytes
+    bring about; so the payloads themselves are never sorted or shuffled.
+    """
     return (
         queue.where(F.col("payload").isNotNull())
-        .groupBy("payload")
+        .groupBy(
+            F.unhex(F.sha2("payload", 256)).alias("digest"),
+            F.octet_length("payload").alias("size"),
+        )
         .agg(
             F.min("record_no").alias("first_record_no"),
             F.count(F.lit(1)).alias("copies"),
@@ -181,7 +188,7 @@ def queue_resent_duplicates(queue: DataFrame) -> DataFrame:
             F.max("import_date").alias("last_import_date"),
         )
         .where(F.col("copies") >= 2)
-        .drop("payload")
+        .drop("digest", "size")
     )
 
 
@@ -216,6 +223,42 @@ def queue_document_trace(queue: DataFrame) -> DataFrame:
     )
 
 
+def queue_failure_reasons(queue: DataFrame) -> DataFrame:
+    """Failed messages per branch and response text, with the documents each reason holds up.
+
+    ``unresolved`` counts the documents whose latest message, of any reason, is not done.
+    Failures are reduced to one row per branch, reason and document before they meet the
+    documents' last status, so neither a frequent reason nor a crowded document fills a task.
+    """
+    failures = (
+        queue.where(rtrim("status") == config.QUEUE_ERROR)
+        .groupBy(
+            rtrim("branch").alias("branch"),
+            latin1_text("response").alias("reason"),
+            json_text_field(latin1_text("payload"), "chave").alias("doc_key"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("errors"),
+            F.min("import_date").alias("first_date"),
+            F.max("import_date").alias("last_date"),
+        )
+    )
+    last = queue_document_trace(queue).select(
+        "doc_key", rtrim("last_status").eqNullSafe(config.QUEUE_DONE).alias("resolved")
+    )
+    return (
+        failures.join(last, "doc_key", "left")
+        .groupBy("branch", "reason")
+        .agg(
+            F.sum("errors").alias("errors"),
+            F.count("doc_key").alias("documents"),
+            F.count(F.when(~F.col("resolved"), F.lit(1))).alias("unresolved"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+        )
+    )
+
+
 def queue_snapshot(queue: DataFrame) -> DataFrame:
     """The queue with readable text, trimmed codes and the import date as a date."""
     return queue.select(

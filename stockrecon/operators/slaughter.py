@@ -91,7 +91,15 @@ def slaughter_source_totals(
     header = header.select(
         "doc_key", "move_date", "doc_no", rtrim("branch").alias("source_branch")
     )
+    # Lines are summed map-side before the join, so repeated lines of one document cost one row.
+    # Where the documents are few enough to broadcast, other documents' lines go before that.
     items = tables.inbound_item.select("doc_key", "item_no", "subitem_no", "product", "qty")
+    wanted = header.select("doc_key")
+    if (start is not None or end is not None) and tables.fits_broadcast(wanted):
+        items = items.join(F.broadcast(wanted), "doc_key", "left_semi")
+    items = items.groupBy("doc_key", "item_no", "subitem_no", "product").agg(
+        F.sum("qty").alias("qty")
+    )
     sex = tables.lookup(
         "product_ref", tables.product_ref.select("product", "sex").where(F.col("product").isNotNull())
     )

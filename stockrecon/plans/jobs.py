@@ -16,7 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockrecon import config
-from stockrecon.functions import item_number, rtrim, ymd_date
+from stockrecon.functions import (
+    ci_key,
+    item_number,
+    json_text_field,
+    latin1_text,
+    rtrim,
+    ymd_date,
+)
 from stockrecon.operators import items as item_ops
 from stockrecon.operators import outbox, preflight, queue, slaughter
 from stockrecon.operators.analytics import ledger_scope
@@ -219,6 +226,107 @@ def preflight_check_job(
     return write_once(report, f"{root}/report")
 
 
+def blockers(tables: Tables) -> DataFrame:
+    """Every posting and closed order that blocks integration, of any branch and date, by the
+    normalised key of its document."""
+    postings = tables.ledger.where(preflight.carries_blocking_marker())
+    orders = tables.production_order.where(preflight.is_closed_order())
+    columns = [ci_key("doc_key").alias("doc_ci"), F.col("record_no")]
+    return postings.select(*columns, F.lit("blocking_movements").alias("check")).unionByName(
+        orders.select(*columns, F.lit("closed_production_orders").alias("check"))
+    )
+
+
+def integration_replay_job(
+    tables: Tables,
+    run_id: str,
+    user: str,
+    event_time: dt.datetime | None = None,
+    command: str = config.COMMAND_EXECUTE,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Reconcile all branches, then release replays for the documents that nothing blocks.
+
+    Returns one row per document with an item or slaughter error: its errors, what blocks it,
+    and whether it is ``ready``. The run's outbox gets a maintenance request per bad item and
+    an event per divergent slaughter document, of ready documents only; ``held`` lists the
+    others with each posting and order that holds them. Errors and blockers are written first,
+    so every later step decides on the same findings even if tasks or the run are repeated.
+    """
+    root = job_dir(tables.spark, "integration_replay", run_id, out_dir)
+    reconciled = item_ops.reconcile_items(tables, all_branches=True, collapsed=True)
+    bad_items = write_once(
+        reconciled.where(F.col("status") != config.STATUS_OK)
+        .groupBy("branch", "doc_key", "item_no")
+        .agg(F.min("stock_date").alias("start"), F.max("stock_date").alias("end")),
+        f"{root}/bad_items",
+    )
+    report = slaughter.reconcile_slaughter(tables, all_branches=True)
+    bad_legs = write_once(
+        report.where(F.col("verdict").isin(list(config.DIVERGENT_VERDICTS)))
+        .select("doc_key", "link_key", "leg_label")
+        .distinct(),
+        f"{root}/bad_legs",
+    )
+    found = write_once(blockers(tables), f"{root}/blockers")
+
+    leg = F.struct("link_key", "leg_label").alias("leg")
+    errors = (
+        bad_items.select("doc_key", "item_no")
+        .distinct()
+        .unionByName(bad_legs.select("doc_key", leg), allowMissingColumns=True)
+        .groupBy("doc_key")
+        .agg(F.count("item_no").alias("bad_items"), F.count("leg").alias("bad_legs"))
+        .withColumn("doc_ci", ci_key("doc_key"))
+    )
+    blocked = found.groupBy("doc_ci").agg(
+        F.count(F.when(F.col("check") == "blocking_movements", 1)).alias("blocking_postings"),
+        F.count(F.when(F.col("check") == "closed_production_orders", 1)).alias("closed_orders"),
+    )
+    waiting = (
+        tables.integration_queue.where(rtrim("status") == config.QUEUE_WAITING)
+        .groupBy(ci_key(json_text_field(latin1_text("payload"), "chave")).alias("doc_ci"))
+        .agg(F.count(F.lit(1)).alias("waiting_messages"))
+    )
+    counts = ["blocking_postings", "closed_orders", "waiting_messages"]
+    documents = write_once(
+        errors.join(blocked, "doc_ci", "left")
+        .join(waiting, "doc_ci", "left")
+        .select(
+            "doc_key",
+            "bad_items",
+            "bad_legs",
+            *[F.coalesce(c, F.lit(0)).alias(c) for c in counts],
+        )
+        .withColumn("ready", (F.col("blocking_postings") == 0) & (F.col("closed_orders") == 0)),
+        f"{root}/documents",
+    )
+
+    ready = documents.where("ready")
+    requests = bad_items.join(ready.select("doc_key"), "doc_key", "left_semi").select(
+        "branch",
+        F.col("start").alias("start_date"),
+        F.col("end").alias("end_date"),
+        F.lit(config.ACTION_INTEGRATE).alias("action"),
+        F.lit(config.ALL).alias("direction"),
+        F.lit(config.ALL).alias("product"),
+        "doc_key",
+        F.col("item_no").cast("string").alias("item_no"),
+        F.lit(command).alias("command"),
+    )
+    write_once(requests, f"{root}/outbox/requests")
+    worklist = slaughter.resend_worklist(tables, ready.where("bad_legs > 0"), user)
+    if event_time is None:
+        event_time = dt.datetime.now().replace(microsecond=0)
+    write_once(
+        slaughter.resend_events(worklist, config.OPERATION_INTEGRATE, event_time),
+        f"{root}/outbox/events",
+    )
+    held = documents.where("not ready").select("doc_key", ci_key("doc_key").alias("doc_ci"))
+    write_once(held.join(found, "doc_ci").drop("doc_ci"), f"{root}/held")
+    return documents
+
+
 SOURCE_SNAPSHOT_COLUMNS = [
     "direction",
     "doc_key",

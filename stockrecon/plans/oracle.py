@@ -47,6 +47,10 @@ VARIANTS = {
     "unmapped_products": ALL_BRANCHES,
     "ledger_posting_delay": ALL_BRANCHES,
     "integration_health_daily": ALL_BRANCHES,
+    "done_without_posting": ALL_BRANCHES,
+    "integration_replay_job": ALL_BRANCHES,
+    "maintenance_followup": ALL_BRANCHES,
+    "monthly_volume_balance": ALL_BRANCHES,
 }
 
 

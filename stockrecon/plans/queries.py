@@ -146,7 +146,8 @@ def reconcile_items_all_branches(spark: SparkSession, tables_dir: str) -> DataFr
 def item_error_worklist(
     spark: SparkSession, tables_dir: str, branch=D["branch"], start=D["start"], end=D["end"]
 ) -> DataFrame:
-    return item_ops.item_error_worklist(reconcile_items(spark, tables_dir, branch, start, end))
+    report = item_ops.reconcile_items(_tables(spark, tables_dir), branch, start, end, collapsed=True)
+    return item_ops.item_error_worklist(report)
 
 
 def maintenance_requests(
@@ -346,6 +347,19 @@ def maintenance_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outbox.maintenance_results(_tables(spark, tables_dir).table("maintenance_response"))
 
 
+def integration_replay_job(
+    spark: SparkSession,
+    tables_dir: str,
+    user=D["user"],
+    event_time=D["event_time"],
+    run_id: str | None = None,
+) -> DataFrame:
+    """Release replays for the documents that nothing blocks; hold the others with the reason."""
+    params = dict(user=user, event_time=event_time)
+    run_id = run_id or run_id_for("integration_replay_job", tables_dir, spark, **params)
+    return jobs.integration_replay_job(_tables(spark, tables_dir), run_id, **params)
+
+
 # Queue ---------------------------------------------------------------------------------
 
 
@@ -609,8 +623,13 @@ def ledger_snapshot_load(spark: SparkSession, tables_dir: str, run_id: str | Non
 # Whole-history reports ---------------------------------------------------------------
 
 
+def _all_items(tables: Tables) -> DataFrame:
+    return item_ops.reconcile_items(tables, all_branches=True, collapsed=True)
+
+
 def item_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.item_status_summary(reconcile_items_all_branches(spark, tables_dir))
+    tables = _tables(spark, tables_dir)
+    return analytics.item_status_summary(_all_items(tables))
 
 
 def slaughter_verdict_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -644,7 +663,7 @@ def ledger_posting_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
 def integration_health_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = _tables(spark, tables_dir)
     return analytics.integration_health_daily(
-        item_ops.reconcile_items(tables, all_branches=True),
+        _all_items(tables),
         slaughter.reconcile_slaughter(tables, all_branches=True),
         tables.integration_queue,
     )
@@ -653,10 +672,29 @@ def integration_health_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def divergent_documents_approx_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = _tables(spark, tables_dir)
     return analytics.divergent_documents_approx_count(
-        item_ops.reconcile_items(tables, all_branches=True),
+        _all_items(tables),
         slaughter.reconcile_slaughter(tables, all_branches=True),
     )
 
 
 def documents_without_queue_message(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.documents_without_queue_message(_tables(spark, tables_dir))
+
+
+def done_without_posting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = _tables(spark, tables_dir)
+    report = slaughter.reconcile_slaughter(tables, all_branches=True)
+    return analytics.done_without_posting(_all_items(tables), report, tables.integration_queue)
+
+
+def maintenance_followup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = _tables(spark, tables_dir)
+    return analytics.maintenance_followup(_all_items(tables), tables.maintenance_response)
+
+
+def monthly_volume_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.monthly_volume_balance(_tables(spark, tables_dir))
+
+
+def queue_failure_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return queue.queue_failure_reasons(_queue(spark, tables_dir))

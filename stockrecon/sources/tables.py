@@ -76,21 +76,21 @@ class Tables:
         Only lookups proven small are broadcast; anything larger is joined by shuffle.
         """
         if name not in self._small:
-            self._small[name] = self._measure_small(self.table(name))
+            self._small[name] = self.fits_broadcast(self.table(name))
         return self._small[name]
 
-    def _measure_small(self, df: DataFrame) -> bool:
+    def fits_broadcast(self, df: DataFrame) -> bool:
+        """Whether ``df`` is within the bounds of a broadcast, measured on its rows."""
         limit = self.max_broadcast_rows
-        if df.limit(limit + 1).count() > limit:
-            return False
         widths = [
             F.coalesce(F.octet_length(f.name), F.lit(0))
             if f.dataType.typeName() in ("string", "binary")
             else F.lit(8)
             for f in df.schema.fields
         ]
-        total = df.select(sum(widths[1:], widths[0]).alias("w")).agg(F.sum("w")).first()[0]
-        return (total or 0) <= self.max_broadcast_bytes
+        measured = df.limit(limit + 1).select(sum(widths[1:], widths[0]).cast("long").alias("w"))
+        rows, size = measured.agg(F.count(F.lit(1)), F.sum("w")).first()
+        return rows <= limit and (size or 0) <= self.max_broadcast_bytes
 
     def lookup(self, name: str, df: DataFrame | None = None) -> DataFrame:
         """``df`` (default: the table itself), marked for broadcast if the table is small."""

@@ -21,6 +21,7 @@ TABLES = [
     "ledger",
     "production_order",
     "integration_queue",
+    "maintenance_response",
 ]
 
 
