@@ -27,6 +27,16 @@ def _branch_is(branch: str) -> Column:
     return F.col("branch").startswith(target) & text_eq("branch", target)
 
 
+def _issued_between(start: str, end: str) -> Column:
+    """Issue date within the period as text, trailing blanks ignored.
+
+    '!' follows the blank, so the bound on the stored text keeps every padded last day and
+    still reaches the Parquet scan.
+    """
+    day = F.col("issue_date")
+    return (day >= F.lit(start)) & (day < F.lit(end + "!")) & (rtrim("issue_date") <= F.lit(end))
+
+
 def carries_blocking_marker(marker: str = config.BLOCKING_MARKER) -> Column:
     """Live, unreversed postings of any branch and date whose note is the marker."""
     return (
@@ -41,7 +51,7 @@ def blocking_predicate(branch: str, start: str, end: str, marker: str = config.B
     """Live, unreversed postings of one branch and issue period whose note is the marker."""
     return (
         _branch_is(branch)
-        & F.col("issue_date").between(F.lit(start), F.lit(end))
+        & _issued_between(start, end)
         & carries_blocking_marker(marker)
     )
 
@@ -81,7 +91,7 @@ def closed_order_predicate(branch: str, start: str, end: str, doc_prefix: str |
     """Live non-maintenance orders of one branch and issue period that carry a close date."""
     pred = (
         _branch_is(branch)
-        & F.col("issue_date").between(F.lit(start), F.lit(end))
+        & _issued_between(start, end)
         & is_closed_order()
     )
     if doc_prefix:

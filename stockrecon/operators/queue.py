@@ -193,11 +193,15 @@ def queue_resent_duplicates(queue: DataFrame) -> DataFrame:
 
 
 def queue_payload_lag(queue: DataFrame) -> DataFrame:
-    """Days between each message's document date (payload ``"data"``) and its import date."""
-    payload_day = json_text_field(latin1_text("payload"), "data")
+    """Days between each message's document date and its import date.
+
+    The document date is the payload's first ``"data"`` field that holds a valid date.
+    """
+    days = F.regexp_extract_all(latin1_text("payload"), F.lit('"data":"([0-9]{8})"'), F.lit(1))
+    dates = F.filter(F.transform(days, ymd_date), lambda day: day.isNotNull())
     rows = queue.select(
         "record_no",
-        F.when(payload_day.rlike(r"^[0-9]{8}$"), ymd_date(payload_day)).alias("payload_date"),
+        F.get(dates, F.lit(0)).alias("payload_date"),
         ymd_date("import_date").alias("import_date"),
     ).where(F.col("payload_date").isNotNull() & F.col("import_date").isNotNull())
     return rows.withColumn(

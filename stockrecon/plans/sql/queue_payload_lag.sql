@@ -1,15 +1,14 @@
 WITH ${queue},
 dated AS (
     SELECT record_no,
-           CASE WHEN regexp_matches(payload_text, '"data":"([^"]*)"')
-                THEN regexp_extract(payload_text, '"data":"([^"]*)"', 1) END AS payload_day,
+           list_filter(regexp_extract_all(payload_text, '"data":"([0-9]{8})"', 1),
+                       lambda d: try_strptime(d, '%Y%m%d') IS NOT NULL)[1] AS payload_day,
            rtrim(import_date) AS import_text
     FROM queue_text
 ),
 parsed AS (
     SELECT record_no,
-           CASE WHEN regexp_full_match(payload_day, '[0-9]{8}')
-                THEN CAST(try_strptime(payload_day, '%Y%m%d') AS DATE) END AS payload_date,
+           CAST(try_strptime(payload_day, '%Y%m%d') AS DATE) AS payload_date,
            CASE WHEN regexp_full_match(import_text, '[0-9]{8}')
                 THEN CAST(try_strptime(import_text, '%Y%m%d') AS DATE) END AS import_date
     FROM dated

@@ -92,6 +92,21 @@ def test_document_trace_and_payload_lag(spark):
     assert lag == {1: 2, 3: -1}
 
 
+def test_payload_lag_takes_the_first_field_with_a_valid_date(spark):
+    # Made-up payload: a date with dashes and an impossible day come before the valid one.
+    payload = b'{"data":"2025-03-08","data":"20250230","data":"20250309","data":"20250301"}'
+    rows = queue.queue_payload_lag(messages(spark, {"payload": payload})).collect()
+    assert [r["lag_days"] for r in rows] == [1]
+
+
+def test_checks_include_a_padded_last_day(spark):
+    postings = ledger(
+        spark, {"issue_date": "20250310  "}, {"issue_date": "20250311"}, {"issue_date": "20250309"}
+    )
+    found = preflight.blocking_movements(postings, "0102", "20250310", "20250310")
+    assert [r["record_no"] for r in found.collect()] == [1]
+
+
 def test_resent_duplicates_compare_whole_payloads(spark):
     q = messages(
         spark,
