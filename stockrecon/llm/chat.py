@@ -29,13 +29,14 @@ def render_conversations(
     ``PART_TURNS`` turn numbers, so none grows beyond what a task holds; parts count from 0.
 
     Turns are put in order of turn, role and text. Rows repeated in full count once. A null
-    turn comes before all others, a null role reads ``unknown``, a null text is empty, and the
-    turns without a conv_id are one conversation.
+    turn comes before all others, a null role reads ``unknown`` and a null text is empty. Nothing
+    tells which turns without a conv_id belong together, so each is a conversation of its own.
     """
     before_role, after_role = opening.split("{role}")
     role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
     parts = turns.select(
         F.col("conv_id"),
+        F.when(F.col("conv_id").isNull(), F.sha2(F.to_json(F.struct("turn", role, text)), 256)).alias("lone"),
         F.greatest(F.coalesce(F.floor(F.col("turn") / PART_TURNS), F.lit(0)), F.lit(0)).alias("part"),
         F.struct(F.col("turn").cast("long").alias("turn"), role.alias("role"), text.alias("text")).alias("row"),
     )
@@ -46,10 +47,11 @@ def render_conversations(
         return F.struct(digest.alias("last"), F.concat(state["all"], F.array(digest)).alias("all"))
 
     parts = staged(
-        parts.groupBy("conv_id", "part")
+        parts.groupBy("conv_id", "lone", "part")
         .agg(F.sort_array(F.collect_set("row")).alias("rows"))
         .select(
             "conv_id",
+            "lone",
             "part",
             F.size("rows").alias("n_turns"),
             F.aggregate("rows", start, roll)["all"].alias("beginnings"),
@@ -67,10 +69,10 @@ def render_conversations(
     )
 
     # A beginning is named by the parts before it and the rolling hash within its own part.
-    order = Window.partitionBy("conv_id").orderBy("part")
+    order = Window.partitionBy("conv_id", "lone").orderBy("part")
     whole_part = F.xxhash64("part", F.element_at("beginnings", -1))
     ends = parts.select(
-        "conv_id",
+        F.struct(F.col("conv_id").isNull().alias("unnamed"), "conv_id", "lone").alias("conversation"),
         "part",
         "beginnings",
         F.coalesce(
@@ -81,15 +83,16 @@ def render_conversations(
     key = ["part", "earlier", "digest"]
     full = (
         ends.where("is_last")
-        .select("conv_id", "part", "earlier", F.element_at("beginnings", -1).alias("digest"))
+        .select("conversation", "part", "earlier", F.element_at("beginnings", -1).alias("digest"))
         .groupBy(key)
-        .agg(F.min("conv_id").alias("conv_id"))
+        .agg(F.min("conversation").alias("kept"))
     )
     shorter = F.when(F.col("is_last"), F.size("beginnings") - 1).otherwise(F.size("beginnings"))
     beginnings = ends.select(
         "part", "earlier", F.explode(F.slice("beginnings", F.lit(1), shorter)).alias("digest")
     )
-    maximal = full.join(beginnings, key, "left_anti").select(F.col("conv_id").alias("kept_id"))
-    return parts.join(maximal, F.col("conv_id").eqNullSafe(F.col("kept_id")), "left_semi").select(
+    maximal = full.join(beginnings, key, "left_anti").select("kept.*").toDF("unnamed", "kept_id", "kept_lone")
+    same = F.col("conv_id").eqNullSafe(F.col("kept_id")) & F.col("lone").eqNullSafe(F.col("kept_lone"))
+    return parts.join(maximal, same, "left_semi").select(
         "conv_id", "part", "n_turns", "text"
     )

@@ -11,8 +11,9 @@ probability of about 2 in 100,000.
 Documents with equal shingle sets form a class, and only one of a class is searched.
 Documents that share an index key meet in the group of the key's smallest document, where
 full shingle sets are compared and a spanning forest of the links leaves the task, never all
-pairs. Groups of more than ``GROUP_ROWS`` documents are cut into blocks, and each pair of
-blocks is a task of its own.
+pairs. Groups of more than ``GROUP_ROWS`` documents are cut into blocks, and the smallest
+document visits each of them. Documents that it reaches are connected already. Only the others
+visit all blocks of their group in turn, so a group of near copies costs one pass over its texts.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockrecon.llm.components import connected_components
@@ -121,12 +122,12 @@ def spanning_links(
 ) -> list[tuple[int, int]]:
     """Links that connect all sets of at least ``percent`` % Jaccard similarity.
 
-    Walks each component from one set to those similar to it and not reached yet, comparing
-    with all of these at once.
+    Walks each component from its smallest id to the sets similar to it and not reached yet,
+    comparing with all of these at once. The component of the smallest id comes first.
     """
     codes = np.unique(hashes, return_inverse=True)[1]
     sizes, marked, found = np.diff(offsets), np.zeros(len(hashes) + 1, dtype=np.int32), []
-    rest = np.arange(len(ids))
+    rest = np.argsort(ids, kind="stable")
     while len(rest) > 1:
         queue, rest = [rest[0]], rest[1:]
         while queue and len(rest):
@@ -142,7 +143,12 @@ def spanning_links(
     return found
 
 
+_LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("linked", pa.bool_())])
+
+
 def _group_links(shingle: int, percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Links within one block; of a group with several, also what its pivot ``b`` doesn't reach."""
+
     def run(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
         sets, sizes = [], []
@@ -154,16 +160,70 @@ def _group_links(shingle: int, percent: int) -> Callable[[pa.Table], pa.Table]:
         ids = group["doc_id"].to_numpy()[sizes > 0]
         offsets = np.concatenate([[0], np.cumsum(sizes[sizes > 0])])
         links = spanning_links(ids, np.concatenate(sets), offsets, percent) if len(ids) else []
-        return pa.table(
-            {
-                "a": pa.array([a for a, _ in links], pa.int64()),
-                "b": pa.array([b for _, b in links], pa.int64()),
-            }
-        )
+        found = [(a, b, True) for a, b in links]
+        if group["n_blocks"][0].as_py() > 1:
+            pivot = group["pivot"][0].as_py()
+            reached = {pivot}
+            for a, b in links:
+                if a in reached:
+                    reached.add(b)
+            found += [(a, pivot, False) for a in set(ids.tolist()) - reached]
+        return pa.table({name: [row[k] for row in found] for k, name in enumerate(_LINKS.names)}, schema=_LINKS)
 
     return run
 
 
+def _block(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("class_id"), F.col(blocks)).cast("int")
+
+
+def _all_blocks(blocks: str) -> Column:
+    return F.sequence(F.lit(0), F.col(blocks) - 1)
+
+
+def _links(docs: DataFrame, members: DataFrame, compare: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """Links that connect the similar documents of each group (``pivot``, ``class_id``)."""
+
+    def compared(tasks: DataFrame) -> DataFrame:
+        tasks = tasks.withColumnRenamed("class_id", "doc_id")
+        return (
+            likely_in(docs, tasks)
+            .join(tasks, "doc_id")
+            .groupBy("pivot", "block", "visit")
+            .applyInArrow(compare, "a long, b long, linked boolean")
+        )
+
+    def crowded(rows: DataFrame, name: str, most: int) -> DataFrame:
+        """How many blocks the groups of over ``most`` rows need: few rows, cheap to join."""
+        sizes = rows.groupBy("pivot").agg(F.count("*").alias("n")).where(F.col("n") > most)
+        return staged(sizes.select("pivot", F.ceil(F.col("n") / GROUP_ROWS).cast("int").alias(name)), name)
+
+    blocks = crowded(members, "n_blocks", GROUP_ROWS)
+    members = members.join(blocks, "pivot", "left").withColumn("n_blocks", F.coalesce("n_blocks", F.lit(1)))
+    own = F.array(_block("n_blocks"))
+    is_pivot = F.col("class_id") == F.col("pivot")
+    first = members.select(
+        "pivot", "class_id", "n_blocks", F.lit(0).alias("visit"),
+        F.explode(F.when(is_pivot, _all_blocks("n_blocks")).otherwise(own)).alias("block"),
+    )
+    found = staged(compared(first), "group-links")
+    links = found.where("linked").select("a", "b")
+    apart = found.where("not linked").select(F.col("b").alias("pivot"), F.col("a").alias("class_id"))
+    if apart.isEmpty():
+        return links
+
+    visits = crowded(apart, "n_visits", 0)
+    hosts = members.join(visits, "pivot").select(
+        "pivot", "class_id", _block("n_blocks").alias("block"), F.explode(_all_blocks("n_visits")).alias("visit")
+    )
+    visitors = apart.join(visits, "pivot").join(blocks, "pivot").select(
+        "pivot", "class_id", F.explode(_all_blocks("n_blocks")).alias("block"), _block("n_visits").alias("visit")
+    )
+    # Both sides of a visit compare everything, so nothing is left to report as not reached.
+    second = hosts.union(visitors).distinct().withColumn("n_blocks", F.lit(1))
+    return links.union(compared(second).select("a", "b"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` % or more.
 
@@ -200,24 +260,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         "shared-keys",
     )
     members = staged(keys.join(shared, "key").select("pivot", "class_id").distinct(), "members")
-    blocks = members.groupBy("pivot").agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("n"))
-    own = F.pmod(F.xxhash64("class_id"), F.col("n")).cast("int")
-    tasks = members.join(blocks, "pivot").select(
-        F.col("class_id").alias("doc_id"),
-        "pivot",
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(0), F.col("n") - 1),
-                lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")),
-            )
-        ).alias("blocks"),
-    )
-    links = (
-        likely_in(docs, tasks)
-        .join(tasks, "doc_id")
-        .groupBy("pivot", "blocks")
-        .applyInArrow(_group_links(shingle, percent), "a long, b long")
-    )
+    links = _links(docs, members, _group_links(shingle, percent))
     components = connected_components(links)
     return (
         prints.join(classes.select(*same_set, "class_id"), same_set, "left")

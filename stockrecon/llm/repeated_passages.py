@@ -158,8 +158,18 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         .select("anchor")
     )
     common = staged(factors.join(shared, "anchor"), "common-factors")
-    owners = common.groupBy("anchor", "content").agg(F.min("doc_id").alias("owner"))
-    common = common.join(owners, ["anchor", "content"])
+    # Owners and windows found more than once are written before they are joined, so Spark can
+    # split the rows of a very common passage over several tasks.
+    owners = staged(
+        common.groupBy("anchor", "content")
+        .agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("latest"))
+        .where("owner < latest")
+        .drop("latest"),
+        "owners",
+    )
+    common = common.join(owners, ["anchor", "content"], "left").withColumn(
+        "owner", F.coalesce("owner", "doc_id")
+    )
     # Copies of a whole factor are settled; its first owner stands for all in the comparison
     # of single windows.
     whole = common.where("owner < doc_id").select("doc_id", "first", "last")
@@ -174,10 +184,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         "texts",
     )
     windows = staged(texts.mapInArrow(_windows, "doc_id long, window long, first int"), "windows")
-    earliest = (
+    earliest = staged(
         windows.groupBy("window")
         .agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
         .where("earliest < latest")
+        .drop("latest"),
+        "repeated-windows",
     )
     single = (
         windows.join(earliest, "window")

@@ -13,7 +13,7 @@ from stockrecon.llm import near_duplicates as near
 from stockrecon.llm.components import connected_components
 from stockrecon.llm.exact_duplicates import DigestIndex, exact_duplicates, text_digests
 from stockrecon.llm.repeated_passages import WINDOW, repeated_passages
-from tests.llm.corpus import WORD, documents, frame, sentence
+from tests.llm.corpus import WORD, changed, documents, frame, sentence
 
 
 def shingles(text, size):
@@ -51,6 +51,16 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, monkeypatch, siz
     assert all(r.n_shingles == sizes[r.doc_id] for r in found)
 
 
+def test_a_crowd_of_near_copies_is_found_whole_in_blocks(spark, monkeypatch):
+    """Variants of one text meet in one group, but some are too far from its smallest document."""
+    monkeypatch.setattr(near, "GROUP_ROWS", 7)
+    rng = random.Random(11)
+    base = sentence(rng, 120)
+    rows = [(k, changed(rng, base, 0.05 if k else 0.07)) for k in range(80)]
+    found = near.near_duplicates(frame(spark, rows), shingle=2).collect()
+    assert {r.doc_id: r.component_id for r in found} == smallest_reachable(rows, 2, 80)
+
+
 def test_spanning_links_connect_chains():
     sets = [np.arange(10, dtype=np.uint64) + k for k in range(4)]
     links = near.spanning_links(np.arange(4), np.concatenate(sets), np.arange(0, 50, 10), 80)

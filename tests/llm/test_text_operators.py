@@ -163,10 +163,12 @@ def test_chat_keeps_maximal_conversations(spark):
     rows += [(2, k, *turn) for k, turn in enumerate(full[:2])] + [(3, k, *turn) for k, turn in enumerate(full)]
     rows += [(4, 0, "user", "hello"), (4, 1, "assistant", "other"), (4, 1, "assistant", "other")]
     rows += [(5, k, "user", str(k)) for k in range(1200)] + [(6, k, "user", str(k)) for k in range(700)]
-    rows += [(None, None, None, None)]
+    rows += [(None, None, None, None), (None, 0, "user", "alone"), (None, 1, "user", "apart"), (None, 0, "user", "hello")]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     found = {(r.conv_id, r.part): r for r in render_conversations(turns).collect()}
     assert set(found) == {(1, 0), (4, 0), (5, 0), (5, 1), (5, 2), (None, 0)}
     assert found[4, 0].text == "<|im_start|>user\nhello<|im_end|>\n<|im_start|>assistant\nother<|im_end|>\n"
+    lone = [r.text for r in render_conversations(turns).collect() if r.conv_id is None]
+    assert sorted(text.split("\n")[1] for text in lone) == ["<|im_end|>", "alone<|im_end|>", "apart<|im_end|>"]
     assert sum(r.n_turns for (conv_id, _), r in found.items() if conv_id == 5) == 1200
     assert render_conversations(turns.limit(0)).count() == 0
