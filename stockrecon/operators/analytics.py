@@ -102,7 +102,8 @@ def orphan_ledger_postings(tables: Tables) -> DataFrame:
     """Live item-scope postings naming a document item that no source document has.
 
     Blank document keys never reach the anti join, so the postings unrelated to documents
-    do not crowd one task.
+    do not crowd one task. Repeated items are reduced by their stored key and then dealt anew
+    by the normalised one, which leaves Spark free to split the postings of a crowded item.
     """
     ledger = tables.ledger
     postings = ledger.where(item_scope(ledger) & is_filled("doc_key")).select(
@@ -120,8 +121,8 @@ def orphan_ledger_postings(tables: Tables) -> DataFrame:
         tables.inbound_item.select("doc_key", "item_no")
         .unionByName(tables.outbound_item.select("doc_key", "item_no"))
         .where(F.col("item_no").isNotNull())
-        .select(ci_key("doc_key").alias("doc_ci"), F.col("item_no").alias("item_key"))
         .distinct()
+        .select(ci_key("doc_key").alias("doc_ci"), F.col("item_no").alias("item_key"))
     )
     return postings.join(known, ["doc_ci", "item_key"], "left_anti").drop("doc_ci", "item_key")
 

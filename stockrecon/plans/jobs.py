@@ -345,29 +345,35 @@ SOURCE_SNAPSHOT_COLUMNS = [
 ]
 
 
-def source_snapshot(tables: Tables) -> tuple[DataFrame, DataFrame]:
+def counted_headers(headers: DataFrame) -> DataFrame:
+    """One row per document key with its number of headers and the columns of one of them."""
+    return headers.groupBy("doc_key").agg(
+        F.count(F.lit(1)).alias("headers"),
+        F.first(rtrim("branch")).alias("branch"),
+        F.first("stock_date").alias("stock_date"),
+        F.first("move_date").alias("move_date"),
+        F.first("doc_no").alias("doc_no"),
+        F.first("move_type").alias("move_type"),
+    )
+
+
+def source_snapshot(
+    tables: Tables, inbound: DataFrame, outbound: DataFrame
+) -> tuple[DataFrame, DataFrame]:
     """Checked source items and the quarantined ones, as (snapshot, quarantine).
 
     An item row is kept when its document has exactly one header in the same direction and
-    its item number is set. Headers are reduced to one row per document key with a count
-    (map-side combined), so the check and the header lookup take one shuffle.
+    its item number is set. ``inbound`` and ``outbound`` are the ``counted_headers`` of each
+    direction.
     """
     move_types = tables.lookup(
         "move_type", tables.move_type.select("move_type", "profile", "integrates")
     )
     kept, held = [], []
-    for header_name, item_name, label in (
-        ("inbound_header", "inbound_item", config.INBOUND),
-        ("outbound_header", "outbound_item", config.OUTBOUND),
+    for headers, item_name, label in (
+        (inbound, "inbound_item", config.INBOUND),
+        (outbound, "outbound_item", config.OUTBOUND),
     ):
-        headers = tables.table(header_name).groupBy("doc_key").agg(
-            F.count(F.lit(1)).alias("headers"),
-            F.first(rtrim("branch")).alias("branch"),
-            F.first("stock_date").alias("stock_date"),
-            F.first("move_date").alias("move_date"),
-            F.first("doc_no").alias("doc_no"),
-            F.first("move_type").alias("move_type"),
-        )
         rows = (
             tables.table(item_name)
             .join(headers, "doc_key", "left")
@@ -395,9 +401,17 @@ def source_snapshot(tables: Tables) -> tuple[DataFrame, DataFrame]:
 
 
 def source_snapshot_load(tables: Tables, run_id: str, out_dir: str | None = None) -> DataFrame:
-    """Write the checked item snapshot partitioned by stock date, and the quarantine beside it."""
+    """Write the checked item snapshot partitioned by stock date, and the quarantine beside it.
+
+    The counted headers are written first: they are counted once for both outputs, and Spark
+    can split the items of a crowded document, which it can't next to an aggregation.
+    """
     root = job_dir(tables.spark, "source_snapshot", run_id, out_dir)
-    snapshot, quarantine = source_snapshot(tables)
+    headers = [
+        write_once(counted_headers(tables.table(name)), f"{root}/{name}")
+        for name in ("inbound_header", "outbound_header")
+    ]
+    snapshot, quarantine = source_snapshot(tables, *headers)
     write_once(quarantine, f"{root}/quarantine")
     return write_once(snapshot, f"{root}/snapshot", partition_by=["stock_date"])
 
