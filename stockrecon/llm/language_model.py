@@ -1,13 +1,15 @@
-"""Log-probabilities of texts under a backoff n-gram model, run as an automaton.
-
-The histories of all kept n-grams are states. A word moves along an arc if the history and the
-word are a kept n-gram; if not, a failure arc drops the oldest word of the history at the cost
-of its backoff weight. One pass over a text carries the state and adds up the log-probabilities.
-
-Word counts cover the whole training corpus and are exact. Words with at least one in
-``FREQUENT`` of all tokens, of which there can be at most ``FREQUENT``, are sent to every task;
-the counts of rarer words are joined by key. N-grams are kept from one in ``KEPT`` of all
-tokens on, which bounds each order in the same way.
+"""Log-probabilities of texts under a backoff n-gram model.
+
+A word after a known history takes the probability of the n-gram that they form; if the model
+does not have it, the oldest word of the history is dropped at the cost of its backoff weight.
+Along a text these steps add up, so each n-gram gets one weight: what its own probability
+changes against backing off, and what backing off costs after it. A text's score is the sum of
+the weights of its words, pairs and triples, in whatever order they are looked up.
+
+Word counts cover the whole training corpus and are exact. Pairs and triples belong to the model
+from ``REPEATED`` occurrences on, whatever the size of the corpus. Words with at least one in
+``FREQUENT`` of all tokens and n-grams with one in ``FREQUENT_GRAMS``, whose number these shares
+bound, are sent to every task; rarer ones stay in tables and are joined by key.
 """
 
 from __future__ import annotations
@@ -22,12 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockrecon.llm.staging import staged
-from stockrecon.llm.wordhash import Words, words
+from stockrecon.llm.wordhash import Words, mix, words
 
 FREQUENT = 1 << 23
-KEPT = 1 << 16
+FREQUENT_GRAMS = 1 << 20
+REPEATED = 2
 DISCOUNT = 0.5
 FLUSH_TOKENS = 1 << 21
+FILTER_BITS = 1 << 26
 
 END = np.uint64(0xE0D)
 
@@ -38,30 +42,22 @@ def _tokens(part: Words) -> tuple[np.ndarray, np.ndarray]:
     return tokens, part.offsets + np.arange(len(part.offsets))
 
 
-def _counted(values: list[np.ndarray], name: str) -> pa.RecordBatch:
+def _counted(values: list[np.ndarray]) -> pa.RecordBatch:
     found, counts = np.unique(np.concatenate(values), return_counts=True)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(found.view(np.int64)), pa.array(counts.astype(np.int64))], [name, "count"]
-    )
+    return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["word", "count"])
 
 
-def _count(
-    batches: Iterator[pa.RecordBatch], name: str, select: Callable[[np.ndarray, np.ndarray], np.ndarray]
-) -> Iterator[pa.RecordBatch]:
-    """Counts of what ``select`` takes from the tokens, added up over some millions at a time."""
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of the tokens, added up over some millions at a time."""
     waiting: list[np.ndarray] = []
     for batch in batches:
         for part in words(batch.column("text"), lower=True):
-            waiting.append(select(*_tokens(part)))
+            waiting.append(_tokens(part)[0])
             if sum(map(len, waiting)) > FLUSH_TOKENS:
-                yield _counted(waiting, name)
+                yield _counted(waiting)
                 waiting = []
     if waiting:
-        yield _counted(waiting, name)
-
-
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _count(batches, "word", lambda tokens, _: tokens)
+        yield _counted(waiting)
 
 
 def _positions(table: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -72,100 +68,130 @@ def _positions(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(table[at] == values, at, -1)
 
 
-def _gram_counts(known: Broadcast, order: int):
-    """Counts of n-grams, as far as their words and shorter n-grams are kept."""
+def _joined(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hash of the n-gram that begins with ``first`` and ends with ``last``."""
+    return mix(first * np.uint64(0x9E3779B97F4A7C15) + last)
+
+
+def _row_of_token(offsets: np.ndarray) -> np.ndarray:
+    return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+
+
+def _filter(grams: DataFrame) -> np.ndarray:
+    """``FILTER_BITS`` bits that are set for all of ``grams`` and few others."""
+    slot = F.col("gram").bitwiseAND(F.lit(FILTER_BITS - 1))
+    rows = (
+        grams.select(slot.alias("slot"))
+        .groupBy(F.shiftright("slot", 6).alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits"))
+        .toArrow()
+    )
+    bits = np.zeros(FILTER_BITS // 64, dtype=np.uint64)
+    bits[rows["word"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+    return bits
+
+
+def _passes(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    slots = grams & np.uint64(FILTER_BITS - 1)
+    return (bits[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _counted_grams(firsts: list[np.ndarray], lasts: list[np.ndarray]) -> pa.RecordBatch:
+    first, last = np.concatenate(firsts), np.concatenate(lasts)
+    _, at, counts = np.unique(_joined(first, last), return_index=True, return_counts=True)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(first[at].view(np.int64)), pa.array(last[at].view(np.int64)), pa.array(counts)],
+        ["first", "last", "count"],
+    )
+
+
+def _gram_counts(repeated: Broadcast | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts of pairs of words or, given a filter of the repeated pairs, of triples.
+
+    A triple is written as its first and its last pair; it can only be repeated if both are.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, shorter = known.value
-
-        def select(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-            ids = _positions(vocabulary, tokens)
-            row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-            n = max(0, len(ids) - order + 1)
-            use = (row[:n] == row[order - 1 :]) if n else np.zeros(0, dtype=bool)
-            key = np.zeros(n, dtype=np.int64)
-            for k in range(order):
-                use = use & (ids[k : k + n] >= 0)
-                key = key * KEPT + ids[k : k + n]
-            key = key[use]
-            if order > 2:
-                key = key[(_positions(shorter, key // KEPT) >= 0) & (_positions(shorter, key % KEPT ** (order - 1)) >= 0)]
-            return key
-
-        return _count(batches, "gram", select)
+        firsts: list[np.ndarray] = []
+        lasts: list[np.ndarray] = []
+        for batch in batches:
+            for part in words(batch.column("text"), lower=True):
+                tokens, offsets = _tokens(part)
+                row = _row_of_token(offsets)
+                first, last, within = tokens[:-1], tokens[1:], row[:-1] == row[1:]
+                if repeated is not None:
+                    pairs = _joined(first, last)
+                    known = _passes(repeated.value, pairs)
+                    first, last, within = pairs[:-1], pairs[1:], (row[:-2] == row[2:]) & known[:-1] & known[1:]
+                firsts.append(first[within])
+                lasts.append(last[within])
+            if sum(map(len, firsts)) > FLUSH_TOKENS:
+                yield _counted_grams(firsts, lasts)
+                firsts, lasts = [], []
+        if firsts:
+            yield _counted_grams(firsts, lasts)
 
     return run
 
 
+def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds the hash of each n-gram."""
+    for batch in batches:
+        first, last = (batch.column(c).to_numpy().view(np.uint64) for c in ("first", "last"))
+        yield batch.append_column("gram", pa.array(_joined(first, last).view(np.int64)))
+
+
+def _repeated_grams(docs: DataFrame, repeated: Broadcast | None = None) -> DataFrame:
+    return (
+        docs.mapInArrow(_gram_counts(repeated), "first long, last long, count long")
+        .groupBy("first", "last")
+        .agg(F.sum("count").alias("count"))
+        .where(F.col("count") >= REPEATED)
+        .mapInArrow(_named, "first long, last long, count long, gram long")
+    )
+
+
 @dataclass(frozen=True)
 class BackoffModel:
-    """Frequent words with their counts, the automaton, and the counts of all words."""
+    """Frequent words with their counts, frequent n-grams with their weights, a filter of the
+    rarer n-grams, and the tables of all words and n-grams."""
 
     frequent: np.ndarray
     counts: np.ndarray
     tokens: int
     distinct: int
-    vocabulary: np.ndarray
-    arcs: dict[int, tuple[float, int]]
-    fail: list[int]
-    backoff: list[float]
+    grams: np.ndarray
+    weights: np.ndarray
+    rare_grams: np.ndarray
     all_counts: DataFrame | None = None
+    all_weights: DataFrame | None = None
 
     def log_unigram(self, counts: np.ndarray) -> np.ndarray:
         return np.log10((counts + 0.5) / (self.tokens + 0.5 * (self.distinct + 1)))
 
-    def gain(self, ids: list[int]) -> float:
-        """What the histories add to the sum of the words' own log-probabilities."""
-        total, state = 0.0, 0
-        arcs, fail, backoff = self.arcs, self.fail, self.backoff
-        for word in ids:
-            while state:
-                arc = arcs.get(state * KEPT + word) if word >= 0 else None
-                if arc:
-                    total += arc[0]
-                    state = arc[1]
-                    break
-                total += backoff[state]
-                state = fail[state]
-            else:
-                state = word + 1
-        return total
-
-
-def _automaton(
-    counts: np.ndarray, own: np.ndarray, bigrams: dict[int, int], trigrams: dict[int, int]
-) -> tuple[dict[int, tuple[float, int]], list[int], list[float]]:
-    """Arcs, failure arcs and backoff weights.
-
-    State 0 is the empty history, state ``w + 1`` the word ``w``, and the states after those
-    are pairs of words. ``own`` holds the words' own probabilities.
+
+def _weights(arcs: DataFrame) -> DataFrame:
+    """Weights of n-grams, in one or two rows each that add up.
+
+    ``arcs`` has each n-gram's history (``first``) with its count (``history_count``), its
+    probability ``p``, and that of its last word after the shorter history (``shorter``).
     """
-    words_kept = len(counts)
-    pairs = {key // KEPT for key in trigrams}
-    state = {key: words_kept + 1 + k for k, key in enumerate(sorted(pairs))}
-    fail = [0] * (words_kept + 1) + [key % KEPT + 1 for key in sorted(pairs)]
-    taken, shorter = np.zeros(len(fail)), np.zeros(len(fail))
-    arcs: dict[int, tuple[float, int]] = {}
-    after_one: dict[int, float] = {}
-    for key, count in bigrams.items():
-        first, word = divmod(key, KEPT)
-        after_one[key] = p = (count - DISCOUNT) / counts[first]
-        arcs[(first + 1) * KEPT + word] = (float(np.log10(p / own[word])), state.get(key, word + 1))
-        taken[first + 1] += p
-        shorter[first + 1] += own[word]
-    for key, count in trigrams.items():
-        pair, word = divmod(key, KEPT)
-        last = key % (KEPT * KEPT)
-        p = (count - DISCOUNT) / bigrams[pair]
-        arcs[state[pair] * KEPT + word] = (float(np.log10(p / own[word])), state.get(last, word + 1))
-        taken[state[pair]] += p
-        shorter[state[pair]] += after_one[last]
-    left = np.maximum(1 - taken, 1e-9) / np.maximum(1 - shorter, 1e-9)
-    return arcs, fail, [float(x) for x in np.log10(left)]
+    histories = arcs.groupBy("first").agg(
+        F.log10(
+            F.greatest(1 - F.sum("p"), F.lit(1e-9)) / F.greatest(1 - F.sum("shorter"), F.lit(1e-9))
+        ).alias("backoff"),
+        F.max("history_count").alias("history_count"),
+    )
+    own = arcs.join(histories.select("first", "backoff"), "first").select(
+        "gram", "count", (F.log10(F.col("p") / F.col("shorter")) - F.col("backoff")).alias("weight")
+    )
+    return own.unionByName(
+        histories.select(F.col("first").alias("gram"), F.col("history_count").alias("count"), F.col("backoff").alias("weight"))
+    )
 
 
 def train(docs: DataFrame) -> BackoffModel:
-    """Count the words and n-grams of ``text`` in all rows and build the automaton."""
+    """Count the words and n-grams of ``text`` in all rows and weigh them."""
     spark = docs.sparkSession
     docs = docs.select("text")
     counts = staged(
@@ -173,27 +199,46 @@ def train(docs: DataFrame) -> BackoffModel:
         "word-counts",
     )
     tokens, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    frequent = counts.where(F.col("count") * FREQUENT >= tokens).toPandas()
-    found, number = frequent["word"].to_numpy(dtype=np.int64).view(np.uint64), frequent["count"].to_numpy(dtype=np.int64)
+    frequent = counts.where(F.col("count") * FREQUENT >= tokens).toArrow()
+    found, number = frequent["word"].to_numpy().view(np.uint64), frequent["count"].to_numpy()
     order = np.argsort(found)
-    found, number = found[order], number[order]
-    kept = number * KEPT > tokens
-    grams: dict[int, dict[int, int]] = {}
-    shorter = np.zeros(0, dtype=np.int64)
-    for size in (2, 3):
-        known = spark.sparkContext.broadcast((found[kept], shorter))
-        rows = (
-            docs.mapInArrow(_gram_counts(known, size), "gram long, count long")
-            .groupBy("gram")
-            .agg(F.sum("count").alias("count"))
-            .where(F.col("count") * KEPT >= tokens)
-            .toPandas()
-        )
-        grams[size] = dict(zip(rows["gram"].tolist(), rows["count"].tolist(), strict=True))
-        shorter = np.sort(rows["gram"].to_numpy(dtype=np.int64))
-    own = (number[kept] + 0.5) / (tokens + 0.5 * (distinct + 1))
-    automaton = _automaton(number[kept], own, grams[2], grams[3])
-    return BackoffModel(found, number, tokens, distinct, found[kept], *automaton, all_counts=counts)
+
+    p = ((F.col("count") - DISCOUNT) / F.col("history_count")).alias("p")
+    columns = ["first", "gram", "count", "history_count", p, "shorter"]
+    own = (F.col("count") + 0.5) / (tokens + 0.5 * (distinct + 1))
+    pairs = staged(
+        _repeated_grams(docs)
+        .join(counts.select(F.col("word").alias("first"), F.col("count").alias("history_count")), "first")
+        .join(counts.select(F.col("word").alias("last"), own.alias("shorter")), "last")
+        .select(*columns),
+        "pairs",
+    )
+    triples = staged(
+        _repeated_grams(docs, spark.sparkContext.broadcast(_filter(pairs)))
+        .join(pairs.select(F.col("gram").alias("first"), F.col("count").alias("history_count")), "first")
+        .join(pairs.select(F.col("gram").alias("last"), F.col("p").alias("shorter")), "last")
+        .select(*columns),
+        "triples",
+    )
+    weights = staged(_weights(pairs.unionByName(triples)), "weights")
+    is_frequent = F.col("count") * FREQUENT_GRAMS >= tokens
+    sent = weights.where(is_frequent).select("gram", "weight").toArrow()
+    grams, at = np.unique(sent["gram"].to_numpy().view(np.uint64), return_inverse=True)
+    summed = np.bincount(at, sent["weight"].to_numpy(), len(grams))
+    rare = weights.where(~is_frequent).select("gram", "weight")
+    return BackoffModel(
+        found[order], number[order], tokens, distinct, grams, summed, _filter(rare), all_counts=counts, all_weights=rare
+    )
+
+
+def _grams(tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each token the word, pair and triple that end there, and which of them exist."""
+    row = _row_of_token(offsets)
+    grams, exist = np.zeros((len(tokens), 3), dtype=np.uint64), np.zeros((len(tokens), 3), dtype=bool)
+    grams[:, 0], exist[:, 0] = tokens, True
+    grams[1:, 1], exist[1:, 1] = _joined(tokens[:-1], tokens[1:]), row[:-1] == row[1:]
+    grams[2:, 2], exist[2:, 2] = _joined(grams[1:-1, 1], grams[2:, 1]), row[:-2] == row[2:]
+    return grams.ravel(), exist.ravel()
 
 
 def _score(model: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -206,7 +251,13 @@ def _score(model: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
                 at = _positions(lm.frequent, tokens)
                 known = at >= 0
                 logs = np.where(known, lm.log_unigram(lm.counts[at]) if len(lm.counts) else 0.0, 0.0)
-                ids = _positions(lm.vocabulary, tokens)
+                grams, exist = _grams(tokens, offsets)
+                weight_at = _positions(lm.grams, grams)
+                heavy = exist & (weight_at >= 0)
+                gains = np.zeros(len(grams))
+                gains[heavy] = lm.weights[weight_at[heavy]]
+                light = exist & ~heavy & _passes(lm.rare_grams, grams)
+                rare_grams = np.concatenate([[0], np.cumsum(light)])[3 * offsets].astype(np.int32)
                 rare = np.concatenate([[0], np.cumsum(~known)])[offsets].astype(np.int32)
                 rows = len(offsets) - 1
                 yield pa.RecordBatch.from_arrays(
@@ -216,10 +267,11 @@ def _score(model: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
                         pa.array(np.diff(offsets)),
                         pa.array(np.add.reduceat(known.astype(np.int64), offsets[:-1])),
                         pa.array(np.add.reduceat(logs, offsets[:-1])),
-                        pa.array([lm.gain(ids[a:b].tolist()) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]),
+                        pa.array(np.add.reduceat(gains, 3 * offsets[:-1])),
                         pa.ListArray.from_arrays(pa.array(rare), pa.array(tokens[~known].view(np.int64))),
+                        pa.ListArray.from_arrays(pa.array(rare_grams), pa.array(grams[light].view(np.int64))),
                     ],
-                    ["row", "doc_id", "n_tokens", "n_frequent", "frequent_score", "gain", "rare"],
+                    ["row", "doc_id", "n_tokens", "n_frequent", "frequent_score", "gain", "rare", "rare_grams"],
                 )
                 next_row += rows
 
@@ -237,12 +289,12 @@ def score_texts(docs: DataFrame, model: BackoffModel) -> DataFrame:
     a doc_id alike. A model trained on nothing gives all words the same probability.
     """
     spark = docs.sparkSession
-    sent = spark.sparkContext.broadcast(BackoffModel(**{**vars(model), "all_counts": None}))
+    sent = spark.sparkContext.broadcast(BackoffModel(**{**vars(model), "all_counts": None, "all_weights": None}))
     scored = staged(
         docs.select("doc_id", "text").mapInArrow(
             _score(sent),
             "row long, doc_id long, n_tokens long, n_frequent long, frequent_score double, "
-            "gain double, rare array<long>",
+            "gain double, rare array<long>, rare_grams array<long>",
         ),
         "scored",
     )
@@ -256,12 +308,18 @@ def score_texts(docs: DataFrame, model: BackoffModel) -> DataFrame:
             F.count("count").alias("n_rare"),
         )
     )
+    gains = (
+        scored.select("row", F.explode("rare_grams").alias("gram"))
+        .join(model.all_weights, "gram")
+        .groupBy("row")
+        .agg(F.sum("weight").alias("rare_gain"))
+    )
     base = F.col("frequent_score") + F.coalesce("rare_score", F.lit(0.0))
-    return scored.join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").join(gains, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
         base.alias("base_score"),
-        (base + F.col("gain")).alias("score"),
+        (base + F.col("gain") + F.coalesce("rare_gain", F.lit(0.0))).alias("score"),
     )

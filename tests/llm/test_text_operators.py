@@ -7,11 +7,12 @@ import gzip
 import math
 import random
 from collections import Counter, defaultdict
+from functools import cache
 
 import pytest
 from pyspark.sql import functions as F
 
-from stockrecon.llm import decontamination
+from stockrecon.llm import decontamination, language_model
 from stockrecon.llm.chat import render_conversations
 from stockrecon.llm.language_model import score_texts, train
 from stockrecon.llm.languages import identify_languages, learn_languages
@@ -123,6 +124,44 @@ def test_histories_raise_the_score_of_usual_phrases(spark):
     assert found[2].score < found[1].score
 
 
+def backoff_score(texts, probe):
+    """The score of ``probe`` by a plain walk through a model of all that ``texts`` repeat."""
+    counts = [Counter(tuple(t[i : i + n]) for t in texts for i in range(len(t) - n + 1)) for n in (1, 2, 3)]
+    total = sum(counts[0].values()) + 0.5 * (len(counts[0]) + 1)
+    follow = defaultdict(list)
+    for grams in counts[1:]:
+        for gram, count in grams.items():
+            if count >= 2:
+                follow[gram[:-1]].append(gram[-1])
+
+    def probability(history, word):
+        if not history:
+            return (counts[0][(word,)] + 0.5) / total
+        if word in follow[history]:
+            return (counts[len(history)][(*history, word)] - 0.5) / counts[len(history) - 1][history]
+        return backoff(history) * probability(history[1:], word)
+
+    @cache
+    def backoff(history):
+        taken = sum(probability(history, word) for word in follow[history])
+        return max(1 - taken, 1e-9) / max(1 - sum(probability(history[1:], word) for word in follow[history]), 1e-9)
+
+    return sum(math.log10(probability(tuple(probe[max(0, i - 2) : i]), word)) for i, word in enumerate(probe))
+
+
+@pytest.mark.parametrize("frequent", [1 << 20, 50])
+def test_repeated_phrases_count_in_a_corpus_of_any_size(spark, monkeypatch, frequent):
+    monkeypatch.setattr(language_model, "FREQUENT_GRAMS", frequent)  # a small value leaves more to the join
+    rng = random.Random(3)
+    texts = [sentence(rng, 40) for _ in range(30)] + ["solo " * 50_000] * 3
+    texts += [f"{sentence(rng, 9)} quite seldom seen {sentence(rng, 9)}" for _ in range(2)]
+    probes = ["quite seldom seen", "seldom seen solo solo", *texts[:9], ""]
+    found = {r.doc_id: r.score for r in score_texts(frame(spark, list(enumerate(probes))), train(frame(spark, list(enumerate(texts))))).collect()}
+    split = [[*text.split(), "\n"] for text in texts]
+    for k, probe in enumerate(probes):
+        assert math.isclose(found[k], backoff_score(split, [*probe.split(), "\n"]), abs_tol=1e-6)
+
+
 def test_languages(spark):
     # Made-up words of three invented languages.
     rng = random.Random(4)
