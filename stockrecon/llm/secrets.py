@@ -2,20 +2,24 @@
 
 Each text is scanned for three kinds of secrets. Its URL escapes, Unicode escapes, base64 runs
 and gzip or zlib data are then decoded, each decoded layer is scanned the same way, and so on
-until nothing new appears; a layer seen before at the same place is not entered again. A secret found in a
-decoded layer is reported where its encoded form lies in the original text.
+until nothing new appears; a layer seen before at the same place is not entered again. A secret
+found in a decoded layer is reported at the characters of the original text that encode it; in
+compressed data these are the whole compressed stream.
+
+Layers hold one character per decoded byte. All that the scan looks for is ASCII, so it needs no
+valid encoding, and damaged or binary neighbours hide nothing.
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
-from urllib.parse import unquote_to_bytes
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,12 +32,19 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 
 URL_ESCAPED = re.compile(r"[^\s%]*(?:%[0-9A-Fa-f]{2}[^\s%]*)+")
+URL_ESCAPE = re.compile(r"%([0-9A-Fa-f]{2})")
 UNICODE_ESCAPED = re.compile(r"[^\s\\]*(?:\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})[^\s\\]*)+")
 UNICODE_ESCAPE = re.compile(r"\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-INFLATED_BYTES = 1 << 26
+BASE64_CHARACTER = re.compile(r"[A-Za-z0-9+/_-]")
+STANDARD = str.maketrans("-_", "+/", " \t\r\n=")
+COMPRESSED = re.compile("\x1f\x8b\x08|x[\x01\x5e\x9c\xda]")
+READ_BYTES = 1 << 16
+PIECE_BYTES = 1 << 24
+OVERLAP_BYTES = 1 << 22
 
 Span = tuple[int, int, int]
+Place = Callable[[int, int], tuple[int, int]]
 
 
 def scan(text: str) -> list[Span]:
@@ -44,56 +55,112 @@ def scan(text: str) -> list[Span]:
     return found + [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
 
 
-def _inflate(data: bytes) -> bytes:
-    if data[:2] == b"\x1f\x8b" or (len(data) > 2 and data[0] == 0x78 and (data[0] * 256 + data[1]) % 31 == 0):
-        try:
-            return zlib.decompressobj(wbits=47).decompress(data, INFLATED_BYTES)
-        except zlib.error:
-            pass
-    return data
-
-
-def _from_base64(run: str) -> str | None:
-    body = run.rstrip("=").translate({ord("-"): "+", ord("_"): "/"})
-    try:
-        data = _inflate(base64.b64decode(body[: len(body) - (len(body) % 4 == 1)] + "=" * (-len(body) % 4)))
-        text = data.decode()
-    except (binascii.Error, UnicodeDecodeError):
-        return None
-    return text if text.replace("\n", "").replace("\t", "").replace("\r", "").isprintable() else None
-
-
-def _from_unicode(run: str) -> str:
-    return UNICODE_ESCAPE.sub(lambda m: chr(int(m[1] or m[2], 16)), run)
-
-
-def layers(text: str) -> Iterator[tuple[int, int, str]]:
-    """Decoded pieces of ``text`` and where their encoded forms start and end."""
+@dataclass(frozen=True)
+class Layer:
+    """A decoded text; ``place`` gives the start and end in the original of a part of it."""
+
+    text: str
+    place: Place
+
+
+def _unescaped(layer: Layer, run: re.Match, escape: re.Pattern) -> Layer:
+    stays = np.ones(len(run[0]) + 1, dtype=bool)
+    for m in escape.finditer(run[0]):
+        stays[m.start() + 1 : m.end()] = False
+    at = np.flatnonzero(stays) + run.start()
+    text = escape.sub(lambda m: chr(int(m[m.lastindex], 16)), run[0])
+    return Layer(text, lambda start, end: layer.place(int(at[start]), int(at[end])))
+
+
+def _from_base64(layer: Layer, run: re.Match) -> Iterator[Layer]:
+    body = run[0].translate(STANDARD)
+    at: range | list[int] = range(run.start(), run.end())
+    if "\n" in run[0]:
+        at = [m.start() for m in BASE64_CHARACTER.finditer(layer.text, run.start(), run.end())]
+
+    def place(shift: int) -> Place:
+        def found(start: int, end: int) -> tuple[int, int]:
+            last = shift + (8 * end - 1) // 6
+            # Padding belongs to the last byte.
+            return layer.place(at[shift + 8 * start // 6], run.end() if last == len(body) - 1 else at[last] + 1)
+
+        return found
+
+    for shift in range(1):
+        part = body[shift:]
+        part = part[: len(part) - (len(part) % 4 == 1)]
+        text = base64.b64decode(part + "=" * (-len(part) % 4)).decode("latin-1")
+        if COMPRESSED.match(text) or text.translate({9: " ", 10: " ", 13: " "}).isprintable():
+            yield Layer(text, place(shift))
+
+
+def _inflated(data: memoryview) -> Iterator[tuple[bytes, int, bool]]:
+    """Inflated pieces of all members, how far ``data`` is read, and whether a member ends there."""
+    at = 0
+    if data:
+        member = zlib.decompressobj(wbits=47)
+        while not member.eof and at < len(data):
+            chunk = data[at : at + READ_BYTES]
+            try:
+                piece = member.decompress(chunk, PIECE_BYTES)
+                at += len(chunk) - len(member.unconsumed_tail) - len(member.unused_data)
+                if at == len(data) and not member.eof:
+                    piece += member.flush()
+            except zlib.error:
+                return
+            yield piece, at, member.eof
+
+
+def _decompressed(layer: Layer) -> Iterator[Layer]:
+    """Compressed data that begins anywhere in the layer, in pieces that overlap."""
+    header, data = COMPRESSED.match(layer.text), memoryview(b"")
+    if header:
+        data = memoryview(layer.text.encode("latin-1", errors="replace"))
+    while header:
+        start, size, complete = header.start(), 0, 0
+        for _, size, ends in _inflated(data[start:]):
+            complete = size if ends else complete
+        if size:
+            place = layer.place(start, start + (complete or size))
+            waiting = bytearray()
+            for piece, _, _ in _inflated(data[start:]):
+                waiting += piece
+                if len(waiting) >= PIECE_BYTES:
+                    yield Layer(waiting.decode("latin-1"), lambda *_, place=place: place)
+                    del waiting[:-OVERLAP_BYTES]
+            yield Layer(waiting.decode("latin-1"), lambda *_, place=place: place)
+        header = None
+
+
+def layers(layer: Layer) -> Iterator[Layer]:
+    """What the encoded parts of ``layer`` decode to."""
+    text = layer.text
     if "%" in text:
         for m in URL_ESCAPED.finditer(text):
-            yield m.start(), m.end(), _inflate(unquote_to_bytes(m[0])).decode(errors="replace")
+            yield _unescaped(layer, m, URL_ESCAPE)
     if "\\u" in text or "\\x" in text:
         for m in UNICODE_ESCAPED.finditer(text):
-            yield m.start(), m.end(), _from_unicode(m[0])
+            yield _unescaped(layer, m, UNICODE_ESCAPE)
     for m in BASE64.finditer(text):
-        decoded = _from_base64(m[0])
-        if decoded:
-            yield m.start(), m.end(), decoded
+        yield from _from_base64(layer, m)
+    yield from _decompressed(layer)
 
 
 def secrets(text: str) -> tuple[list[Span], list[Span]]:
     """Secrets written plainly, and all secrets with those of decoded layers, in order."""
     plain = sorted(scan(text))
-    found, seen = set(plain), {(0, len(text), text)}
-    work = list(layers(text))
+    found, seen = set(plain), set()
+    work = [layers(Layer(text, lambda start, end: (start, end)))]
     while work:
-        start, end, layer = work.pop()
-        if (start, end, layer) in seen:
-            continue
-        seen.add((start, end, layer))
-        found.update((start, kind, end) for _, kind, _ in scan(layer))
-        # Everything below this layer is reported at the same place of the original.
-        work += [(start, end, deeper) for _, _, deeper in layers(layer)]
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+        elif layer.text and (key := (layer.place(0, len(layer.text)), len(layer.text), hash(layer.text))) not in seen:
+            seen.add(key)
+            for start, kind, end in scan(layer.text):
+                start, end = layer.place(start, end)
+                found.add((start, kind, end))
+            work.append(layers(layer))
     return plain, sorted(found)
 
 
@@ -135,8 +202,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     ``spans`` (those of decoded layers too, as kind:start:end in code points) and
     ``n_decoded`` (how many of them only decoding shows).
 
-    A null text counts as empty and has no secrets. Compressed data is read up to 64 MB
-    inflated. Rows are judged one by one, repeated or without a doc_id alike.
+    A null text counts as empty and has no secrets. Compressed data is read to its end, piece
+    by piece. Rows are judged one by one, repeated or without a doc_id alike.
     """
     schema = (
         "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, "

@@ -6,6 +6,7 @@ import base64
 import gzip
 import math
 import random
+import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
@@ -13,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockrecon.llm import decontamination, language_model
+from stockrecon.llm import secrets as secret_scan
 from stockrecon.llm.chat import render_conversations
 from stockrecon.llm.language_model import score_texts, train
 from stockrecon.llm.languages import identify_languages, learn_languages
@@ -51,6 +53,14 @@ def test_secrets_in_encoded_text_are_mapped_to_the_original(hide):
     assert len(found) == 2 and all(part.rstrip("=") == hide(KEY).rstrip("=") or part == hide(KEY) for part in found)
 
 
+def test_each_decoded_secret_has_its_own_place():
+    address = f"http://host/?a=%20&k={KEY}&z"
+    assert secrets(address)[0] == secrets(address)[1]
+    hidden = base64.b64encode(f"{KEY} {KEY} ".encode()).decode()
+    first, second = secrets(hidden)[1]
+    assert first[2] <= second[0] + 1 and second[2] < len(hidden)
+
+
 def test_secret_scan_returns_every_row(spark):
     found = find_secrets(frame(spark, odd_documents())).collect()
     assert len(found) == len(odd_documents()) and all(r.spans == "" for r in found)
