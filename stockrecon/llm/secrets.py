@@ -89,9 +89,7 @@ def _from_base64(layer: Layer, run: re.Match) -> Iterator[Layer]:
     for shift in range(1):
         part = body[shift:]
         part = part[: len(part) - (len(part) % 4 == 1)]
-        text = base64.b64decode(part + "=" * (-len(part) % 4)).decode("latin-1")
-        if COMPRESSED.match(text) or text.translate({9: " ", 10: " ", 13: " "}).isprintable():
-            yield Layer(text, place(shift))
+        yield Layer(base64.b64decode(part + "=" * (-len(part) % 4)).decode("latin-1"), place(shift))
 
 
 def _inflated(data: memoryview) -> Iterator[tuple[bytes, int, bool]]:

@@ -61,6 +61,12 @@ def test_each_decoded_secret_has_its_own_place():
     assert first[2] <= second[0] + 1 and second[2] < len(hidden)
 
 
+@pytest.mark.parametrize("around", ["\ufeff{}", "{}\xa0", "{}\f", "\u200b{}"])
+def test_odd_characters_do_not_hide_a_decoded_secret(around):
+    assert [kind for _, kind, _ in secrets(base64.b64encode(around.format(KEY).encode()).decode())[1]] == [1]
+    assert [kind for _, kind, _ in secrets(base64.b64encode(b"\xff" + KEY.encode()).decode())[1]] == [1]
+
+
 def test_secret_scan_returns_every_row(spark):
     found = find_secrets(frame(spark, odd_documents())).collect()
     assert len(found) == len(odd_documents()) and all(r.spans == "" for r in found)
