@@ -73,6 +73,11 @@ def _unescaped(layer: Layer, run: re.Match, escape: re.Pattern) -> Layer:
 
 
 def _from_base64(layer: Layer, run: re.Match) -> Iterator[Layer]:
+    """The run decoded from each of its first four characters on.
+
+    Letters, digits, '/', '-' and '_' before the encoded data, as in a URL, belong to the run
+    too. Groups have four characters, so one of the four readings meets the data's own groups.
+    """
     body = run[0].translate(STANDARD)
     at: range | list[int] = range(run.start(), run.end())
     if "\n" in run[0]:
@@ -86,7 +91,7 @@ def _from_base64(layer: Layer, run: re.Match) -> Iterator[Layer]:
 
         return found
 
-    for shift in range(1):
+    for shift in range(4):
         part = body[shift:]
         part = part[: len(part) - (len(part) % 4 == 1)]
         yield Layer(base64.b64decode(part + "=" * (-len(part) % 4)).decode("latin-1"), place(shift))

@@ -67,6 +67,13 @@ def test_odd_characters_do_not_hide_a_decoded_secret(around):
     assert [kind for _, kind, _ in secrets(base64.b64encode(b"\xff" + KEY.encode()).decode())[1]] == [1]
 
 
+@pytest.mark.parametrize("path", ["v1/config/", "v1/configs/", "a-path_to/it/", "some/more/of/them/"])
+def test_base64_is_found_at_the_end_of_a_path(path):
+    hidden = base64.b64encode(KEY.encode()).decode()
+    text = f"host.com/{path}{hidden} end"
+    assert [text[a:b] for a, _, b in secrets(text)[1]] == [hidden]
+
+
 def test_secret_scan_returns_every_row(spark):
     found = find_secrets(frame(spark, odd_documents())).collect()
     assert len(found) == len(odd_documents()) and all(r.spans == "" for r in found)
