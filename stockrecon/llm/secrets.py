@@ -35,7 +35,8 @@ URL_ESCAPED = re.compile(r"[^\s%]*(?:%[0-9A-Fa-f]{2}[^\s%]*)+")
 URL_ESCAPE = re.compile(r"%([0-9A-Fa-f]{2})")
 UNICODE_ESCAPED = re.compile(r"[^\s\\]*(?:\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})[^\s\\]*)+")
 UNICODE_ESCAPE = re.compile(r"\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# Lines that follow each other are one run: encoders wrap their output.
+BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]+)*={0,2}")
 BASE64_CHARACTER = re.compile(r"[A-Za-z0-9+/_-]")
 STANDARD = str.maketrans("-_", "+/", " \t\r\n=")
 COMPRESSED = re.compile("\x1f\x8b\x08|x[\x01\x5e\x9c\xda]")

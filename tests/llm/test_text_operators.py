@@ -74,6 +74,14 @@ def test_base64_is_found_at_the_end_of_a_path(path):
     assert [text[a:b] for a, _, b in secrets(text)[1]] == [hidden]
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n", "\n  "])
+def test_base64_is_read_across_line_ends(end):
+    for hidden in (f"{'-' * 50}{KEY}{'-' * 70}".encode(), gzip.compress(f'{sentence(random.Random(1), 60)} {KEY}'.encode())):
+        text = "see:\n" + base64.encodebytes(hidden).decode().replace("\n", end)
+        (start, kind, stop), = secrets(text)[1]
+        assert kind == 1 and end in text[start:stop]
+
+
 def test_secret_scan_returns_every_row(spark):
     found = find_secrets(frame(spark, odd_documents())).collect()
     assert len(found) == len(odd_documents()) and all(r.spans == "" for r in found)
