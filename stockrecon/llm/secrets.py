@@ -117,7 +117,7 @@ def _inflated(data: memoryview) -> Iterator[tuple[bytes, int, bool]]:
 
 def _decompressed(layer: Layer) -> Iterator[Layer]:
     """Compressed data that begins anywhere in the layer, in pieces that overlap."""
-    header, data = COMPRESSED.match(layer.text), memoryview(b"")
+    header, data = COMPRESSED.search(layer.text), memoryview(b"")
     if header:
         data = memoryview(layer.text.encode("latin-1", errors="replace"))
     while header:
@@ -133,7 +133,7 @@ def _decompressed(layer: Layer) -> Iterator[Layer]:
                     yield Layer(waiting.decode("latin-1"), lambda *_, place=place: place)
                     del waiting[:-OVERLAP_BYTES]
             yield Layer(waiting.decode("latin-1"), lambda *_, place=place: place)
-        header = None
+        header = COMPRESSED.search(layer.text, start + (complete or 1))
 
 
 def layers(layer: Layer) -> Iterator[Layer]:

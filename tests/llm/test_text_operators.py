@@ -82,6 +82,14 @@ def test_base64_is_read_across_line_ends(end):
         assert kind == 1 and end in text[start:stop]
 
 
+@pytest.mark.parametrize("pack", [gzip.compress, zlib.compress])
+@pytest.mark.parametrize("escape", ["%{:02x}", "\\x{:02x}", "\\u{:04x}"])
+def test_compressed_data_is_found_behind_a_name(pack, escape):
+    hidden = "".join(map(escape.format, pack(KEY.encode())))
+    text = f"blob={hidden} end"
+    assert [text[a:b] for a, _, b in secrets(text)[1]] == [hidden]
+
+
 def test_secret_scan_returns_every_row(spark):
     found = find_secrets(frame(spark, odd_documents())).collect()
     assert len(found) == len(odd_documents()) and all(r.spans == "" for r in found)
