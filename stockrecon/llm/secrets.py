@@ -101,7 +101,7 @@ def _from_base64(layer: Layer, run: re.Match) -> Iterator[Layer]:
 def _inflated(data: memoryview) -> Iterator[tuple[bytes, int, bool]]:
     """Inflated pieces of all members, how far ``data`` is read, and whether a member ends there."""
     at = 0
-    if data:
+    while at < len(data):
         member = zlib.decompressobj(wbits=47)
         while not member.eof and at < len(data):
             chunk = data[at : at + READ_BYTES]

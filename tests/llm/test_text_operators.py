@@ -90,6 +90,16 @@ def test_compressed_data_is_found_behind_a_name(pack, escape):
     assert [text[a:b] for a, _, b in secrets(text)[1]] == [hidden]
 
 
+def test_compressed_data_is_read_to_its_end(monkeypatch):
+    monkeypatch.setattr(secret_scan, "PIECE_BYTES", 1000)  # small values need many pieces
+    monkeypatch.setattr(secret_scan, "OVERLAP_BYTES", 100)
+    for before in range(960, 1010, 7):
+        member = gzip.compress(b" " * before + KEY.encode() + b" " * 5000)
+        for data in (member, gzip.compress(b"nothing here") + member):
+            hidden = base64.b64encode(data).decode()
+            assert secrets(hidden)[1] == [(0, 1, len(hidden))]
+
+
 def test_secret_scan_returns_every_row(spark):
     found = find_secrets(frame(spark, odd_documents())).collect()
     assert len(found) == len(odd_documents()) and all(r.spans == "" for r in found)
