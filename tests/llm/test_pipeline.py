@@ -43,5 +43,22 @@ def test_stages(spark, tmp_path):
     assert mixed.columns == columns and mixed.count() > 0
 
 
+def test_rows_without_an_id_of_their_own_are_judged_by_their_texts(spark, tmp_path):
+    rng = random.Random(4)
+    a, b, c, item = (sentence(rng, 60) for _ in range(4))
+    rows = [(1, a), (2, a), (2, b), (None, a), (None, c), (None, f"{c} end"), (None, item), (3, item), (3, "other")]
+    folder = write_tables(spark, tmp_path, rows, [], [(1, item)])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+
+    def left(stage):
+        return sorted(((r.doc_id, r.text) for r in stage(spark, docs, folder).collect()), key=str)
+
+    copies = [(2, a), (None, a), (None, item)]
+    assert left(corpus_pipeline.drop_exact_duplicates) == sorted((r for r in rows if r not in copies), key=str)
+    near = left(corpus_pipeline.drop_near_duplicates)
+    assert len(near) == 5 and {(1, a), (2, b), (3, item), (3, "other")} < set(near)
+    assert left(corpus_pipeline.drop_contaminated) == sorted((r for r in rows if r[1] != item), key=str)
+
+
 def test_run_on_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], [])).count() == 0
