@@ -12,6 +12,7 @@ from stockrecon.llm.language_model import score_texts, train
 from stockrecon.llm.languages import identify_languages, learn_languages
 from stockrecon.llm.mixture import mixture
 from stockrecon.llm.near_duplicates import near_duplicates
+from stockrecon.llm.repeated_bytes import repeated_bytes
 from stockrecon.llm.repeated_passages import repeated_passages
 from stockrecon.llm.secrets import find_secrets
 from stockrecon.llm.toxicity import learn_lexicon, toxicity, training_sample
@@ -88,6 +89,13 @@ def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFram
     return repeated_passages(_table(spark, tables_dir, "documents"))
 
 
+def repeated_document_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the strings of 400 or more bytes that occur twice or more in all documents."""
+    return repeated_bytes(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256", "spans"
+    )
+
+
 def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the documents by a language model learned from four fifths of them."""
     docs = _table(spark, tables_dir, "documents")
