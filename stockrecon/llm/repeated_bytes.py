@@ -36,7 +36,6 @@ _FORTH, _BACK = (np.full(_size, b, dtype=np.uint64) for b in (_BASE, pow(_BASE,
 for _table in (_FORTH, _BACK):
     _table[0] = 1
     np.multiply.accumulate(_table, out=_table)
-_NEVER = np.iinfo(np.uint64).max
 _START = pa.struct([("at", pa.int32()), ("following", pa.int64())])
 
 
@@ -114,15 +113,11 @@ def _rows(batch: pa.RecordBatch) -> Iterator[tuple[bytes, bytes, np.ndarray]]:
 
 
 def _both_ways(batch: pa.RecordBatch) -> Iterator[Suffix]:
-    """The suffixes from each start on and, numbered below zero, the bytes before it backwards."""
+    """The suffix from each start on and, numbered below zero, the bytes before it backwards."""
     reach = LENGTH + SPACING
     for text_id, text, starts in _rows(batch):
         for at in starts.tolist():
-            if at + LENGTH <= len(text):
-                yield b">" + text[at : at + reach], text_id, at
-        # Text before a start can only be repeated if it holds a start itself, near its beginning.
-        begun = np.searchsorted(starts, starts - LENGTH + SPACING) > np.searchsorted(starts, starts - LENGTH)
-        for at in starts[begun & (starts >= LENGTH)].tolist():
+            yield b">" + text[at : at + reach], text_id, at
             yield b"<" + text[max(at - reach, 0) : at][::-1], text_id, ~at
 
 
@@ -132,57 +127,35 @@ def _every(batch: pa.RecordBatch) -> Iterator[Suffix]:
             yield b">" + text[at : at + LENGTH], text_id, at
 
 
-def _uncovered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Starts with strings of ``LENGTH`` bytes around them that aren't known to be repeated: the
-    hash that follows the start, and how far before it the first and last of them begin."""
+def _hidden(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Strings of ``LENGTH`` bytes that may be repeated although no suffix shows it: the hash that
+    follows their start, and how far before it they begin.
+
+    By the lengths that a start shares with others in both directions, one of these may share the
+    whole string. It is known to be repeated if all its bytes are.
+    """
     for batch in batches:
         found = []
-        for (_, text, starts), spans in zip(_rows(batch), batch["spans"].to_pylist(), strict=True):
-            change = np.zeros(len(text) + 1, dtype=np.int64)
-            for span in spans or ():
-                change[span["first"]] += 1
-                change[span["last"]] -= 1
-            open_before = np.concatenate([[0], np.cumsum(np.cumsum(change[:-1]) == 0)])
-            is_open = open_before[LENGTH:] > open_before[: len(text) - LENGTH + 1]
-            for first, last, low, high in _parts(len(text)):
-                sums = _sums(np.frombuffer(text, dtype=np.uint8)[low:high].astype(np.uint64))
-                seeds = _hashes(sums, SEED)
-                if len(seeds) < SPACING:
-                    continue
-                least = _sliding_min(seeds, SPACING)
-                for start in starts[(starts >= first) & (starts < last)].tolist():
-                    at = np.arange(max(start - SPACING + 1, 0), min(start, len(text) - LENGTH, low + len(least) - 1) + 1)
-                    at = at[is_open[at]]
-                    at = at[least[at - low] == seeds[start - low]]
-                    if len(at):
-                        after = _hashes(sums, FOLLOWING, np.array([start - low])).view(np.int64)[0]
-                        found.append((int(after), start - int(at[-1]), start - int(at[0])))
-        columns = np.array(found, dtype=np.int64).reshape(-1, 3)
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns.T.copy()], ["following", "least", "most"])
-
-
-def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of the strings of ``LENGTH`` bytes that begin within the given ranges."""
-    for batch in batches:
-        for text_id, text, ranges in zip(batch["text_id"], batch["text"].cast(pa.binary()), batch["ranges"].to_pylist(), strict=True):
-            text, wanted = text.as_py(), np.zeros(len(text.as_py()) + 1, dtype=np.int64)
-            for r in ranges:
-                wanted[max(r["first"], 0)] += 1
-                wanted[r["last"] + 1] -= 1
-            wanted = np.cumsum(wanted) > 0
-            for first, last, low, high in _parts(len(text)):
-                at = np.flatnonzero(wanted[first:last]) + first
-                at = at[at + LENGTH <= len(text)]
-                if len(at):
-                    sums = _sums(np.frombuffer(text, dtype=np.uint8)[low:high].astype(np.uint64))
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array([text_id.as_py()] * len(at), pa.binary()),
-                            pa.array(at, pa.int32()),
-                            pa.array(_hashes(sums, LENGTH, at - low).view(np.int64)),
-                        ],
-                        ["text_id", "at", "string"],
-                    )
+        for size, starts, shares in zip(*(batch[c].to_pylist() for c in ("size", "starts", "shares")), strict=True):
+            ahead, behind = {}, {}
+            open_bytes = np.ones(size, dtype=bool)
+            for share in shares or ():
+                at, length = share["at"], share["shared"] - 1
+                side, at = (ahead, at) if at >= 0 else (behind, ~at)
+                side[at] = max(side.get(at, 0), length)
+                if length >= LENGTH:
+                    first = at if side is ahead else at - length
+                    open_bytes[first : first + length] = False
+            open_before = np.concatenate([[0], np.cumsum(open_bytes)])
+            for start in starts:
+                at = start["at"]
+                first = max(at - min(behind.get(at, 0), SPACING - 1), 0)
+                last = min(at - LENGTH + ahead.get(at, 0), at, size - LENGTH)
+                for string in range(first, last + 1):
+                    if open_before[string + LENGTH] > open_before[string]:
+                        found.append((start["following"], at - string))
+        columns = np.array(found, dtype=np.int64).reshape(-1, 2)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns.T.copy()], ["following", "back"])
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,18 +182,26 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _repeated(rows: DataFrame, key: str) -> DataFrame:
-    """The values of ``key`` that occur at more than one place of the distinct texts."""
+def _repeated(starts: DataFrame) -> DataFrame:
+    """The hashes that follow a start at more than one place of the distinct texts."""
     return (
-        rows.groupBy(key)
+        starts.select("following", F.xxhash64("text_id", "at").alias("place"))
+        .groupBy("following")
         .agg(F.min("place").alias("least"), F.max("place").alias("most"))
         .where("least < most")
-        .select(key)
+        .select("following")
     )
 
 
+def _likely(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not in ``wanted``."""
+    kept = likely_in(rows.withColumnRenamed(key, "doc_id"), wanted.select(F.col(key).alias("doc_id")))
+    return kept.withColumnRenamed("doc_id", key)
+
+
 def _spans(shared: DataFrame) -> DataFrame:
     """The repeated strings of each text; one byte of the shared length only tells directions."""
+    shared = shared.where(F.col("shared") > LENGTH)
     at, length = F.col("at"), F.col("shared") - 1
     backwards = at < 0
     first = F.when(backwards, -at - 1 - length).otherwise(at)
@@ -253,62 +234,53 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
         ),
         "suffix-starts",
     )
-    place = F.xxhash64("text_id", "at").alias("place")
-    starts = parsed.select("text_id", F.inline("starts"))
-    common = staged(_repeated(starts.select("following", place), "following"), "common-starts")
-    wanted = _gathered(starts.join(common, "following").select("text_id", "at").distinct(), "at", "starts")
     holders = staged(
-        parsed.groupBy("text_id").agg(F.count(F.lit(1)).alias("copies"), F.min("row_key").alias("row_key"), F.max("n_bytes").alias("size")),
+        parsed.groupBy("text_id").agg(
+            F.count(F.lit(1)).alias("copies"), F.min("row_key").alias("row_key"), F.max("n_bytes").cast("int").alias("size")
+        ),
         "distinct-texts",
     )
-    wanted = staged(wanted.join(holders.select("text_id", "row_key"), "text_id"), "wanted-texts")
-    held = likely_in(
-        docs.select(F.col("row_key").alias("doc_id"), "text"), wanted.select(F.col("row_key").alias("doc_id"))
-    )
+    starts = parsed.select("text_id", F.inline("starts"))
+    common = staged(_repeated(starts), "common-starts")
+    starts = _likely(starts, common, "following").join(common, "following")
+    starts = staged(starts.select("text_id", "at", "following").distinct(), "starts-to-sort")
+    wanted = staged(_gathered(starts, "at", "starts").join(holders, "text_id").drop("copies"), "wanted-texts")
+    held = _likely(docs.select("row_key", "text"), wanted, "row_key").join(wanted, "row_key")
     texts = staged(
-        held.withColumnRenamed("doc_id", "row_key")
-        .join(wanted, "row_key")
-        .where(F.unhex(F.sha2("text", 256)) == F.col("text_id"))
-        .select("text_id", "text", "starts"),
+        held.where(F.unhex(F.sha2("text", 256)) == F.col("text_id")).select("text_id", "text", "starts"),
         "texts-with-suffixes",
     )
-    count = texts.agg(F.sum(F.size("starts"))).first()[0] or 0
-    found = _spans(longest_shared(texts, _both_ways, 2 * count * (LENGTH + SPACING), LENGTH + 1))
-    found = staged(found.distinct(), "repeated-strings")
+    size = 2 * starts.count() * (LENGTH + SPACING)
+    shares = staged(longest_shared(texts, _both_ways, size, 2), "shared-lengths")
 
     # What can hide between two starts: passages of hardly more than LENGTH bytes. If such a string
     # is open in one text, the same place is looked at in all texts.
-    known = texts.join(_gathered(found, "span", "spans"), "text_id", "left")
-    around = staged(
-        known.mapInArrow(_uncovered, "following long, least long, most long")
-        .groupBy("following")
-        .agg(F.min("least").alias("least"), F.max("most").alias("most")),
-        "open-starts",
-    )
-    begin = F.struct((F.col("at") - F.col("most")).cast("int").alias("first"), (F.col("at") - F.col("least")).cast("int").alias("last"))
-    ranges = starts.join(around, "following").where("at >= least").select("text_id", begin.alias("range")).distinct()
-    strings = staged(
-        texts.drop("starts").join(_gathered(ranges, "range", "ranges"), "text_id").mapInArrow(_strings, "text_id binary, at int, string long"),
-        "open-strings",
+    places = F.struct("at", "following")
+    hidden = (
+        _gathered(starts, places, "starts")
+        .join(_gathered(shares, F.struct("at", "shared"), "shares"), "text_id", "left")
+        .join(holders.select("text_id", "size"), "text_id")
+        .mapInArrow(_hidden, "following long, back long")
     )
-    again = strings.join(_repeated(strings.select("string", place), "string"), "string")
-    again = staged(again.select("text_id", "at").distinct(), "strings-to-sort")
-    count = again.count()
+    hidden = staged(hidden.distinct(), "hidden-strings")
+    strings = starts.join(hidden, "following").select("text_id", (F.col("at") - F.col("back")).cast("int").alias("at"))
+    strings = staged(strings.where("at >= 0").distinct(), "strings-to-sort")
+    found = _spans(shares)
+    count = strings.count()
     if count:
-        short = texts.drop("starts").join(_gathered(again, "at", "starts"), "text_id")
+        short = texts.drop("starts").join(_gathered(strings, "at", "starts"), "text_id")
         found = found.union(_spans(longest_shared(short, _every, count * LENGTH, LENGTH + 1)))
-
     changed = texts.select("text_id", "text").join(_gathered(found, "span", "spans"), "text_id").mapInArrow(
         _remove, "text_id binary, n_removed long, kept_id binary, spans array<struct<first:int,last:int>>"
     ).dropDuplicates(["text_id"])
     whole = (F.col("copies") > 1) & (F.col("size") >= LENGTH)
-    everything = F.array(F.struct(F.lit(0).alias("first"), F.col("size").cast("int").alias("last")))
+    everything = F.array(F.struct(F.lit(0).alias("first"), F.col("size").alias("last")))
     results = staged(
         holders.join(changed, "text_id", "left")
         .where(whole | F.col("n_removed").isNotNull())
         .select(
             "text_id",
-            F.when(whole, F.col("size")).otherwise(F.col("n_removed")).alias("n_removed"),
+            F.when(whole, F.col("size").cast("long")).otherwise(F.col("n_removed")).alias("n_removed"),
             F.when(whole, everything).otherwise(F.col("spans")).alias("spans"),
             F.when(whole, F.unhex(F.sha2(F.lit(""), 256))).otherwise(F.col("kept_id")).alias("kept_id"),
         ),
