@@ -29,6 +29,8 @@ SPACING = 128
 SEED = 16
 FOLLOWING = LENGTH - SPACING
 PART_BYTES = 1 << 20
+# Texts are told apart by the beginning of their digest.
+ID_BYTES = 8
 
 _BASE = 0x9E3779B97F4A7C15
 _size = PART_BYTES + 4 * LENGTH
@@ -36,7 +38,8 @@ _FORTH, _BACK = (np.full(_size, b, dtype=np.uint64) for b in (_BASE, pow(_BASE,
 for _table in (_FORTH, _BACK):
     _table[0] = 1
     np.multiply.accumulate(_table, out=_table)
-_START = pa.struct([("at", pa.int32()), ("following", pa.int64())])
+_START = pa.struct([("at", pa.int32()), ("following", pa.int64()), ("seed", pa.int64())])
+_SPANS = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
 
 
 def _sums(data: np.ndarray) -> np.ndarray:
@@ -60,9 +63,9 @@ def _parts(size: int) -> Iterator[tuple[int, int, int, int]]:
         yield first, last, max(first - SPACING, 0), min(last + LENGTH, size)
 
 
-def _starts(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Where suffixes start, and the hashes of the ``FOLLOWING`` bytes from there."""
-    places, following = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.uint64)]
+def _starts(text: bytes) -> np.ndarray:
+    """Where suffixes start, the hashes of the ``FOLLOWING`` bytes from there, and their seeds'."""
+    found = [np.zeros((3, 0), dtype=np.int64)]
     for first, last, low, high in _parts(len(text)):
         sums = _sums(np.frombuffer(text, dtype=np.uint8)[low:high].astype(np.uint64))
         seeds = _hashes(sums, SEED)
@@ -74,36 +77,58 @@ def _starts(text: bytes) -> tuple[np.ndarray, np.ndarray]:
         least[SPACING - 1 : len(seeds)] = _sliding_min(seeds, SPACING)
         at = np.flatnonzero(~_sliding_min(~least, SPACING) == seeds)
         at = at[(at + low >= first) & (at + low < last) & (at + FOLLOWING < len(sums))]
-        places.append(at + low)
-        following.append(_hashes(sums, FOLLOWING, at))
-    return np.concatenate(places), np.concatenate(following)
+        # Seeds keep their order as signed numbers.
+        ranks = (seeds[at] ^ np.uint64(1 << 63)).view(np.int64)
+        found.append(np.stack([at + low, _hashes(sums, FOLLOWING, at).view(np.int64), ranks]))
+    return np.concatenate(found, axis=1)
+
+
+def _regular(starts: np.ndarray) -> tuple[np.ndarray, list[dict]]:
+    """The starts that are needed, and stretches that repeat one short string again and again.
+
+    Any string well inside of such a stretch is repeated by its neighbour, and the starts at the
+    stretch's ends show it to other texts. The ones between are left out.
+    """
+    at, following, _ = starts
+    gap = np.diff(at)
+    linked = np.concatenate([[False], (following[1:] == following[:-1]) & (gap <= SPACING), [False]])
+    if not linked.any():
+        return starts, []
+    changes = np.flatnonzero(~linked[1:-1] | np.concatenate([[True], (gap[1:] != gap[:-1]) | ~linked[1:-2]]))
+    needed, stretches, reach = np.ones(len(at), dtype=bool), [], LENGTH + SPACING
+    for first, last in zip(changes, [*changes[1:], len(gap)], strict=True):
+        begin, end = at[first], at[last] + FOLLOWING
+        if linked[first + 1] and end - begin > 2 * reach:
+            inside = slice(first, last + 1)
+            needed[inside] = (at[inside] < begin + reach) | (at[inside] + reach > end)
+            stretches.append({"first": int(begin), "last": int(end)})
+    return starts[:, needed], stretches
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, sizes, counts, places, following = [], [], [], [], []
+        digests, sizes, found, regular = [], [], [], []
         for value in batch.column("text").cast(pa.binary()):
             text = value.as_py() or b""
-            at, after = _starts(text) if len(text) >= LENGTH else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
-            ids.append(hashlib.sha256(text).digest())
+            digests.append(hashlib.sha256(text).digest())
             sizes.append(len(text))
-            counts.append(len(at))
-            places.append(at)
-            following.append(after)
-        starts = pa.StructArray.from_arrays(
-            [pa.array(np.concatenate(places), pa.int32()), pa.array(np.concatenate(following).view(np.int64))],
-            fields=list(_START),
-        )
-        offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+            starts, stretches = _regular(_starts(text if len(text) >= LENGTH else b""))
+            found.append(starts)
+            regular.append(stretches)
+        at, following, seeds = np.concatenate(found, axis=1)
+        starts = pa.StructArray.from_arrays([pa.array(at, pa.int32()), pa.array(following), pa.array(seeds)], fields=list(_START))
+        offsets = np.concatenate([[0], np.cumsum([part.shape[1] for part in found])]).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),
                 batch.column("row_key"),
-                pa.array(ids, pa.binary()),
+                pa.array([digest[:ID_BYTES] for digest in digests], pa.binary()),
+                pa.array(digests, pa.binary()),
                 pa.array(sizes, pa.int64()),
                 pa.ListArray.from_arrays(pa.array(offsets), starts),
+                pa.array(regular, _SPANS),
             ],
-            ["doc_id", "row_key", "text_id", "n_bytes", "starts"],
+            ["doc_id", "row_key", "text_id", "digest", "n_bytes", "starts", "regular"],
         )
 
 
@@ -127,16 +152,30 @@ def _every(batch: pa.RecordBatch) -> Iterator[Suffix]:
             yield b">" + text[at : at + LENGTH], text_id, at
 
 
-def _hidden(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Strings of ``LENGTH`` bytes that may be repeated although no suffix shows it: the hash that
-    follows their start, and how far before it they begin.
-
-    By the lengths that a start shares with others in both directions, one of these may share the
-    whole string. It is known to be repeated if all its bytes are.
-    """
+def _own_strings(starts: list[dict]) -> Iterator[tuple[dict, int, int]]:
+    """For each start, in order, where the strings begin whose first ``SPACING`` bytes have no
+    smaller seed, nor the same one earlier."""
+    for k, start in enumerate(starts):
+        first, last, j = start["at"] - SPACING + 1, start["at"], k - 1
+        while j >= 0 and starts[j]["at"] >= first:
+            if starts[j]["seed"] <= start["seed"]:
+                first = starts[j]["at"] + 1
+            j -= 1
+        for other in starts[k + 1 :]:
+            if other["at"] >= last + SPACING:
+                break
+            if other["seed"] < start["seed"]:
+                last = other["at"] - SPACING
+        yield start, first, last
+
+
+def _around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each start, how far before it those strings of ``LENGTH`` bytes begin that may be
+    repeated by what the start shares with others in both directions: the least and the most, and
+    all whose bytes aren't known to be repeated (``hidden``)."""
     for batch in batches:
         found = []
-        for size, starts, shares in zip(*(batch[c].to_pylist() for c in ("size", "starts", "shares")), strict=True):
+        for text_id, size, starts, shares in zip(*(batch[c].to_pylist() for c in ("text_id", "size", "starts", "shares")), strict=True):
             ahead, behind = {}, {}
             open_bytes = np.ones(size, dtype=bool)
             for share in shares or ():
@@ -147,15 +186,20 @@ def _hidden(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     first = at if side is ahead else at - length
                     open_bytes[first : first + length] = False
             open_before = np.concatenate([[0], np.cumsum(open_bytes)])
-            for start in starts:
+            for start, first, last in _own_strings(sorted(starts, key=lambda start: start["at"])):
                 at = start["at"]
-                first = max(at - min(behind.get(at, 0), SPACING - 1), 0)
-                last = min(at - LENGTH + ahead.get(at, 0), at, size - LENGTH)
-                for string in range(first, last + 1):
-                    if open_before[string + LENGTH] > open_before[string]:
-                        found.append((start["following"], at - string))
-        columns = np.array(found, dtype=np.int64).reshape(-1, 2)
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns.T.copy()], ["following", "back"])
+                first = max(first, at - behind.get(at, 0), 0)
+                last = min(last, at - LENGTH + ahead.get(at, 0), size - LENGTH)
+                if first <= last:
+                    strings = np.arange(first, last + 1)
+                    hidden = strings[open_before[strings + LENGTH] > open_before[strings]]
+                    found.append((text_id, at, start["following"], at - last, at - first, (at - hidden).tolist()))
+        columns = list(zip(*found, strict=True)) or [[]] * 6
+        types = [pa.binary(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int32())]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(column, kind) for column, kind in zip(columns, types, strict=True)],
+            ["text_id", "at", "following", "least", "most", "hidden"],
+        )
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +221,7 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             digests.append(digest.digest())
             merged.append(runs)
         yield pa.RecordBatch.from_arrays(
-            [batch["text_id"], pa.array(removed, pa.int64()), pa.array(digests, pa.binary()), pa.array(merged, batch.schema.field("spans").type)],
+            [batch["text_id"], pa.array(removed, pa.int64()), pa.array(digests, pa.binary()), pa.array(merged, _SPANS)],
             ["text_id", "n_removed", "kept_id", "spans"],
         )
 
@@ -230,7 +274,8 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
     parsed = staged(
         docs.mapInArrow(
             _parse,
-            f"doc_id {id_type}, row_key long, text_id binary, n_bytes long, starts array<struct<at:int,following:long>>",
+            f"doc_id {id_type}, row_key long, text_id binary, digest binary, n_bytes long, "
+            "starts array<struct<at:int,following:long,seed:long>>, regular array<struct<first:int,last:int>>",
         ),
         "suffix-starts",
     )
@@ -243,11 +288,11 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
     starts = parsed.select("text_id", F.inline("starts"))
     common = staged(_repeated(starts), "common-starts")
     starts = _likely(starts, common, "following").join(common, "following")
-    starts = staged(starts.select("text_id", "at", "following").distinct(), "starts-to-sort")
+    starts = staged(starts.select("text_id", "at", "following", "seed").distinct(), "starts-to-sort")
     wanted = staged(_gathered(starts, "at", "starts").join(holders, "text_id").drop("copies"), "wanted-texts")
     held = _likely(docs.select("row_key", "text"), wanted, "row_key").join(wanted, "row_key")
     texts = staged(
-        held.where(F.unhex(F.sha2("text", 256)) == F.col("text_id")).select("text_id", "text", "starts"),
+        held.where(F.substring(F.unhex(F.sha2("text", 256)), 1, ID_BYTES) == F.col("text_id")).select("text_id", "text", "starts"),
         "texts-with-suffixes",
     )
     size = 2 * starts.count() * (LENGTH + SPACING)
@@ -255,17 +300,18 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
 
     # What can hide between two starts: passages of hardly more than LENGTH bytes. If such a string
     # is open in one text, the same place is looked at in all texts.
-    places = F.struct("at", "following")
-    hidden = (
-        _gathered(starts, places, "starts")
+    around = staged(
+        _gathered(starts, F.struct("at", "following", "seed"), "starts")
         .join(_gathered(shares, F.struct("at", "shared"), "shares"), "text_id", "left")
         .join(holders.select("text_id", "size"), "text_id")
-        .mapInArrow(_hidden, "following long, back long")
+        .mapInArrow(_around, "text_id binary, at int, following long, least int, most int, hidden array<int>"),
+        "around-starts",
     )
-    hidden = staged(hidden.distinct(), "hidden-strings")
-    strings = starts.join(hidden, "following").select("text_id", (F.col("at") - F.col("back")).cast("int").alias("at"))
-    strings = staged(strings.where("at >= 0").distinct(), "strings-to-sort")
-    found = _spans(shares)
+    hidden = staged(around.select("following", F.explode("hidden").alias("back")).distinct(), "hidden-strings")
+    strings = around.join(hidden, "following").where("back between least and most")
+    strings = strings.select("text_id", (F.col("at") - F.col("back")).alias("at"))
+    strings = staged(strings.distinct(), "strings-to-sort")
+    found = _spans(shares).union(parsed.select("text_id", F.explode("regular")))
     count = strings.count()
     if count:
         short = texts.drop("starts").join(_gathered(strings, "at", "starts"), "text_id")
@@ -286,10 +332,10 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
         ),
         "removed-bytes",
     )
-    return parsed.drop("starts").join(results, "text_id", "left").select(
+    return parsed.drop("starts", "regular").join(results, "text_id", "left").select(
         "doc_id",
         "n_bytes",
         F.coalesce("n_removed", F.lit(0).cast("long")).alias("n_removed"),
         F.coalesce("spans", F.array().cast("array<struct<first:int,last:int>>")).alias("spans"),
-        F.lower(F.hex(F.coalesce("kept_id", "text_id"))).alias("kept_sha256"),
+        F.lower(F.hex(F.coalesce("kept_id", "digest"))).alias("kept_sha256"),
     )

@@ -70,3 +70,13 @@ def test_merged_runs_come_in_order_with_the_lengths_they_share():
         texts = [runs[run][place] for run, place, _ in merged]
         assert texts == sorted(text for run in runs for text in run)
         assert [n for _, _, n in merged[1:]] == [suffix_sort.common_length(a, b) for a, b in zip(texts, texts[1:], strict=False)]
+
+
+def test_long_stretches_of_one_short_string(spark):
+    rng = random.Random(9)
+    rows = [(k, sentence(rng, 20) + unit * size + sentence(rng, 20)) for k, (unit, size) in enumerate(
+        [("the ", 900), ("the ", 101), ("the ", 100), ("shoring ", 300), ("a", 3000), ("a", 401), ("a", 400), ("xy" * 60, 40)]
+    )]
+    rows.append((20, "the " * 400 + "shoring " * 200 + "the " * 70 + "shoring " * 51))
+    found = repeated_bytes(frame(spark, rows)).collect()
+    assert Counter((r.doc_id, r.n_bytes, r.n_removed, len(r.spans), r.kept_sha256) for r in found) == plain_search(rows)
