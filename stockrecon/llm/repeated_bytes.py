@@ -29,6 +29,7 @@ SPACING = 128
 SEED = 16
 FOLLOWING = LENGTH - SPACING
 PART_BYTES = 1 << 20
+BROADCAST_BYTES = 1 << 26
 # Texts are told apart by the beginning of their digest.
 ID_BYTES = 8
 
@@ -202,26 +203,34 @@ def _around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spans that overlap or touch as one."""
     for batch in batches:
-        removed, digests, merged = [], [], []
-        for text, spans in zip(batch["text"].cast(pa.binary()), batch["spans"].to_pylist(), strict=True):
-            text, runs = text.as_py(), []
+        merged = []
+        for spans in batch["spans"].to_pylist():
+            runs = []
             for span in sorted(spans, key=lambda span: span["first"]):
                 if runs and span["first"] <= runs[-1]["last"]:
                     runs[-1]["last"] = max(runs[-1]["last"], span["last"])
                 else:
-                    runs.append(dict(span))
-            digest, at = hashlib.sha256(), 0
-            for run in runs:
-                digest.update(text[at : run["first"]])
-                at = run["last"]
+                    runs.append(span)
+            merged.append(runs)
+        yield pa.RecordBatch.from_arrays([batch["text_id"], pa.array(merged, _SPANS)], ["text_id", "spans"])
+
+
+def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        removed, digests = [], []
+        for text, spans in zip(batch["text"].cast(pa.binary()), batch["spans"].to_pylist(), strict=True):
+            text, digest, at = text.as_py(), hashlib.sha256(), 0
+            for span in spans:
+                digest.update(text[at : span["first"]])
+                at = span["last"]
             digest.update(text[at:])
-            removed.append(sum(run["last"] - run["first"] for run in runs))
+            removed.append(sum(span["last"] - span["first"] for span in spans))
             digests.append(digest.digest())
-            merged.append(runs)
         yield pa.RecordBatch.from_arrays(
-            [batch["text_id"], pa.array(removed, pa.int64()), pa.array(digests, pa.binary()), pa.array(merged, _SPANS)],
+            [batch["text_id"], pa.array(removed, pa.int64()), pa.array(digests, pa.binary()), batch["spans"]],
             ["text_id", "n_removed", "kept_id", "spans"],
         )
 
@@ -252,6 +261,14 @@ def _spans(shared: DataFrame) -> DataFrame:
     return shared.select("text_id", F.struct(first.alias("first"), (first + length).alias("last")).alias("span"))
 
 
+def _beside(texts: DataFrame, rows: DataFrame, values: str, key: str = "text_id") -> DataFrame:
+    """Join texts with rows that hold arrays of ``values``. The texts stay where they are if the
+    rows, measured before, take at most ``BROADCAST_BYTES``."""
+    count, length = rows.agg(F.count(F.lit(1)), F.sum(F.size(values))).first()
+    small = 64 * count + 16 * (length or 0) <= BROADCAST_BYTES
+    return texts.join(F.broadcast(rows) if small else rows, key)
+
+
 def _gathered(rows: DataFrame, column: str | Column, name: str) -> DataFrame:
     return rows.groupBy("text_id").agg(F.collect_set(column).alias(name))
 
@@ -290,7 +307,7 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
     starts = _likely(starts, common, "following").join(common, "following")
     starts = staged(starts.select("text_id", "at", "following", "seed").distinct(), "starts-to-sort")
     wanted = staged(_gathered(starts, "at", "starts").join(holders, "text_id").drop("copies"), "wanted-texts")
-    held = _likely(docs.select("row_key", "text"), wanted, "row_key").join(wanted, "row_key")
+    held = _beside(_likely(docs.select("row_key", "text"), wanted, "row_key"), wanted, "starts", "row_key")
     texts = staged(
         held.where(F.substring(F.unhex(F.sha2("text", 256)), 1, ID_BYTES) == F.col("text_id")).select("text_id", "text", "starts"),
         "texts-with-suffixes",
@@ -311,12 +328,14 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
     strings = around.join(hidden, "following").where("back between least and most")
     strings = strings.select("text_id", (F.col("at") - F.col("back")).alias("at"))
     strings = staged(strings.distinct(), "strings-to-sort")
-    found = _spans(shares).union(parsed.select("text_id", F.explode("regular")))
+    found = _spans(shares).union(parsed.select("text_id", F.explode("regular").alias("span")))
     count = strings.count()
     if count:
-        short = texts.drop("starts").join(_gathered(strings, "at", "starts"), "text_id")
+        strings = staged(_gathered(strings, "at", "starts"), "strings-by-text")
+        short = _beside(texts.drop("starts"), strings, "starts")
         found = found.union(_spans(longest_shared(short, _every, count * LENGTH, LENGTH + 1)))
-    changed = texts.select("text_id", "text").join(_gathered(found, "span", "spans"), "text_id").mapInArrow(
+    spans = _gathered(found, "span", "spans").mapInArrow(_merge, "text_id binary, spans array<struct<first:int,last:int>>")
+    changed = _beside(texts.select("text_id", "text"), staged(spans, "repeated-spans"), "spans").mapInArrow(
         _remove, "text_id binary, n_removed long, kept_id binary, spans array<struct<first:int,last:int>>"
     ).dropDuplicates(["text_id"])
     whole = (F.col("copies") > 1) & (F.col("size") >= LENGTH)
