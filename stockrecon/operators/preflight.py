@@ -37,6 +37,16 @@ def _issued_between(start: str, end: str) -> Column:
     return (day >= F.lit(start)) & (day < F.lit(end + "!")) & (rtrim("issue_date") <= F.lit(end))
 
 
+def in_scope(branch: str | None, start: str | None, end: str | None) -> Column:
+    """Rows of one branch and issue period; what is not given does not count."""
+    test = F.lit(True) if branch is None else _branch_is(branch)
+    if start is not None:
+        test = test & (F.col("issue_date") >= F.lit(start))
+    if end is not None:
+        test = test & _issued_between("", end)
+    return test
+
+
 def carries_blocking_marker(marker: str = config.BLOCKING_MARKER) -> Column:
     """Live, unreversed postings of any branch and date whose note is the marker."""
     return (
@@ -67,7 +77,12 @@ def soft_delete_movements(
     ledger: DataFrame, branch: str, start: str, end: str, marker: str = config.BLOCKING_MARKER
 ) -> DataFrame:
     """The ledger with the blocking postings soft-deleted (``'*'``, record number copied)."""
-    hit = F.coalesce(blocking_predicate(branch, start, end, marker), F.lit(False))
+    return soft_deleted(ledger, blocking_predicate(branch, start, end, marker))
+
+
+def soft_deleted(ledger: DataFrame, selected: Column) -> DataFrame:
+    """The ledger with the selected postings soft-deleted; the test sees each row as stored."""
+    hit = F.coalesce(selected, F.lit(False))
     return ledger.withColumns(
         {
             "deleted": F.when(hit, F.lit(config.FLAG_DELETED)).otherwise(F.col("deleted")),
@@ -110,7 +125,12 @@ def reopen_production_orders(
     orders: DataFrame, branch: str, start: str, end: str, doc_prefix: str | None = None
 ) -> DataFrame:
     """The orders with the closed ones reopened: due and close dates blanked."""
-    hit = F.coalesce(closed_order_predicate(branch, start, end, doc_prefix), F.lit(False))
+    return reopened(orders, closed_order_predicate(branch, start, end, doc_prefix))
+
+
+def reopened(orders: DataFrame, selected: Column) -> DataFrame:
+    """The orders with the selected ones reopened; the test sees each row as stored."""
+    hit = F.coalesce(selected, F.lit(False))
     return orders.withColumns(
         {
             "due_date": F.when(hit, F.lit("")).otherwise(F.col("due_date")),

@@ -29,6 +29,7 @@ from stockrecon.operators import outbox, preflight, queue, slaughter
 from stockrecon.operators.analytics import ledger_scope
 from stockrecon.sources.storage import job_dir, write_once
 from stockrecon.sources.tables import Tables
+from stockrecon.sources.versions import VersionedTables, folder_of_row
 
 VIEW_MODE = "VISUALIZAR"
 EXECUTE_MODE = "EXECUTAR"
@@ -191,6 +192,51 @@ def production_order_reopen_job(
     return preview
 
 
+def integration_repair_job(
+    store: VersionedTables,
+    tables: Tables,
+    run_id: str,
+    branch: str | None = None,
+    start: str | None = None,
+    end: str | None = None,
+) -> DataFrame:
+    """Soft-delete all blocking postings and reopen all closed orders, as one change of both tables.
+
+    Works on the latest version in ``store``; an empty store first takes in ``tables``. Returns one
+    row per repaired row, as stored before. The rows are selected and written first, then only
+    the folders that hold one are written anew, and one manifest publishes both tables. A run id
+    that has published returns its rows again and changes nothing; one that was cut off goes on.
+    """
+    repairs = {
+        "ledger": (preflight.carries_blocking_marker(), preflight.soft_deleted),
+        "production_order": (preflight.is_closed_order(), preflight.reopened),
+    }
+    scope = preflight.in_scope(branch, start, end)
+    done = store.made_by(run_id)
+    before = store.version(done.number - 1) if done else store.latest()
+    if before is None:
+        first = {name: store.write(name, tables.table(name), "first") for name in repairs}
+        before = store.publish(None, "first", first)
+    columns = ["record_no", "branch", "doc_key", "issue_date"]
+    selected = [
+        store.read(before, name).where(scope & test).select(F.lit(name).alias("table_name"), *columns, folder_of_row().alias("folder"))
+        for name, (test, _) in repairs.items()
+    ]
+    root = f"{store.root}/runs/{run_id}-{before.number}"
+    preview = write_once(selected[0].unionByName(selected[1]), f"{root}/repaired")
+    if done is None:
+        hit = preview.select("table_name", "folder").distinct().collect()
+        changed = {}
+        for name, (test, repair) in repairs.items():
+            folders = [row["folder"] for row in hit if row["table_name"] == name]
+            if folders:
+                rows = repair(store.read(before, name, folders), scope & test)
+                changed[name] = store.write(name, rows, f"{run_id}-{before.number}")
+        if changed:
+            store.publish(before, run_id, changed)
+    return preview.drop("folder")
+
+
 def preflight_check_job(
     tables: Tables,
     run_id: str,

@@ -20,8 +20,9 @@ from stockrecon import config
 from stockrecon.operators import analytics, crosswalk, outbox, preflight, queue, slaughter
 from stockrecon.operators import items as item_ops
 from stockrecon.plans import jobs
-from stockrecon.sources.storage import data_version, job_dir, shared_dir
+from stockrecon.sources.storage import data_version, job_dir, read_written, shared_dir
 from stockrecon.sources.tables import Tables
+from stockrecon.sources.versions import VersionedTables
 from stockrecon.streaming import queue_stream
 
 # Default parameters of the named queries.
@@ -321,8 +322,7 @@ def slaughter_resend_job(
     params = dict(branch=branch, start=start, end=end, user=user, operation=operation,
                   mode=mode, event_time=event_time)
     run_id = run_id or run_id_for("slaughter_resend_job", tables_dir, spark, **params)
-    tables = Tables.from_dir(spark, tables_dir, trim_codes=True)
-    return jobs.slaughter_resend_job(tables, run_id, **params)
+    return jobs.slaughter_resend_job(_tables(spark, tables_dir), run_id, **params)
 
 
 def slaughter_resend_job_execute(
@@ -413,7 +413,7 @@ def cancel_queue_events(
     tables = _tables(spark, tables_dir)
     jobs.queue_cancel_job(tables, run_id, dry_run=False, **params)
     root = job_dir(spark, "queue_cancel", run_id)
-    return spark.read.schema(tables.integration_queue.schema).parquet(f"{root}/snapshot")
+    return read_written(spark, f"{root}/snapshot", tables.integration_queue.schema)
 
 
 def queue_cancel_job(
@@ -515,7 +515,7 @@ def soft_delete_movements(
     tables = _tables(spark, tables_dir)
     jobs.ledger_soft_delete_job(tables, run_id, dry_run=False, **params)
     root = job_dir(spark, "ledger_soft_delete", run_id)
-    return spark.read.schema(tables.ledger.schema).parquet(f"{root}/snapshot")
+    return read_written(spark, f"{root}/snapshot", tables.ledger.schema)
 
 
 def ledger_soft_delete_job(
@@ -559,7 +559,7 @@ def reopen_production_orders(
     tables = _tables(spark, tables_dir)
     jobs.production_order_reopen_job(tables, run_id, dry_run=False, **params)
     root = job_dir(spark, "production_order_reopen", run_id)
-    return spark.read.schema(tables.production_order.schema).parquet(f"{root}/snapshot")
+    return read_written(spark, f"{root}/snapshot", tables.production_order.schema)
 
 
 def production_order_reopen_job(
@@ -607,6 +607,25 @@ def preflight_check_job(
     return jobs.preflight_check_job(_tables(spark, tables_dir), run_id, **params)
 
 
+def integration_repair_job(
+    spark: SparkSession,
+    tables_dir: str,
+    run_id: str | None = None,
+    branch: str | None = None,
+    start: str | None = None,
+    end: str | None = None,
+) -> DataFrame:
+    """Repair everything that blocks integration, of all branches and dates by default.
+
+    The repaired tables are versions of their own, kept for each state of the given ones.
+    """
+    run_id = run_id or run_id_for("integration_repair_job", tables_dir, branch=branch, start=start, end=end)
+    store = f"{shared_dir(spark)}/repaired_tables/{run_id_for('repaired_tables', tables_dir, spark)}"
+    return jobs.integration_repair_job(
+        VersionedTables(spark, store), _tables(spark, tables_dir), run_id, branch, start, end
+    )
+
+
 # Loads -------------------------------------------------------------------------------
 
 

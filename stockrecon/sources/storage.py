@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SHARED_DIR_CONF = "spark.checkpoint.dir"
 
@@ -100,6 +101,14 @@ def free_path(spark: SparkSession, path: str) -> str:
     return next(attempt for attempt in _attempts(path) if not path_exists(spark, attempt))
 
 
+def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The finished output meant for ``path``, wherever an attempt has committed it."""
+    written = committed_path(spark, path)
+    if written is None:
+        raise FileNotFoundError(f"no finished output for {path}")
+    return spark.read.schema(schema).parquet(written)
+
+
 def data_version(spark: SparkSession, tables_dir: str) -> str:
     """A fingerprint of the names, sizes and modification times of all files in a folder.
 
