@@ -11,6 +11,7 @@ makes Spark recompute a half-written run from the source tables.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +26,9 @@ from stockrecon.functions import (
     ymd_date,
 )
 from stockrecon.operators import items as item_ops
-from stockrecon.operators import outbox, preflight, queue, slaughter
+from stockrecon.operators import dispatch, ledger_upkeep, outbox, preflight, queue, slaughter
 from stockrecon.operators.analytics import ledger_scope
-from stockrecon.sources.storage import job_dir, write_once
+from stockrecon.sources.storage import committed_folders, job_dir, shared_dir, write_once
 from stockrecon.sources.tables import Tables
 from stockrecon.sources.versions import VersionedTables, folder_of_row
 
@@ -237,6 +238,60 @@ def integration_repair_job(
     return preview.drop("folder")
 
 
+def ledger_totals_refresh_job(
+    before: DataFrame, after: DataFrame, run_id: str, stored: DataFrame | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Bring stored ledger item totals from one ledger snapshot to the next; list what changed.
+
+    ``stored`` are the totals that the last refresh left in its ``totals`` folder; without them the
+    run counts ``before`` once and keeps the result. Only postings that count differently in
+    ``after`` are then aggregated. Each step is written before the next one starts, so running
+    the same run id again changes nothing.
+    """
+    root = job_dir(after.sparkSession, "ledger_totals_refresh", run_id, out_dir)
+    if stored is None:
+        stored = write_once(ledger_upkeep.stored_totals(before), f"{root}/first_totals")
+    changes = write_once(ledger_upkeep.posting_changes(before, after), f"{root}/changed_postings")
+    totals = write_once(ledger_upkeep.change_totals(stored, changes), f"{root}/totals")
+    return write_once(ledger_upkeep.total_changes(stored, totals, changes), f"{root}/changed_totals")
+
+
+def maintenance_dispatch_job(
+    tables: Tables, answers: DataFrame, run_id: str, out_dir: str | None = None
+) -> DataFrame:
+    """Call maintenance for each production item in error that has no open call; settle the others.
+
+    ``answers`` are the maintenance responses that have arrived so far. The state of all calls
+    ever issued is written as a whole by each run, numbered in order, and the next run starts from
+    the latest one. New calls go to the run's outbox as requests, of all branches and of the whole
+    history. A run id that has finished returns its state again and issues nothing.
+    """
+    spark = tables.spark
+    root = f"{(out_dir or shared_dir(spark)).rstrip('/')}/maintenance_dispatch"
+    finished = {}
+    for name in committed_folders(spark, f"{root}/calls"):
+        number, _, run = re.sub(r"-retry-[0-9]+$", "", name).partition("-")
+        finished[int(number)] = (run, name)
+    own = next((n for n, (run, _) in finished.items() if run == run_id), None)
+    number = own or max(finished, default=0) + 1
+    schema = dispatch.CALLS
+    earlier = (
+        spark.read.schema(schema).parquet(f"{root}/calls/{finished[number - 1][1]}")
+        if number > 1
+        else spark.createDataFrame([], schema)
+    )
+    run_dir = f"{root}/runs/{run_id}"
+    reconciled = item_ops.reconcile_items(tables, all_branches=True, collapsed=True)
+    errors = write_once(item_ops.item_error_worklist(reconciled), f"{run_dir}/items_in_error")
+    calls = write_once(dispatch.next_calls(earlier, errors, answers, run_id), f"{root}/calls/{number:06d}-{run_id}")
+    issued = calls.where(F.col("run_id") == run_id).select("doc_key", "item_no")
+    requests = outbox.maintenance_requests(
+        issued, config.ALL, None, None, config.ACTION_INTEGRATE, command=config.COMMAND_EXECUTE
+    )
+    write_once(requests, f"{run_dir}/outbox/requests")
+    return calls.select("doc_key", "item_no", "attempt", "state", "answers", "last_message")
+
+
 def preflight_check_job(
     tables: Tables,
     run_id: str,

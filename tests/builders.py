@@ -53,6 +53,10 @@ DEFAULTS = {
         import_date="20250310", import_time="12:00:00", origin="SRC   ", interface="MOV01",
         branch="0102", deleted=" ",
     ),
+    "maintenance_response": dict(
+        record_no=1, seq=1, message=None, command="EXECUTE", action="INTEGRAR", branch="220", start_date=None,
+        end_date=None, direction="ENTRADA", product="P1", doc_key="000000101", item_no=1, qty=None,
+    ),
 }
 
 
