@@ -1,7 +1,8 @@
-"""Which postings explain a difference: the fewest to reverse, and the best match for each leg.
+"""What would put differences right: postings to reverse, legs to match, products to map.
 
-Both searches work on the few postings of one document item. Spark brings these together, and
-only for items that are wrong; the search itself is a small function of one item.
+The searches for reversals and matches work on the few postings of one document item. Spark brings
+these together, for reversals only those of wrong items; the search itself is a small function of
+one item. Mappings and the preview of a repair are plain joins and aggregations.
 """
 
 from __future__ import annotations
@@ -9,11 +10,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockrecon.functions import ci_key, item_number, round3, round4
-from stockrecon.operators.items import item_scope, movement_items
+from stockrecon.operators.crosswalk import live_xref
+from stockrecon.operators.items import classify_items, item_scope, ledger_item_totals, movement_items
+from stockrecon.operators.preflight import carries_blocking_marker, soft_deleted
 from stockrecon.operators.slaughter import slaughter_ledger_totals, slaughter_source_totals
 from stockrecon.sources.tables import Tables
 
@@ -171,3 +174,70 @@ def slaughter_leg_matches(tables: Tables) -> DataFrame:
         "target_product string, order_no string, ledger_qty double"
     )
     return legs.join(held, ["branch_ci", "link_ci", "leg_ci"], "left").select("legs", "held").mapInArrow(_match, schema)
+
+
+def product_mapping_proposals(tables: Tables) -> DataFrame:
+    """A target product for each source product without a live one, by what was posted for its items.
+
+    Each item supports every product that the ledger posted for it, once. The non-blank product
+    with the most items is proposed, the smallest as text on a tie; there is none if nothing was
+    posted. ``posted_items`` counts the items that support any product.
+    """
+    items = movement_items(tables, all_branches=True, collapse=True).select("product", "doc_key", "item_no")
+    unmapped = (
+        items.withColumn("product_ci", ci_key("product"))
+        .join(live_xref(tables).select("product_ci").distinct(), "product_ci", "left_anti")
+        .select("product", "doc_key", "item_no", ci_key("doc_key").alias("doc_ci"))
+        .distinct()
+    )
+    posted = (
+        ledger_item_totals(tables)
+        .where(F.col("target_product") != "")
+        .select(ci_key("doc_key").alias("doc_ci"), "item_no", "target_product")
+        .distinct()
+    )
+    # One row for each item and product; an item's first row counts it among those with a posting.
+    first = F.row_number().over(Window.partitionBy("product", "doc_key", "item_no", "doc_ci").orderBy("target_product"))
+    support = (
+        unmapped.join(posted, ["doc_ci", "item_no"], "left")
+        .withColumn("first", first == 1)
+        .groupBy("product", "target_product")
+        .agg(
+            F.count("target_product").alias("support"),
+            F.count(F.when(F.col("first") & F.col("target_product").isNotNull(), 1)).alias("items"),
+        )
+    )
+    best = F.min(F.struct((-F.col("support")).alias("less"), "target_product")).alias("best")
+    return support.groupBy("product").agg(best, F.sum("items").alias("posted_items")).select(
+        "product", "best.target_product", (-F.col("best.less")).alias("support"), "posted_items"
+    )
+
+
+def repair_impact_preview(tables: Tables) -> DataFrame:
+    """Document items whose statuses change once all blocking postings are soft-deleted.
+
+    Only items that share document and item number with a blocking posting can change, so only
+    these are reconciled, once with the ledger as it is and once as it would be.
+    """
+    ledger = tables.ledger
+    touched = (
+        ledger.where(carries_blocking_marker() & item_scope(ledger))
+        .select(ci_key("doc_key").alias("doc_ci"), item_number("item_text").alias("item_no"))
+        .distinct()
+    )
+    items = (
+        movement_items(tables, all_branches=True, collapse=True, with_branch=True)
+        .withColumn("doc_ci", ci_key("doc_key"))
+        .join(touched, ["doc_ci", "item_no"], "left_semi")
+        .drop("doc_ci")
+    )
+    repaired = tables.with_table("ledger", soft_deleted(ledger, carries_blocking_marker()))
+    states = [
+        classify_items(items, given).select("doc_key", "item_no", F.lit(name).alias("state"), "status")
+        for name, given in (("before", tables), ("after", repaired))
+    ]
+    columns = [
+        F.array_sort(F.collect_set(F.when(F.col("state") == name, F.col("status")))).alias(name)
+        for name in ("before", "after")
+    ]
+    return states[0].unionByName(states[1]).groupBy("doc_key", "item_no").agg(*columns).where("before != after")

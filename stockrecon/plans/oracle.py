@@ -45,6 +45,8 @@ VARIANTS = {
     "item_status_summary": ALL_BRANCHES,
     "slaughter_verdict_summary": ALL_BRANCHES,
     "unmapped_products": ALL_BRANCHES,
+    "product_mapping_proposals": ALL_BRANCHES,
+    "repair_impact_preview": ALL_BRANCHES,
     "ledger_posting_delay": ALL_BRANCHES,
     "integration_health_daily": ALL_BRANCHES,
     "done_without_posting": ALL_BRANCHES,

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 import stockrecon
 from stockrecon import config
-from stockrecon.operators import analytics, crosswalk, outbox, preflight, queue, slaughter
+from stockrecon.operators import analytics, corrections, crosswalk, outbox, preflight, queue, slaughter
 from stockrecon.operators import items as item_ops
 from stockrecon.plans import jobs
 from stockrecon.sources.storage import data_version, job_dir, read_written, shared_dir
@@ -717,3 +717,22 @@ def monthly_volume_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def queue_failure_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return queue.queue_failure_reasons(_queue(spark, tables_dir))
+
+
+# What would put differences right ------------------------------------------------------
+
+
+def posting_reversal_proposals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return corrections.posting_reversal_proposals(_tables(spark, tables_dir))
+
+
+def slaughter_leg_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return corrections.slaughter_leg_matches(_tables(spark, tables_dir))
+
+
+def product_mapping_proposals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return corrections.product_mapping_proposals(_tables(spark, tables_dir))
+
+
+def repair_impact_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return corrections.repair_impact_preview(_tables(spark, tables_dir))
