@@ -203,6 +203,23 @@ def _around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _hash_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A hash of each of the given strings of ``LENGTH`` bytes."""
+    for batch in batches:
+        for text_id, text, strings in zip(batch["text_id"], batch["text"].cast(pa.binary()), batch["strings"], strict=True):
+            text, at = text.as_py(), strings.values.field("at").to_numpy()
+            data, hashes = np.frombuffer(text, dtype=np.uint8), np.zeros(len(at), dtype=np.uint64)
+            for first, last, low, high in _parts(len(text)):
+                own = np.flatnonzero((at >= first) & (at < last))
+                if len(own):
+                    hashes[own] = _hashes(_sums(data[low:high].astype(np.uint64)), LENGTH, at[own] - low)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([text_id.as_py()] * len(at), pa.binary()), pa.array(at, pa.int32()),
+                 strings.values.field("open"), pa.array(hashes.view(np.int64))],
+                ["text_id", "at", "open", "string"],
+            )
+
+
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans that overlap or touch as one."""
     for batch in batches:
@@ -325,14 +342,32 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
         "around-starts",
     )
     hidden = staged(around.select("following", F.explode("hidden").alias("back")).distinct(), "hidden-strings")
-    strings = around.join(hidden, "following").where("back between least and most")
-    strings = strings.select("text_id", (F.col("at") - F.col("back")).alias("at"))
-    strings = staged(strings.distinct(), "strings-to-sort")
+    strings = (
+        around.join(hidden, "following")
+        .where("back between least and most")
+        .groupBy("text_id", (F.col("at") - F.col("back")).alias("at"))
+        .agg(F.max(F.array_contains("hidden", F.col("back"))).alias("open"))
+    )
+    strings = staged(_gathered(strings, F.struct("at", "open"), "strings"), "possible-strings")
+    hashed = _beside(texts.drop("starts"), strings, "strings").mapInArrow(
+        _hash_strings, "text_id binary, at int, open boolean, string long"
+    )
+    hashed = staged(hashed, "hashed-strings")
+    # Strings that no open place has, or that only one place has, need no sorting.
+    repeated = (
+        hashed.withColumn("place", F.xxhash64("text_id", "at"))
+        .groupBy("string")
+        .agg(F.min("place").alias("least"), F.max("place").alias("most"), F.max("open").alias("open"))
+        .where("open and least < most")
+        .select("string")
+    )
+    repeated = staged(repeated, "strings-to-sort")
+    again = _likely(hashed, repeated, "string").join(repeated, "string")
+    again = staged(_gathered(again, "at", "starts"), "strings-by-text")
     found = _spans(shares).union(parsed.select("text_id", F.explode("regular").alias("span")))
-    count = strings.count()
+    count = again.agg(F.sum(F.size("starts"))).first()[0]
     if count:
-        strings = staged(_gathered(strings, "at", "starts"), "strings-by-text")
-        short = _beside(texts.drop("starts"), strings, "starts")
+        short = _beside(texts.drop("starts"), again, "starts")
         found = found.union(_spans(longest_shared(short, _every, count * LENGTH, LENGTH + 1)))
     spans = _gathered(found, "span", "spans").mapInArrow(_merge, "text_id binary, spans array<struct<first:int,last:int>>")
     changed = _beside(texts.select("text_id", "text"), staged(spans, "repeated-spans"), "spans").mapInArrow(

@@ -15,19 +15,17 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockrecon.llm.staging import staged
-
 RUN_BYTES = 1 << 25
 PIECE_BYTES = 1 << 24
 
 Suffix = tuple[bytes, bytes, int]
 _RUNS = "piece int, run long, place int, shared int, rest binary, text_id binary, at int"
 _SHARED = "text_id binary, at int, shared int"
-_DONE = -1
 
 
 def common_length(a: bytes, b: bytes, known: int = 0) -> int:
@@ -39,7 +37,7 @@ def common_length(a: bytes, b: bytes, known: int = 0) -> int:
 
 def _runs(suffixes: Iterable[Suffix], splitters: list[bytes]) -> Iterator[dict[str, list]]:
     """Sorted runs of bounded size. Suffixes that occur several times in a run are settled: they
-    come out with the piece ``_DONE``, and one of them goes on to meet those of other runs."""
+    come out with a piece below zero, and one of them goes on to meet those of other runs."""
     run, size = [], 0
     for suffix in suffixes:
         run.append(suffix)
@@ -63,7 +61,8 @@ def _run(suffixes: list[Suffix], splitters: list[bytes]) -> dict[str, list]:
     for k, suffix in enumerate(suffixes):
         before = k > 0 and suffixes[k - 1][0] == suffix[0]
         if before or (k + 1 < len(suffixes) and suffixes[k + 1][0] == suffix[0]):
-            add(_DONE, 0, len(suffix[0]), b"", *suffix[1:])
+            spread = int.from_bytes(suffix[1][:4], "big") % (4 * len(splitters) + 4)
+            add(-1 - spread, 0, len(suffix[0]), b"", *suffix[1:])
         if not before:
             single.append(suffix)
     texts = [suffix[0] for suffix in single]
@@ -118,6 +117,8 @@ def merge(runs: list[list[tuple[int, bytes]]]) -> Iterator[tuple[int, int, int]]
 
 def _merged(rows: pa.Table, least: int) -> pa.Table:
     """The suffixes of a piece that share at least ``least`` bytes with another one."""
+    if rows["piece"][0].as_py() < 0:
+        return rows.filter(pc.greater_equal(rows["shared"], least)).select(["text_id", "at", "shared"])
     run, place = rows["run"].to_numpy(), rows["place"].to_numpy()
     order = np.lexsort((place, run))
     rows = rows.take(pa.array(order))
@@ -181,7 +182,4 @@ def longest_shared(
                 ["piece", "run", "place", "shared", "rest", "text_id", "at"],
             )
 
-    runs = staged(texts.mapInArrow(sort, _RUNS), "suffix-runs")
-    settled = runs.where((F.col("piece") == _DONE) & (F.col("shared") >= least)).select("text_id", "at", "shared")
-    merged = runs.where(F.col("piece") != _DONE).groupBy("piece").applyInArrow(lambda rows: _merged(rows, least), _SHARED)
-    return settled.union(merged)
+    return texts.mapInArrow(sort, _RUNS).groupBy("piece").applyInArrow(lambda rows: _merged(rows, least), _SHARED)
