@@ -477,6 +477,7 @@ def queue_monitor_stream(
     run_id = run_id_for("queue_monitor_stream", tables_dir, **params)
     out = f"{shared_dir(spark)}/queue_monitor_stream/run={run_id}"
     queue_path = _tables(spark, tables_dir).path("integration_queue")
+    out = queue_stream.progress_dir(spark, out, queue_path)
     return queue_stream.queue_monitor_stream(spark, queue_path, out, **params)
 
 
@@ -484,6 +485,7 @@ def queue_arrivals_stream_counts(spark: SparkSession, tables_dir: str) -> DataFr
     run_id = run_id_for("queue_arrivals_stream_counts", tables_dir)
     out = f"{shared_dir(spark)}/queue_arrivals_stream_counts/run={run_id}"
     queue_path = _tables(spark, tables_dir).path("integration_queue")
+    out = queue_stream.progress_dir(spark, out, queue_path)
     return queue_stream.queue_arrivals_stream_counts(spark, queue_path, out)
 
 

@@ -10,6 +10,7 @@ batch finds its folder committed and writes nothing.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,32 @@ def read_queue_stream(spark: SparkSession, queue_path: str) -> DataFrame:
     return reader.parquet(queue_path)
 
 
+def progress_dir(spark: SparkSession, base: str, queue_path: str) -> str:
+    """The folder below ``base`` that holds the progress and output of a stream over these files.
+
+    A file stream knows the files it has read by name only. So their sizes and times are noted here,
+    and if one of them was replaced or removed since, the stream starts anew in another folder.
+    Files that were added continue the stream.
+    """
+    files = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(queue_path)
+        .select("path", "length", "modificationTime")
+    )
+    for attempt in itertools.count(1):
+        folder = f"{base}/files-{attempt}"
+        noted = committed_folders(spark, f"{folder}/read")
+        if not noted:
+            new = files
+            break
+        seen = spark.read.schema(files.schema).parquet(*[f"{folder}/read/{name}" for name in noted])
+        if seen.join(files, files.columns, "left_anti").isEmpty():
+            new = files.join(seen, files.columns, "left_anti")
+            break
+    if not new.isEmpty():
+        new.write.parquet(free_path(spark, f"{folder}/read/{len(noted) + 1}"))
+    return folder
+
+
 def queue_monitor_stream(
     spark: SparkSession,
     queue_path: str,
