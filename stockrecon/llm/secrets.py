@@ -31,9 +31,10 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 
-URL_ESCAPED = re.compile(r"[^\s%]*(?:%[0-9A-Fa-f]{2}[^\s%]*)+")
+# Escapes are decoded with the blank-free run around them; a run is entered at its start alone.
+URL_ESCAPED = re.compile(r"(?<!\S)\S*?%[0-9A-Fa-f]{2}\S*")
 URL_ESCAPE = re.compile(r"%([0-9A-Fa-f]{2})")
-UNICODE_ESCAPED = re.compile(r"[^\s\\]*(?:\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})[^\s\\]*)+")
+UNICODE_ESCAPED = re.compile(r"(?<!\S)\S*?\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})\S*")
 UNICODE_ESCAPE = re.compile(r"\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
 # Lines that follow each other are one run: encoders wrap their output.
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]+)*={0,2}")
@@ -58,10 +59,14 @@ def scan(text: str) -> list[Span]:
 
 @dataclass(frozen=True)
 class Layer:
-    """A decoded text; ``place`` gives the start and end in the original of a part of it."""
+    """A decoded text; ``place`` gives the start and end in the original of a part of it.
+
+    ``rest`` reads on behind the text if it is a piece of something longer.
+    """
 
     text: str
     place: Place
+    rest: Callable[[], Iterator[bytes]] = lambda: iter(())
 
 
 def _unescaped(layer: Layer, run: re.Match, escape: re.Pattern) -> Layer:
@@ -98,39 +103,61 @@ def _from_base64(layer: Layer, run: re.Match) -> Iterator[Layer]:
         yield Layer(base64.b64decode(part + "=" * (-len(part) % 4)).decode("latin-1"), place(shift))
 
 
-def _inflated(data: memoryview) -> Iterator[tuple[bytes, int, bool]]:
-    """Inflated pieces of all members, how far ``data`` is read, and whether a member ends there."""
-    at = 0
-    while at < len(data):
-        member = zlib.decompressobj(wbits=47)
-        while not member.eof and at < len(data):
-            chunk = data[at : at + READ_BYTES]
+def _inflated(chunks: Iterator[bytes]) -> Iterator[tuple[bytes, int, bool]]:
+    """Inflated pieces of all members, how many bytes they took, and whether a member ends there."""
+    member, taken = zlib.decompressobj(wbits=47), 0
+    for chunk in chunks:
+        while chunk:
+            if member.eof:
+                member = zlib.decompressobj(wbits=47)
             try:
                 piece = member.decompress(chunk, PIECE_BYTES)
-                at += len(chunk) - len(member.unconsumed_tail) - len(member.unused_data)
-                if at == len(data) and not member.eof:
-                    piece += member.flush()
             except zlib.error:
                 return
-            yield piece, at, member.eof
+            left = member.unused_data if member.eof else member.unconsumed_tail
+            taken += len(chunk) - len(left)
+            yield piece, taken, member.eof
+            chunk = left
+    if not member.eof:
+        yield member.flush(), taken, False
+
+
+def _inflated_after(chunks: Iterator[bytes], skipped: int) -> Iterator[bytes]:
+    for piece, _, _ in _inflated(chunks):
+        yield piece[skipped:]
+        skipped = max(skipped - len(piece), 0)
 
 
 def _decompressed(layer: Layer) -> Iterator[Layer]:
-    """Compressed data that begins anywhere in the layer, in pieces that overlap."""
+    """Compressed data that begins anywhere in the layer, in pieces that overlap.
+
+    Data that goes on behind the layer's own text is followed there.
+    """
     header, data = COMPRESSED.search(layer.text), memoryview(b"")
     if header:
         data = memoryview(layer.text.encode("latin-1", errors="replace"))
+
+    def read(start: int) -> Iterator[bytes]:
+        for at in range(start, len(data), READ_BYTES):
+            yield data[at : at + READ_BYTES]
+        yield from layer.rest()
+
     while header:
         start, size, complete = header.start(), 0, 0
-        for _, size, ends in _inflated(data[start:]):
+        for _, size, ends in _inflated(read(start)):
             complete = size if ends else complete
         if size:
-            place = layer.place(start, start + (complete or size))
-            waiting = bytearray()
-            for piece, _, _ in _inflated(data[start:]):
+            place = layer.place(start, min(start + (complete or size), len(data)))
+            waiting, inflated = bytearray(), 0
+            for piece, _, _ in _inflated(read(start)):
                 waiting += piece
+                inflated += len(piece)
                 if len(waiting) >= PIECE_BYTES:
-                    yield Layer(waiting.decode("latin-1"), lambda *_, place=place: place)
+                    yield Layer(
+                        waiting.decode("latin-1"),
+                        lambda *_, place=place: place,
+                        lambda start=start, inflated=inflated: _inflated_after(read(start), inflated),
+                    )
                     del waiting[:-OVERLAP_BYTES]
             yield Layer(waiting.decode("latin-1"), lambda *_, place=place: place)
         header = COMPRESSED.search(layer.text, start + (complete or 1))
