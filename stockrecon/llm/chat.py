@@ -25,8 +25,8 @@ def render_conversations(
 
     Reads ``conv_id``, ``turn``, ``role`` and ``text``. A conversation that equals the
     beginning of a longer one is left out; of equal ones the smallest conv_id stays. Returns
-    ``conv_id``, ``part``, ``n_turns`` and ``text``. A conversation is one row for every
-    ``PART_TURNS`` turn numbers, so none grows beyond what a task holds; parts count from 0.
+    ``conv_id``, ``n_turns`` and ``text``, one row per conversation. Long ones are rendered in
+    parts of ``PART_TURNS`` turn numbers, which several tasks share, and put together at the end.
 
     Turns are put in order of turn, role and text. Rows repeated in full count once. A null
     turn comes before all others, a null role reads ``unknown`` and a null text is empty. Nothing
@@ -90,9 +90,20 @@ def render_conversations(
     shorter = F.when(F.col("is_last"), F.size("beginnings") - 1).otherwise(F.size("beginnings"))
     beginnings = ends.select(
         "part", "earlier", F.explode(F.slice("beginnings", F.lit(1), shorter)).alias("digest")
+    ).distinct()
+    maximal = staged(
+        full.join(beginnings, key, "left_anti").select(
+            F.col("kept.conv_id").alias("kept_id"), F.col("kept.lone").alias("kept_lone"), F.col("part").alias("last_part")
+        ),
+        "chat-maximal",
     )
-    maximal = full.join(beginnings, key, "left_anti").select("kept.*").toDF("unnamed", "kept_id", "kept_lone")
     same = F.col("conv_id").eqNullSafe(F.col("kept_id")) & F.col("lone").eqNullSafe(F.col("kept_lone"))
-    return parts.join(maximal, same, "left_semi").select(
-        "conv_id", "part", "n_turns", "text"
+    kept = parts.join(maximal, same)
+    in_order = F.sort_array(F.collect_list(F.struct("part", "text")))
+    longer = (
+        kept.where("last_part > 0")
+        .groupBy("conv_id", "lone")
+        .agg(F.sum("n_turns").cast("int").alias("n_turns"), F.array_join(in_order["text"], "").alias("text"))
     )
+    columns = ["conv_id", "n_turns", "text"]
+    return kept.where("last_part = 0").select(columns).unionByName(longer.select(columns))

@@ -6,6 +6,8 @@ import base64
 import gzip
 import math
 import random
+import string
+import time
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
@@ -13,7 +15,7 @@ from functools import cache
 import pytest
 from pyspark.sql import functions as F
 
-from stockrecon.llm import decontamination, language_model
+from stockrecon.llm import chat, decontamination, language_model
 from stockrecon.llm import secrets as secret_scan
 from stockrecon.llm.chat import render_conversations
 from stockrecon.llm.language_model import score_texts, train
@@ -100,6 +102,68 @@ def test_compressed_data_is_read_to_its_end(monkeypatch):
             assert secrets(hidden)[1] == [(0, 1, len(hidden))]
 
 
+def test_compressed_data_inside_other_data_is_read_to_its_end(monkeypatch):
+    monkeypatch.setattr(secret_scan, "PIECE_BYTES", 1000)  # small values need many pieces
+    monkeypatch.setattr(secret_scan, "OVERLAP_BYTES", 100)
+    noise = random.Random(3).randbytes(6000)
+    for depth in (2, 3):
+        data = noise + KEY.encode() + noise
+        for _ in range(depth):
+            data = gzip.compress(data)
+        hidden = base64.b64encode(data).decode()
+        assert (0, 1, len(hidden)) in secrets(hidden)[1]
+
+
+@pytest.mark.parametrize("escape", ["%20", "\\u0020", "\\x20"])
+def test_long_texts_without_blanks_take_time_in_proportion(escape):
+    text = "語" * 500_000 + escape + f"{KEY} " + "語.x" * 200_000
+    began = time.process_time()
+    assert [text[a:b] for a, _, b in secrets(text)[1]] == [KEY]
+    assert time.process_time() - began < 20
+
+
+def test_plain_secrets_match_a_restatement():
+    rng = random.Random(11)
+    # Made-up pieces of credentials.
+    pieces = ["Token", "api_key", "apikey", "secret", '"', "'", " ", "  ", ":", "=", "AKIA", "B7", "0a1b2c3d", "9f", "é", "/x-", "\n"]
+    value, named = set(string.ascii_letters + string.digits + "+/_.=-"), ("password", "passwd", "secret", "token", "api_key", "apikey")
+
+    def skip(text: str, at: int, allowed: str) -> int:
+        while at < len(text) and text[at] in allowed:
+            at += 1
+        return at
+
+    def assigned(text: str, at: int) -> tuple[int, int] | None:
+        name = next((n for n in named if text[at : at + len(n)].lower() == n), None)
+        if name is None:
+            return None
+        at += len(name)
+        at = skip(text, at + (text[at : at + 1] in ("'", '"')), " ")
+        if text[at : at + 1] not in (":", "="):
+            return None
+        at = skip(text, at + 1, " ")
+        at += text[at : at + 1] in ("'", '"')
+        end = skip(text, at, "".join(value))
+        return (at, end) if end > at else None
+
+    for _ in range(500):
+        text = "".join(rng.choices(pieces, k=40))
+        expected, at = [], 0
+        while at < len(text):
+            found = assigned(text, at)
+            if found and found[1] - found[0] >= 12:
+                expected.append((at, 0, found[1]))
+            at = found[1] if found else at + 1
+        for kind, first, rest, least in ((1, "AKIA", string.ascii_uppercase + string.digits, 18), (2, "", "0123456789abcdef", 16)):
+            at = 0
+            while at < len(text):
+                end = skip(text, at + len(first), rest) if text.startswith(first, at) else at
+                if end - at >= least:
+                    expected.append((at, kind, end))
+                at = max(end, at + 1)
+        assert secrets(text)[0] == sorted(expected)
+
+
 def test_secret_scan_returns_every_row(spark):
     found = find_secrets(frame(spark, odd_documents())).collect()
     assert len(found) == len(odd_documents()) and all(r.spans == "" for r in found)
@@ -253,10 +317,28 @@ def test_chat_keeps_maximal_conversations(spark):
     rows += [(5, k, "user", str(k)) for k in range(1200)] + [(6, k, "user", str(k)) for k in range(700)]
     rows += [(None, None, None, None), (None, 0, "user", "alone"), (None, 1, "user", "apart"), (None, 0, "user", "hello")]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    found = {(r.conv_id, r.part): r for r in render_conversations(turns).collect()}
-    assert set(found) == {(1, 0), (4, 0), (5, 0), (5, 1), (5, 2), (None, 0)}
-    assert found[4, 0].text == "<|im_start|>user\nhello<|im_end|>\n<|im_start|>assistant\nother<|im_end|>\n"
-    lone = [r.text for r in render_conversations(turns).collect() if r.conv_id is None]
+    rows = render_conversations(turns).collect()
+    found = {r.conv_id: r for r in rows}
+    assert sorted(r.conv_id or 0 for r in rows) == [0, 0, 0, 1, 4, 5]
+    assert found[4].text == "<|im_start|>user\nhello<|im_end|>\n<|im_start|>assistant\nother<|im_end|>\n"
+    lone = [r.text for r in rows if r.conv_id is None]
     assert sorted(text.split("\n")[1] for text in lone) == ["<|im_end|>", "alone<|im_end|>", "apart<|im_end|>"]
-    assert sum(r.n_turns for (conv_id, _), r in found.items() if conv_id == 5) == 1200
+    assert found[5].n_turns == 1200
+    assert found[5].text == "".join(f"<|im_start|>user\n{k}<|im_end|>\n" for k in range(1200))
     assert render_conversations(turns.limit(0)).count() == 0
+
+
+def test_chat_matches_comparing_all_conversations(spark, monkeypatch):
+    monkeypatch.setattr(chat, "PART_TURNS", 3)  # short logs need several parts
+    rng = random.Random(8)
+    # Made-up chat turns.
+    logs = {k: [("user", rng.choice("ab")) for _ in range(rng.randint(1, 9))] for k in range(120)}
+    rows = [(k, turn, *said) for k, log in logs.items() for turn, said in enumerate(log)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    expected = {
+        k
+        for k, log in logs.items()
+        if not any(o[: len(log)] == log and (len(o) > len(log) or j < k) for j, o in logs.items() if j != k)
+    }
+    found = {r.conv_id: r.text for r in render_conversations(turns).collect()}
+    assert found == {k: "".join(f"<|im_start|>{r}\n{t}<|im_end|>\n" for r, t in logs[k]) for k in expected}
