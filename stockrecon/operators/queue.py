@@ -227,6 +227,50 @@ def queue_document_trace(queue: DataFrame) -> DataFrame:
     )
 
 
+def timed_messages(queue: DataFrame) -> DataFrame:
+    """Messages that name a document and carry a valid time, with that time.
+
+    ``second`` counts from 1970 without a time zone, so a clock change moves nothing.
+    """
+    day, time = ymd_date("import_date"), rtrim("import_time")
+    clock = F.when(time.rlike("^([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?$"), F.rpad(time, 8, ":00"))
+    parts = [F.substring(clock, at, 2).cast("int") for at in (1, 4, 7)]
+    return queue.select(
+        "record_no",
+        json_text_field(latin1_text("payload"), "chave").alias("doc_key"),
+        "branch",
+        rtrim("status").alias("status"),
+        F.concat(day.cast("string"), F.lit(" "), clock).cast("timestamp_ntz").alias("waiting_since"),
+        (
+            F.datediff(day, F.lit("1970-01-01").cast("date")).cast("long") * 86400
+            + parts[0] * 3600 + parts[1] * 60 + parts[2]
+        ).alias("second"),
+    ).where(F.col("doc_key").isNotNull() & F.col("second").isNotNull())
+
+
+def unfinished_messages(waiting: DataFrame, done: DataFrame, limit_seconds: int) -> DataFrame:
+    """The ``waiting`` messages whose document was not done within the limit.
+
+    Time is cut into slots as long as the limit. A document is done in time if its last
+    completion in the message's own slot is not earlier than the message, or its first one in
+    the next slot is within the limit. So completions shrink to one row per document and slot
+    before the join, and a document with very many messages costs no comparison of pairs.
+    """
+    slot = F.col("second") - F.pmod("second", F.lit(limit_seconds))
+    same = done.select("doc_key", slot.alias("slot"), F.col("second").alias("own"), F.lit(None).cast("long").alias("next"))
+    before = done.select("doc_key", (slot - limit_seconds).alias("slot"), F.lit(None).cast("long").alias("own"), F.col("second").alias("next"))
+    completions = same.unionByName(before).groupBy("doc_key", "slot").agg(
+        F.max("own").alias("last_own"), F.min("next").alias("first_next")
+    )
+    finished = (F.col("last_own") >= F.col("second")) | (F.col("first_next") <= F.col("second") + limit_seconds)
+    return (
+        waiting.withColumn("slot", slot)
+        .join(completions, ["doc_key", "slot"], "left")
+        .where(~F.coalesce(finished, F.lit(False)))
+        .select(*waiting.columns)
+    )
+
+
 def queue_failure_reasons(queue: DataFrame) -> DataFrame:
     """Failed messages per branch and response text, with the documents each reason holds up.
 

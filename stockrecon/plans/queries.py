@@ -43,6 +43,7 @@ DEFAULTS = {
     "cancel_from": "10:19",
     "keep_token": "20260630",
     "age_day": dt.date(2026, 6, 30),
+    "limit_hours": 24,
     "user": "INTEGRADOR",
     "event_time": dt.datetime(2026, 7, 1, 6, 0, 0),
     "action": config.ACTION_INTEGRATE,
@@ -489,6 +490,14 @@ def queue_arrivals_stream_counts(spark: SparkSession, tables_dir: str) -> DataFr
     return queue_stream.queue_arrivals_stream_counts(spark, queue_path, out)
 
 
+def queue_overdue_stream(spark: SparkSession, tables_dir: str, limit_hours=D["limit_hours"]) -> DataFrame:
+    run_id = run_id_for("queue_overdue_stream", tables_dir, limit_hours=limit_hours)
+    out = f"{shared_dir(spark)}/queue_overdue_stream/run={run_id}"
+    queue_path = _tables(spark, tables_dir).path("integration_queue")
+    out = queue_stream.progress_dir(spark, out, queue_path)
+    return queue_stream.queue_overdue_stream(spark, queue_path, out, limit_hours)
+
+
 # Pre-integration checks and repairs ----------------------------------------------------
 
 
