@@ -333,7 +333,10 @@ def test_chat_matches_comparing_all_conversations(spark, monkeypatch):
     rng = random.Random(8)
     # Made-up chat turns.
     logs = {k: [("user", rng.choice("ab")) for _ in range(rng.randint(1, 9))] for k in range(120)}
-    rows = [(k, turn, *said) for k, log in logs.items() for turn, said in enumerate(log)]
+    rows = []
+    for k, log in logs.items():
+        numbers = sorted(rng.sample(range(20), len(log)))  # gaps, and any first number
+        rows += [(k, turn, *said) for turn, said in zip(numbers, log, strict=True)]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     expected = {
         k
