@@ -61,6 +61,37 @@ def chat_training_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return render_conversations(_table(spark, tables_dir, "conversations"))
 
 
+def logged_conversation_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Render the conversations of the staff's chat log; turns without number, role or text are left out."""
+    turns = _table(spark, tables_dir, "conversation_log").dropna(subset=["turn", "role", "text"])
+    return render_conversations(turns).select("conv_id", F.col("n_turns").cast("long").alias("turns"), "text")
+
+
+# The same texts in DuckDB's dialect: every beginning is written out and compared.
+LOGGED_CONVERSATION_TEXTS_SQL = """
+WITH said AS (
+    SELECT DISTINCT conv_id, turn, role, text
+    FROM conversation_log
+    WHERE turn IS NOT NULL AND role IS NOT NULL AND text IS NOT NULL
+), logs AS (
+    SELECT conv_id, list({'role': role, 'text': text} ORDER BY turn, role, text) AS turns
+    FROM said
+    GROUP BY conv_id
+), beginnings AS (
+    SELECT DISTINCT n, sha256(to_json(turns[:n])::VARCHAR) AS digest
+    FROM (SELECT turns, unnest(range(1, len(turns))) AS n FROM logs)
+), wholes AS (
+    SELECT min(conv_id) AS conv_id, len(turns) AS n, sha256(to_json(turns)::VARCHAR) AS digest
+    FROM logs
+    GROUP BY turns
+)
+SELECT conv_id, n AS turns,
+       array_to_string(list_transform(logs.turns, lambda t: '<|im_start|>' || t.role || chr(10) || t.text
+                                                            || '<|im_end|>' || chr(10)), '') AS text
+FROM wholes ANTI JOIN beginnings USING (n, digest) JOIN logs USING (conv_id)
+"""
+
+
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the toxicity of the documents, learning from two thirds of the labelled ones."""
     docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
