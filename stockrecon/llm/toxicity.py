@@ -3,7 +3,8 @@
 Texts are folded first: case, look-alike letters of other scripts, and digits or signs that
 stand for letters. The lexicon is learned from labelled texts: words that occur in far more
 toxic than clean texts, weighted by the logarithm of that ratio. One Aho-Corasick automaton
-finds all of them; words inside an exception phrase don't count. The weights found,
+finds all of them; words inside an exception phrase don't count. Such phrases are learned too:
+pairs with a lexicon word that clean texts use again and again and toxic ones never. The weights found,
 as a whole and in proportion to the length of the text, give the score by a logistic curve.
 """
 
@@ -12,8 +13,10 @@ from __future__ import annotations
 import math
 import re
 import uuid
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import accumulate, pairwise
 
 import ahocorasick
 import numpy as np
@@ -25,7 +28,7 @@ TRAINING_ROWS = 24_000
 MIN_TOXIC_TEXTS = 3
 MIN_WEIGHT = 1.5
 PRIOR_TEXTS = 5
-EXCEPTIONS = ("trash can", "trash bin", "clown fish", "not stupid", "no idiot")
+MIN_EXCUSED_TEXTS = 3
 
 # Cyrillic and Greek letters that look like Latin ones.
 LOOKALIKES = dict(zip("аеорсухіѕјԁһոαοεικντυρ", "aeopcyxisjdhnaoeikvtup", strict=True))
@@ -69,6 +72,26 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             )
 
 
+def _distinct_pairs(lexicon: set[bytes]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs of neighbouring words with one of the lexicon, once for each text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, labels = batch.column("text").to_pylist(), batch.column("toxic").to_pylist()
+            for text, toxic in zip(texts, labels, strict=True):
+                words = folded_words(text or "")
+                pairs = {
+                    f"{a.decode(errors='replace')} {b.decode(errors='replace')}"
+                    for a, b in pairwise(words)
+                    if a in lexicon or b in lexicon
+                }
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(list(pairs), pa.string()), pa.array([toxic] * len(pairs), pa.int64())], ["pair", "toxic"]
+                )
+
+    return run
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """Weights of folded words, exception phrases, and the curve: constant, whole weight, density."""
@@ -102,14 +125,29 @@ class Lexicon:
                     excused.append((last - size, last))
                 else:
                     found.append((last - size, last, weight))
-        total = sum(
-            weight
-            for start, end, weight in found
-            if not any(a <= start and end <= b for a, b in excused)
-        )
+        # Of the phrases that begin before a word, the one that ends last tells whether any holds it.
+        excused.sort()
+        ends = list(accumulate((end for _, end in excused), max))
+        total = 0.0
+        for start, end, weight in found:
+            before = bisect_right(excused, (start, math.inf))
+            if not before or ends[before - 1] < end:
+                total += weight
         return math.log1p(total), math.log1p(100 * total / max(1, len(words)))
 
 
+def _measures(lexicon: Lexicon) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            measured = [lexicon.measure(text.as_py()) for text in batch.column("text")]
+            whole, dense = np.array(measured, dtype=float).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(whole), pa.array(dense), batch.column("toxic").cast(pa.float64())], ["whole", "dense", "toxic"]
+            )
+
+    return run
+
+
 def _fit_curve(whole: np.ndarray, dense: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
     """Logistic regression by Newton's method, with a little shrinkage towards 0."""
     x = np.column_stack([np.ones_like(whole), whole, dense])
@@ -123,11 +161,12 @@ def _fit_curve(whole: np.ndarray, dense: np.ndarray, toxic: np.ndarray) -> tuple
     return tuple(float(b) for b in beta)
 
 
-def learn_lexicon(labelled: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS) -> Lexicon:
+def learn_lexicon(labelled: DataFrame, exceptions: tuple[str, ...] = ()) -> Lexicon:
     """Learn from ``text`` and ``toxic`` (0 or 1) of at most ``TRAINING_ROWS`` rows.
 
     The caller bounds the rows (see ``training_sample``). Three quarters of the texts give the
-    words and weights, the others the curve. Equal texts count once. Without labelled rows the
+    words, weights and exception phrases (beside the ``exceptions`` given), the others the curve.
+    Equal texts count once. Without labelled rows the
     lexicon is empty and every text scores 0.
     """
     labelled = (
@@ -155,18 +194,27 @@ def learn_lexicon(labelled: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS)
             .where(F.col("weight") >= MIN_WEIGHT)
         )
         weights = {bytes(word).decode("latin-1"): w for word, w in words.collect()}
-        lexicon = Lexicon(uuid.uuid4().hex, weights, exceptions)
-        rows = np.array(
-            [
-                (*lexicon.measure(row.text), row.toxic)
-                for row in labelled.where("not for_words").toLocalIterator()
-            ]
-        ).reshape(-1, 3)
+        pairs = (
+            labelled.where("for_words")
+            .select("text", "toxic")
+            .mapInArrow(_distinct_pairs({word.encode("latin-1") for word in weights}), "pair string, toxic long")
+            .groupBy("pair")
+            .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("texts"))
+            .where((F.col("toxic") == 0) & (F.col("texts") >= MIN_EXCUSED_TEXTS))
+        )
+        learned = sorted(row.pair for row in pairs.collect()) if weights else []
+        lexicon = Lexicon(uuid.uuid4().hex, weights, (*exceptions, *learned))
+        measured = (
+            labelled.where("not for_words").select("text", "toxic")
+            .mapInArrow(_measures(lexicon), "whole double, dense double, toxic double")
+            .toArrow()
+        )
+        rows = np.column_stack([measured[name].to_numpy() for name in ("whole", "dense", "toxic")])
     finally:
         labelled.unpersist()
     if not len(rows) or not rows[:, 2].any():
-        return Lexicon(lexicon.name, weights, exceptions, (-4.0, 1.0, 1.0))
-    return Lexicon(lexicon.name, weights, exceptions, _fit_curve(*rows.T))
+        return lexicon
+    return replace(lexicon, curve=_fit_curve(*rows.T))
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:

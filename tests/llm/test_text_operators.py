@@ -22,7 +22,7 @@ from stockrecon.llm.language_model import score_texts, train
 from stockrecon.llm.languages import identify_languages, learn_languages
 from stockrecon.llm.mixture import mixture, take
 from stockrecon.llm.secrets import find_secrets, secrets
-from stockrecon.llm.toxicity import learn_lexicon, toxicity, without_toxic
+from stockrecon.llm.toxicity import Lexicon, learn_lexicon, toxicity, without_toxic
 from tests.llm.corpus import WORD, documents, frame, odd_documents, sentence
 
 # Made-up credentials of the forms that the scan looks for.
@@ -345,3 +345,39 @@ def test_chat_matches_comparing_all_conversations(spark, monkeypatch):
     }
     found = {r.conv_id: r.text for r in render_conversations(turns).collect()}
     assert found == {k: "".join(f"<|im_start|>{r}\n{t}<|im_end|>\n" for r, t in logs[k]) for k in expected}
+
+
+def test_phrases_that_only_clean_texts_use_are_excused(spark):
+    rng = random.Random(21)
+    # Made-up labelled texts: the same word insults in one phrase and names a fish in the other.
+    rows = [(k, f"{sentence(rng, 30)} {'you clown' if k % 4 == 0 else 'clown fish' if k % 12 == 1 else ''}") for k in range(600)]
+    labelled = frame(spark, rows).withColumn("toxic", (F.col("doc_id") % 4 == 0).cast("int"))
+    lexicon = learn_lexicon(labelled)
+    assert "clown fish" in lexicon.exceptions and not any(phrase.startswith("you ") for phrase in lexicon.exceptions)
+    assert lexicon.measure("a clown fish")[0] == 0 < lexicon.measure("a clown fish, you clown")[0]
+
+
+def test_words_are_excused_by_any_phrase_around_them():
+    rng = random.Random(4)
+    phrases = ["a b", "b c", "c a b"]
+    for _ in range(300):
+        weights = {word: 1.0 for word in "abc"}
+        excused = rng.sample(phrases, 2)
+        words = rng.choices("abcd", k=12)
+        held = {
+            at + k
+            for phrase in excused
+            for at in range(len(words))
+            if words[at : at + len(phrase.split())] == phrase.split()
+            for k in range(len(phrase.split()))
+        }
+        expected = sum(word in weights and at not in held for at, word in enumerate(words))
+        found = Lexicon(f"{excused}", weights, tuple(excused)).measure(" ".join(words))[0]
+        assert round(math.expm1(found)) == expected
+
+
+def test_toxicity_takes_time_in_proportion_to_long_texts():
+    lexicon = Lexicon("long", {"fool": 1.0}, ("april fool",))
+    began = time.process_time()
+    assert round(math.expm1(lexicon.measure("april fool fool " * 200_000)[0])) == 200_000
+    assert time.process_time() - began < 20
