@@ -68,3 +68,19 @@ def test_a_deep_tree_loses_nothing(monkeypatch):
         fits = [i for i in range(600) if labels[i] != labels[k] and low[k] <= scores[i] <= high[k]]
         best = sorted(fits, key=lambda i: (-scores[i], i))[:3]
         assert [i for i in found.ids[k] if i != mining._NO_ID] == best
+
+
+@pytest.mark.parametrize("size", [1, 1 << 22])
+def test_large_tables_and_large_vectors_lose_nothing(spark, size):
+    # So many partitions that rows and queries only meet where both sides are dealt alike.
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    table = [(k, label, v and [x and size * x for x in v], *rest) for k, label, v, *rest in vectors(5, 400)]
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = mining.hard_negatives(spark.createDataFrame(table, SCHEMA), F.col("vec_id") % 10 == 0)
+        assert sorted(tuple(r) for r in found.collect()) == plain_negatives(table, 10)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
