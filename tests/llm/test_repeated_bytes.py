@@ -6,8 +6,10 @@ import hashlib
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
+from stockrecon.llm import repeated_bytes as portions
 from stockrecon.llm import suffix_sort
 from stockrecon.llm.repeated_bytes import LENGTH, repeated_bytes
 from tests.llm.corpus import frame, odd_documents, sentence
@@ -80,3 +82,14 @@ def test_long_stretches_of_one_short_string(spark):
     rows.append((20, "the " * 400 + "shoring " * 200 + "the " * 70 + "shoring " * 51))
     found = repeated_bytes(frame(spark, rows)).collect()
     assert Counter((r.doc_id, r.n_bytes, r.n_removed, len(r.spans), r.kept_sha256) for r in found) == plain_search(rows)
+
+
+def test_strings_around_starts_come_in_portions(monkeypatch):
+    start = {"at": 200, "following": 7, "seed": 1}
+    shares = [{"at": 200, "shared": 391}, {"at": ~200, "shared": 51}]
+    rows = [{"text_id": bytes([k]), "size": 1000, "starts": [start], "shares": shares} for k in range(3)]
+    monkeypatch.setattr(portions, "AROUND_VALUES", 50)
+    found = [batch.to_pylist() for batch in portions._around(iter([pa.RecordBatch.from_pylist(rows)]))]
+    assert max(map(len, found)) == 1
+    assert [row["text_id"] for part in found for row in part] == [b"\0", b"\1", b"\2"]
+    assert all(row["hidden"] == list(range(50, 9, -1)) for part in found for row in part)
