@@ -12,6 +12,8 @@ import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -275,6 +277,14 @@ def test_repeated_phrases_count_in_a_corpus_of_any_size(spark, monkeypatch, freq
         assert math.isclose(found[k], backoff_score(split, [*probe.split(), "\n"]), abs_tol=1e-6)
 
 
+def test_phrases_are_counted_in_portions_within_a_batch(monkeypatch):
+    monkeypatch.setattr(language_model, "FLUSH_TOKENS", 20_000)
+    batch = pa.RecordBatch.from_pydict({"text": [sentence(random.Random(k), 5_000) for k in range(30)]})
+    found = list(language_model._gram_counts(4, None)(iter([batch])))
+    counts = [np.frombuffer(packed, dtype=np.int32).sum() for part in found for packed in part["count"].to_pylist()]
+    assert len(found) > 4 and sum(counts) == 30 * 5_000
+
+
 def test_languages(spark):
     # Made-up words of three invented languages.
     rng = random.Random(4)
